@@ -8,20 +8,28 @@ that repeats exactly for the same data and seed, whatever the partitioning.  It
 first collapses rows to distinct ``(keys, y)`` pairs with their multiplicity
 ``c``.  Rows sharing a pair are interchangeable, and the sum of ``c``
 independent Poisson(1) weights is Poisson(``c``), so each replicate draws one
-Poisson(``c``) weight per pair from a hash of ``(keys, y, replicate, seed)``.
-The work is ``pairs x replicates``, independent of the row count; small counts
-are drawn by exact inversion and large ones by the normal approximation.
+Poisson(``c``) weight per pair from a counter-based random stream keyed by a
+hash of ``(keys, y, seed)``.  The work is ``pairs x replicates``, independent
+of the row count, and runs vectorised in ``mapInPandas`` over the distributed
+pair table, emitting partial sums per (group, replicate) that Spark adds up;
+small counts are drawn by exact inversion and large ones by the normal
+approximation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Z95 = 1.959964
 EXACT_POISSON_LIMIT = 60
+# Bootstrap bounds are reported to 12 decimals: partial sums are added in an
+# order that depends on partitioning, which only moves the last bits.
+BOUND_DIGITS = 12
 
 
 def _col(c: str | Column) -> Column:
@@ -69,28 +77,82 @@ def group_mean_ci(df: DataFrame, keys: Sequence[str], y: str, z: float = Z95) ->
     )
 
 
-def _uniform(*parts: Column) -> Column:
-    """Deterministic uniform in (0, 1) from a 64-bit hash of the parts."""
-    h = F.xxhash64(*parts)
-    return (F.pmod(h, F.lit(2**53)).cast("double") + 0.5) / F.lit(float(2**53))
-
-
-def _poisson(mean: Column, u1: Column, u2: Column) -> Column:
-    """Poisson(mean) draw: exact inversion for small means, normal approximation above."""
-    steps = F.least(F.ceil(mean + 10 * F.sqrt(mean) + 10), F.lit(4 * EXACT_POISSON_LIMIT)).cast("int")
-    exact = F.aggregate(
-        F.sequence(F.lit(0), steps),
-        F.struct(F.lit(0.0).alias("cdf"), F.exp(-mean).alias("p"), F.lit(-1).alias("k")),
-        lambda acc, i: F.struct(
-            (acc["cdf"] + acc["p"]).alias("cdf"),
-            (acc["p"] * mean / (i + 1)).alias("p"),
-            F.when((acc["k"] < 0) & (u1 <= acc["cdf"] + acc["p"]), i).otherwise(acc["k"]).alias("k"),
-        ),
-        lambda acc: F.when(acc["k"] < 0, steps).otherwise(acc["k"]),
-    )
-    z = F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * 3.141592653589793 * u2)
-    approx = F.greatest(F.round(mean + F.sqrt(mean) * z), F.lit(0.0))
-    return F.when(mean <= EXACT_POISSON_LIMIT, exact.cast("double")).otherwise(approx)
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_CHUNK = 512
+
+
+def _splitmix(x: np.ndarray) -> np.ndarray:
+    """SplitMix64 finaliser: a well-mixed 64-bit value for every input counter."""
+    with np.errstate(over="ignore"):
+        z = x + _GOLDEN
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def _uniforms(pair_hash: np.ndarray, replicates: np.ndarray, stream: int) -> np.ndarray:
+    """Uniforms in (0, 1) for every (pair, replicate): a counter-based stream keyed by the pair's hash."""
+    with np.errstate(over="ignore"):
+        counter = pair_hash[:, None] + (replicates[None, :] * np.uint64(2) + np.uint64(stream)) * _GOLDEN
+    bits = _splitmix(counter) >> np.uint64(11)
+    return (bits.astype(np.float64) + 0.5) / float(2**53)
+
+
+def poisson_draws(mean: np.ndarray, u1: np.ndarray, u2: np.ndarray) -> np.ndarray:
+    """Poisson(mean) draws per row of ``u1``: exact inversion up to EXACT_POISSON_LIMIT, normal above."""
+    m = mean[:, None] * np.ones_like(u1)
+    out = np.zeros_like(u1)
+    small = mean <= EXACT_POISSON_LIMIT
+    if small.any():
+        ms, us = m[small], u1[small]
+        p = np.exp(-ms)
+        cdf = p.copy()
+        k = np.zeros_like(us)
+        done = us <= cdf
+        step = 0
+        limit = int(np.ceil(mean[small].max() + 10 * np.sqrt(mean[small].max()) + 10))
+        while not done.all() and step < limit:
+            step += 1
+            p = p * ms / step
+            cdf = cdf + p
+            newly = (~done) & (us <= cdf)
+            k[newly] = step
+            done |= newly
+        k[~done] = step
+        out[small] = k
+    if (~small).any():
+        ml = m[~small]
+        z = np.sqrt(-2.0 * np.log(u1[~small])) * np.cos(2.0 * np.pi * u2[~small])
+        out[~small] = np.maximum(np.rint(ml + np.sqrt(ml) * z), 0.0)
+    return out
+
+
+def _replicate_sums(n_boot: int):
+    """mapInPandas body: per batch of pairs, partial weighted sums per (group, replicate)."""
+
+    def run(batches):
+        reps = np.arange(n_boot, dtype=np.uint64)
+        for pdf in batches:
+            for start in range(0, len(pdf), _CHUNK):
+                part = pdf.iloc[start : start + _CHUNK]
+                h = part["_h"].to_numpy().astype(np.uint64)
+                w = poisson_draws(part["_c"].to_numpy(np.float64), _uniforms(h, reps, 1), _uniforms(h, reps, 2))
+                y = part["_y"].to_numpy(np.float64)[:, None]
+                codes, uniques = pd.factorize(part["_gid"])
+                sw = np.zeros((len(uniques), n_boot))
+                swy = np.zeros((len(uniques), n_boot))
+                np.add.at(sw, codes, w)
+                np.add.at(swy, codes, np.where(w > 0, w * y, 0.0))
+                yield pd.DataFrame(
+                    {
+                        "_gid": np.repeat(uniques.to_numpy(), n_boot),
+                        "_b": np.tile(np.arange(n_boot, dtype=np.int32), len(uniques)),
+                        "_sw": sw.ravel(),
+                        "_swy": swy.ravel(),
+                    }
+                )
+
+    return run
 
 
 def group_mean_bootstrap(
@@ -114,27 +176,31 @@ def group_mean_bootstrap(
     exact = pairs.groupBy(*keys).agg(
         F.sum("_c").alias("n"), (F.sum(F.col("_y") * F.col("_c")) / F.sum("_c")).alias("mean")
     )
-    reps = pairs.select(*keys, "_y", "_c", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("_b"))
     key_parts = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys]
-    u1 = _uniform(*key_parts, F.col("_y"), F.col("_b"), F.lit(seed), F.lit(1))
-    u2 = _uniform(*key_parts, F.col("_y"), F.col("_b"), F.lit(seed), F.lit(2))
-    weighted = reps.select(*keys, "_b", "_y", _poisson(F.col("_c").cast("double"), u1, u2).alias("_w"))
+    gid = F.to_json(F.struct(*[F.col(k) for k in keys]))
+    hashed = pairs.select(
+        gid.alias("_gid"), "_y", F.col("_c").cast("double").alias("_c"),
+        F.xxhash64(*key_parts, F.col("_y"), F.lit(seed)).alias("_h"),
+    )
+    partial = hashed.mapInPandas(
+        _replicate_sums(n_boot), "_gid string, _b int, _sw double, _swy double"
+    )
     rep_means = (
-        weighted.groupBy(*keys, "_b")
-        .agg(F.sum(F.col("_w") * F.col("_y")).alias("_sy"), F.sum("_w").alias("_sw"))
+        partial.groupBy("_gid", "_b")
+        .agg(F.sum("_sw").alias("_sw"), F.sum("_swy").alias("_swy"))
         .where(F.col("_sw") > 0)
-        .select(*keys, (F.col("_sy") / F.col("_sw")).alias("_m"))
+        .select("_gid", (F.col("_swy") / F.col("_sw")).alias("_m"))
     )
     alpha = (1.0 - level) / 2.0
-    bounds = rep_means.groupBy(*keys).agg(
+    bounds = rep_means.groupBy("_gid").agg(
         F.percentile(F.col("_m"), F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("_q")
     )
-    joined = exact.join(bounds, on=keys, how="left")
+    joined = exact.withColumn("_gid", gid).join(bounds, on="_gid", how="left")
     ok = F.col("n") >= 2
     return joined.select(
         *keys,
         F.col("n").cast("long").alias("n"),
         "mean",
-        F.when(ok, F.col("_q")[0]).alias("ci_lo"),
-        F.when(ok, F.col("_q")[1]).alias("ci_hi"),
+        F.when(ok, F.round(F.col("_q")[0], BOUND_DIGITS)).alias("ci_lo"),
+        F.when(ok, F.round(F.col("_q")[1], BOUND_DIGITS)).alias("ci_hi"),
     )

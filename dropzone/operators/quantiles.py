@@ -2,83 +2,117 @@
 
 Spark's exact ``percentile`` / ``percentile_disc`` keep every distinct value of
 a group in one aggregation buffer, which does not hold for a float column of a
-multi-terabyte table.  The operator here gets exact answers in two scans whose
+multi-terabyte table.  The operator here gets exact answers in two jobs whose
 memory is bounded by parameters instead of by the data:
 
-1. **Bracket.**  One grouped aggregate computes ``n`` and a
-   ``percentile_approx`` sketch (Greenwald-Khanna, rank error ``n/accuracy``) at
-   ``q - m`` and ``q + m`` for every requested fraction ``q``.  The margin ``m``
-   is four times the sketch error, so the value at the wanted rank lies inside
-   ``[lo, hi]``.  Groups of at most ``10 * accuracy`` values are not bracketed:
-   their band is the whole group, which is small by construction.
-2. **Band.**  A second scan counts, per group, the rows below ``lo`` (one
-   partial-aggregated row per task) and the rows per distinct value inside the
-   band.  A window over those few rows accumulates counts in value order and
-   the first value whose running count reaches the rank is the answer.
+1. **Bracket.**  One grouped aggregate computes ``n``, any extra aggregates the
+   caller wants from the same scan, and a ``percentile_approx`` sketch
+   (Greenwald-Khanna, rank error ``n/accuracy``) at ``q - m`` and ``q + m`` for
+   every requested fraction ``q``.  The margin ``m`` is four times the sketch
+   error, so the value at the wanted rank lies inside ``[lo, hi]``.  Groups of
+   at most ``10 * accuracy`` values are not bracketed: their band is the whole
+   group, which is small by construction.  The result has one row per group
+   and is collected, like Spark's own ``approxQuantile``.
+2. **Band.**  A second scan, joined with the broadcast bracket table, counts
+   per group the rows below ``lo`` (one partial-aggregated row per task) and
+   the rows per distinct value inside the band.  A window over those few rows
+   accumulates counts in value order and the first value whose running count
+   reaches the rank is the answer.
 
 NaN sorts after every number (Spark's order) and NULL is skipped.  Should the
-sketch ever miss its guarantee, the query fails loudly through
-``raise_error`` instead of returning a wrong value.  The bracket table has one
-row per group and pick, so it is broadcast; callers must group by keys of
-bounded cardinality (columns, modes, items).
+sketch ever miss its guarantee the operator raises instead of returning a
+wrong value.  Callers group by keys of bounded cardinality (columns, modes,
+items); the collected tables have one row per group and pick.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10_000
 
-RankFn = Callable[[Column], Column]
+RankFn = Callable[[int], int]
 
 
 @dataclass(frozen=True)
 class Pick:
-    """One order statistic to find: its name, the fraction it sits near, and its 1-based rank."""
+    """One order statistic to find: its name, the fraction it sits near, and its 1-based rank given n."""
 
     name: str
     q: float
     rank: RankFn
 
 
-def _exact_fraction(q: float) -> Column:
-    return F.lit(Decimal(repr(q))).cast("decimal(20,18)")
-
-
 def discrete_rank(q: float) -> RankFn:
-    """Rank ``ceil(q * n)`` (at least 1), computed in exact decimal arithmetic."""
-
-    def rank(n: Column) -> Column:
-        return F.greatest(F.ceil(n.cast("decimal(38,0)") * _exact_fraction(q)).cast("long"), F.lit(1).cast("long"))
-
-    return rank
-
-
-def _interp_position(q: float, n: Column) -> Column:
-    return (n - 1).cast("decimal(38,0)") * _exact_fraction(q)
+    """Rank ``ceil(q * n)`` (at least 1), in exact rational arithmetic."""
+    frac = Fraction(repr(q))
+    return lambda n: max(math.ceil(frac * n), 1)
 
 
 def interpolation_ranks(q: float) -> tuple[RankFn, RankFn]:
-    """The two ranks linear interpolation at ``q`` reads: ``floor((n-1)q)+1`` and the next one."""
-
-    def lower(n: Column) -> Column:
-        return F.floor(_interp_position(q, n)).cast("long") + 1
-
-    def upper(n: Column) -> Column:
-        return F.least(F.floor(_interp_position(q, n)).cast("long") + 2, n.cast("long"))
+    """The two ranks linear interpolation at ``q`` reads: ``floor((n-1)q)+1`` and the next one (capped at n)."""
+    frac = Fraction(repr(q))
+    return (lambda n: math.floor((n - 1) * frac) + 1, lambda n: min(math.floor((n - 1) * frac) + 2, n))
 
-    return lower, upper
 
-
-def interpolation_weight(q: float, n: Column) -> Column:
+def interpolation_weight(q: float, n: int) -> float:
     """Fractional part of ``(n-1)q``: the weight of the upper order statistic."""
-    pos = _interp_position(q, n)
-    return (pos - F.floor(pos)).cast("double")
+    pos = (n - 1) * Fraction(repr(q))
+    return float(pos - math.floor(pos))
+
+
+def _band_values(
+    df: DataFrame, value: str, keys: list[str], bounds_rows: list[tuple], key_fields: list[T.StructField]
+) -> dict[tuple, object]:
+    """Second pass: exact values at the requested ranks inside each group's bracket."""
+    spark = df.sparkSession
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("_pick", T.StringType()),
+            T.StructField("_k", T.LongType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+        ]
+    )
+    bounds = spark.createDataFrame(bounds_rows, schema)
+    join_keys = [f.name for f in key_fields]
+    v = F.col(value)
+    sketch_value = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v).cast("double")
+    const_key = [] if keys else [F.lit(0).alias("_g")]
+    data = df.select(*keys, *const_key, v.alias("_x"), sketch_value.alias("_s")).where(F.col("_x").isNotNull())
+    band = data.join(F.broadcast(bounds), on=join_keys).where(F.col("_s") <= F.col("_hi"))
+    below = F.col("_s") < F.col("_lo")
+    counted = (
+        band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
+        .groupBy(*join_keys, "_pick", "_k", "_below", "_x")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    order = Window.partitionBy(*join_keys, "_pick").orderBy(F.col("_below").desc(), F.col("_x").asc())
+    running = counted.withColumns(
+        {
+            "_cum": F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_rn": F.row_number().over(order),
+        }
+    )
+    hit_order = F.when(F.col("_cum") >= F.col("_k"), F.col("_rn"))
+    found = running.groupBy(*join_keys, "_pick").agg(
+        F.min_by("_x", hit_order).alias("_val"),
+        F.coalesce(F.min_by("_below", hit_order), F.lit(True)).alias("_miss"),
+    )
+    out: dict[tuple, object] = {}
+    for row in found.collect():
+        if row["_miss"]:
+            raise RuntimeError("order statistic fell outside its sketch bracket; raise the accuracy")
+        out[tuple(row[k] for k in join_keys) + (row["_pick"],)] = row["_val"]
+    return out
 
 
 def order_statistics(
@@ -91,12 +125,14 @@ def order_statistics(
 ) -> DataFrame:
     """Exact values at the requested ranks of ``value`` per group of ``keys``.
 
-    Returns one row per group with the key columns, ``n`` (non-null values),
-    every ``extra_aggs`` column (computed in the same scan as the bracket) and
-    one column per pick, typed like ``value``.  A group with no values gets
-    NULL picks.  With no keys the result is a single row, also for empty input.
+    Returns a small materialised DataFrame with one row per group: the key
+    columns, ``n`` (non-null values), every ``extra_aggs`` column (computed in
+    the same scan as the bracket) and one column per pick, typed like
+    ``value``.  A group with no values gets NULL picks.  With no keys the
+    result is a single row, also for empty input.
     """
     keys = list(keys)
+    spark = df.sparkSession
     v = F.col(value)
     sketch_value = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v).cast("double")
     margin = 4.0 / accuracy
@@ -108,62 +144,40 @@ def order_statistics(
             if f not in fractions:
                 fractions.append(f)
 
-    stats = df.groupBy(*keys).agg(
+    stats_df = df.groupBy(*keys).agg(
         F.count(v).alias("n"),
         F.percentile_approx(sketch_value, F.array(*[F.lit(f) for f in fractions]), accuracy).alias("_bracket"),
         *extra_aggs,
     )
-
-    n = F.col("n")
-    neg_inf, pos_inf = F.lit(float("-inf")), F.lit(float("inf"))
-    pick_structs = []
-    for p in picks:
-        lo_idx = fractions.index(max(p.q - margin, 0.0))
-        hi_idx = fractions.index(min(p.q + margin, 1.0))
-        pick_structs.append(
-            F.struct(
-                F.lit(p.name).alias("_pick"),
-                p.rank(n).alias("_k"),
-                F.when(n <= small_group, neg_inf).otherwise(F.col("_bracket")[lo_idx]).alias("_lo"),
-                F.when(n <= small_group, pos_inf).otherwise(F.col("_bracket")[hi_idx]).alias("_hi"),
-            )
-        )
-    const_key = [] if keys else [F.lit(0).alias("_g")]
-    join_keys = keys if keys else ["_g"]
-    bounds = stats.where(n > 0).select(*keys, *const_key, F.inline(F.array(*pick_structs)))
-
-    data = df.select(*keys, *const_key, v.alias("_x"), sketch_value.alias("_s")).where(F.col("_x").isNotNull())
-    band = data.join(F.broadcast(bounds), on=join_keys).where(F.col("_s") <= F.col("_hi"))
-    below = F.col("_s") < F.col("_lo")
-    counted = (
-        band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
-        .groupBy(*join_keys, "_pick", "_k", "_below", "_x")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    order = Window.partitionBy(*join_keys, "_pick").orderBy(F.col("_below").desc(), F.col("_x").asc())
-    running = counted.withColumns(
-        {
-            "_cum": F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_rn": F.row_number().over(order),
-        }
-    )
-    hit_order = F.when(F.col("_cum") >= F.col("_k"), F.col("_rn"))
-    found = running.groupBy(*join_keys, "_pick").agg(
-        F.min_by("_x", hit_order).alias("_val"),
-        F.coalesce(F.min_by("_below", hit_order), F.lit(True)).alias("_miss"),
-    )
-    checked = found.select(
-        *join_keys,
-        "_pick",
-        F.when(F.col("_miss"), F.raise_error(F.lit("order statistic fell outside its sketch bracket")))
-        .otherwise(F.col("_val"))
-        .alias("_val"),
-    )
-    wide = checked.groupBy(*join_keys).pivot("_pick", [p.name for p in picks]).agg(F.first("_val"))
-    base = stats.drop("_bracket")
-    if not keys:
-        base = base.withColumn("_g", F.lit(0))
-    return base.join(wide, on=join_keys, how="left").drop(*([] if keys else ["_g"]))
+    stats_rows = stats_df.collect()
+    value_type = df.schema[value].dataType
+    key_fields = [df.schema[k] for k in keys] if keys else [T.StructField("_g", T.IntegerType(), False)]
+
+    bounds_rows = []
+    for r in stats_rows:
+        n = r["n"]
+        if not n:
+            continue
+        key_vals = tuple(r[k] for k in keys) if keys else (0,)
+        for p in picks:
+            lo_f, hi_f = max(p.q - margin, 0.0), min(p.q + margin, 1.0)
+            if n <= small_group:
+                lo, hi = float("-inf"), float("inf")
+            else:
+                lo, hi = r["_bracket"][fractions.index(lo_f)], r["_bracket"][fractions.index(hi_f)]
+            bounds_rows.append(key_vals + (p.name, int(p.rank(n)), float(lo), float(hi)))
+
+    found = _band_values(df, value, keys, bounds_rows, key_fields) if bounds_rows else {}
+
+    out_fields = [f for f in stats_df.schema.fields if f.name != "_bracket"] + [
+        T.StructField(p.name, value_type, True) for p in picks
+    ]
+    out_rows = []
+    for r in stats_rows:
+        key_vals = tuple(r[k] for k in keys) if keys else (0,)
+        base = tuple(r[f.name] for f in stats_df.schema.fields if f.name != "_bracket")
+        out_rows.append(base + tuple(found.get(key_vals + (p.name,)) for p in picks))
+    return spark.createDataFrame(out_rows, T.StructType(out_fields))
 
 
 def discrete_quantile(
@@ -188,14 +202,24 @@ def interpolated_quantiles(
     extra_aggs: Sequence[Column] = (),
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Exact linearly interpolated quantiles (NumPy's default rule) per group."""
+    """Exact linearly interpolated quantiles (NumPy's default rule) per group, as doubles."""
     picks: list[Pick] = []
     for q, name in zip(qs, names):
         lower, upper = interpolation_ranks(q)
         picks += [Pick(f"{name}_lo", q, lower), Pick(f"{name}_hi", q, upper)]
-    out = order_statistics(df, value, picks, keys, extra_aggs, accuracy)
-    for q, name in zip(qs, names):
-        lo, hi = F.col(f"{name}_lo").cast("double"), F.col(f"{name}_hi").cast("double")
-        weight = interpolation_weight(q, F.col("n"))
-        out = out.withColumn(name, F.when(weight == 0, lo).otherwise(lo + weight * (hi - lo)))
-    return out.drop(*[f"{name}_{s}" for name in names for s in ("lo", "hi")])
+    stats = order_statistics(df, value, picks, keys, extra_aggs, accuracy)
+    spark = df.sparkSession
+    rows = []
+    for r in stats.collect():
+        d = r.asDict()
+        for q, name in zip(qs, names):
+            lo, hi = d.pop(f"{name}_lo"), d.pop(f"{name}_hi")
+            if lo is None or hi is None:
+                d[name] = None
+            else:
+                w = interpolation_weight(q, d["n"])
+                d[name] = float(lo) if w == 0 else float(lo) + w * (float(hi) - float(lo))
+        rows.append(d)
+    fields = [f for f in stats.schema.fields if not any(f.name in (f"{n}_lo", f"{n}_hi") for n in names)]
+    fields += [T.StructField(name, T.DoubleType(), True) for name in names]
+    return spark.createDataFrame([tuple(r[f.name] for f in fields) for r in rows], T.StructType(fields))

@@ -2,17 +2,16 @@
 
 Ties at the cutoff are dropped too, so an integer column can lose more than
 ``1 - q`` of its rows and a constant column loses all of them.  Cutoffs of all
-trimmed columns are computed together (one long-format quantile job) and
-enter the filter as uncorrelated scalar subqueries: Spark evaluates each once,
-before the main scan, and the filter then runs inside the scan's codegen stage
-with no join and no shuffle of the data.
+trimmed columns are computed together (one long-format quantile job, see
+``order_statistics``) and enter the filter as literals, so the trim itself runs
+inside the scan's codegen stage with no join and no shuffle of the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.operators.quantiles import DEFAULT_ACCURACY, discrete_quantile
@@ -21,13 +20,14 @@ from dropzone.operators.summary import long_format
 
 def quantile_cutoffs(
     df: DataFrame, columns: Sequence[str], q: float = 0.99, accuracy: int = DEFAULT_ACCURACY
-) -> dict[str, Column]:
-    """Scalar-subquery columns holding each listed column's exact discrete quantile over all rows."""
+) -> dict[str, object]:
+    """Each listed column's exact discrete quantile over all rows (None for a column without values)."""
     cols = list(columns)
     types = {df.schema[c].dataType.simpleString() for c in cols}
     value_type = None if len(types) == 1 else "double"
     cut = discrete_quantile(long_format(df, cols, value_type), "_v", q, keys=["metric"], name="cut", accuracy=accuracy)
-    return {c: cut.where(F.col("metric") == c).select("cut").scalar() for c in cols}
+    found = {r["metric"]: r["cut"] for r in cut.collect()}
+    return {c: found.get(c) for c in cols}
 
 
 def trim_below_quantiles(
@@ -40,7 +40,7 @@ def trim_below_quantiles(
     cuts = quantile_cutoffs(df, columns, q, accuracy)
     cond = F.lit(True)
     for c in columns:
-        cond = cond & (F.col(c) < cuts[c])
+        cond = cond & (F.col(c) < F.lit(cuts[c]))
     return df.where(cond)
 
 

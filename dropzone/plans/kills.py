@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions import lenient_float, lenient_int, mode_label, top_code
-from dropzone.operators import column_summaries, current_rows
-from dropzone.plans.sqltext import sql_int, sql_p99
+from dropzone.operators import column_summaries, current_rows, quantile_cutoffs
+from dropzone.operators.quantiles import discrete_rank
+from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
 
 PLACEHOLDER_ACCOUNT = "acct-00000000000000"
 
@@ -31,30 +32,31 @@ def kill_value_counts(export: DataFrame) -> DataFrame:
     return _kills(export).groupBy("kills").agg(F.count(F.lit(1)).alias("n"))
 
 
-def cutoff_from_counts(counts: DataFrame, value: str, n: str, q: float = 0.99) -> DataFrame:
-    """One-row table with the exact discrete quantile of a (value, count) table.
-
-    Used where the per-value counts are needed anyway, so the quantile costs no
-    extra scan; the window runs over the small count table, not the rows.
-    """
-    known = counts.where(F.col(value).isNotNull())
-    order = Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum(n).over(Window.partitionBy())
-    ranked = known.select(
-        value,
-        F.sum(n).over(order).alias("_cum"),
-        F.ceil(total.cast("decimal(38,0)") * F.lit(q).cast("decimal(20,18)")).alias("_k"),
-    )
-    return ranked.where(F.col("_cum") >= F.col("_k")).agg(F.min(value).alias("cutoff"))
+def quantile_of_counts(counts: list[tuple], q: float) -> object:
+    """Exact discrete quantile (rank ``ceil(q * n)``) of a small (value, count) table; None when empty."""
+    known = sorted((v, c) for v, c in counts if v is not None)
+    total = sum(c for _, c in known)
+    if not total:
+        return None
+    k, running = discrete_rank(q)(total), 0
+    for v, c in known:
+        running += c
+        if running >= k:
+            return v
+    return known[-1][0]
 
 
 def kill_distribution(export: DataFrame) -> DataFrame:
     """Rows per kill count with counts above the exact p99 pooled into one ``<p99+1>+`` bucket.
 
-    One scan: the per-value counts feed both the cutoff and the buckets.
+    The per-value counts are computed once and materialised (one row per
+    distinct kill count); the exact cutoff and the buckets both come from them,
+    so the export is scanned once.
     """
-    counts = kill_value_counts(export)
-    cutoff = cutoff_from_counts(counts, "kills", "n").scalar()
+    counts_df = kill_value_counts(export)
+    rows = counts_df.collect()
+    counts = counts_df.sparkSession.createDataFrame(rows, counts_df.schema)
+    cutoff = F.lit(quantile_of_counts([(r["kills"], r["n"]) for r in rows], 0.99))
     k = F.col("kills")
     pooled = k > cutoff
     bucket = top_code(k, cutoff)
@@ -69,7 +71,7 @@ def kill_distribution(export: DataFrame) -> DataFrame:
 def kill_top_code(export: DataFrame) -> DataFrame:
     """Every row with its kill label: the count as text up to the p99, ``<p99+1>+`` above it."""
     parsed = export.select("Id", "loadedAt", lenient_int("kills").alias("kills"))
-    cutoff = cutoff_from_counts(kill_value_counts(export), "kills", "n").scalar()
+    cutoff = F.lit(quantile_cutoffs(parsed, ["kills"])["kills"])
     return parsed.select("Id", "loadedAt", "kills", top_code(F.col("kills"), cutoff).alias("label"))
 
 
@@ -151,3 +153,7 @@ t AS (
 SELECT CAST(row_number() OVER (ORDER BY kills DESC, account_id) AS INTEGER) AS rank, account_id, kills
 FROM t ORDER BY kills DESC, account_id LIMIT 100
 """
+
+ZERO_KILL_FILTER_SQL = f"""
+SELECT Id, loadedAt, {sql_float('damageDealt')} AS damageDealt FROM match_stats WHERE {_K} = 0
+"""
