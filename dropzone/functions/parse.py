@@ -7,9 +7,14 @@ straight to 32-bit floats.  Anything else (empty text, ``NA``, thousands
 separators, non-ASCII digits, trailing words) becomes NULL.
 
 Spark's own ``try_cast`` is not strict enough on its own: the decimal path
-accepts non-ASCII digits and the float path accepts Java suffixes such as
-``1.5f``.  Each parser therefore guards the cast with a regular expression over
-the space-trimmed text.  All of it stays inside whole-stage codegen.
+accepts non-ASCII digits and exponents, and the float path accepts Java
+suffixes such as ``1.5f`` and hex floats.  Each parser therefore first checks
+that the space-trimmed text uses only the characters its grammar allows
+(``translate`` strips them; anything left over fails), which is far cheaper
+than a regular expression, and lets the cast reject malformed arrangements
+such as ``1.2.3`` or ``+-1``.  The accepted language equals the patterns
+``INT_PATTERN`` and ``FLOAT_PATTERN``.  Everything stays inside whole-stage
+codegen.
 """
 
 from __future__ import annotations
@@ -48,22 +53,31 @@ ANALYSIS_COLUMNS = [
 ]
 
 INT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
-FLOAT_PATTERN = r"^[+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|nan|inf|infinity)$"
+FLOAT_PATTERN = r"^([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|inf|infinity)|nan)$"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_SPECIAL_FLOATS = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+
+
+def _only(t: Column, allowed: str) -> Column:
+    # Empty text passes this check and is turned into NULL by the cast.
+    return F.translate(t, allowed, "") == F.lit("")
+
+
 def lenient_int(text: str | Column) -> Column:
     """Parse integer text, truncating any fraction toward zero; NULL otherwise.
 
     ``' 3'`` is 3, ``'+4'`` is 4, ``'1.9'`` is 1, ``'-1'`` is -1 and ``'.5'`` is 0,
-    while ``'1e2'``, ``'NA'``, ``'1,234'`` and ``'３'`` are NULL.  Values outside
-    the 32-bit range are NULL.
+    while ``'1e2'``, ``'3.'``, ``'NA'``, ``'1,234'`` and ``'３'`` are NULL.  Values
+    outside the 32-bit range are NULL.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(INT_PATTERN), t.try_cast("decimal(38,9)").try_cast("int"))
+    ok = _only(t, "0123456789+-.") & ~t.endswith(".")
+    return F.when(ok, t.try_cast("decimal(38,9)").try_cast("int"))
 
 
 def lenient_float(text: str | Column) -> Column:
@@ -72,7 +86,9 @@ def lenient_float(text: str | Column) -> Column:
     Signed decimals, exponents, ``NaN`` and ``Infinity`` (any case) parse.
     """
     t = F.trim(_col(text))
-    return F.when(F.lower(t).rlike(FLOAT_PATTERN), t.try_cast("float"))
+    low = F.lower(t)
+    ok = _only(low, "0123456789+-.e") | low.isin(_SPECIAL_FLOATS)
+    return F.when(ok, t.try_cast("float"))
 
 
 def is_unreadable(text: str | Column, kind: str) -> Column:

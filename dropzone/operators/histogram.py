@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropzone.operators.cache import reused
 from dropzone.operators.quantiles import DEFAULT_ACCURACY, interpolated_quantiles
 
 MAX_BINS = 10_000
@@ -116,6 +117,11 @@ def histogram_with_rule(df: DataFrame, value: str, rule: DataFrame, keys: Sequen
     return out
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Collect a small result (at most ``max_bins`` rows per group) into a local DataFrame."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def auto_histogram(
     df: DataFrame,
     value: str,
@@ -123,9 +129,16 @@ def auto_histogram(
     max_bins: int = MAX_BINS,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Histogram of the finite values of ``value`` per group with automatically chosen bins."""
-    rule = auto_bin_rule(df, value, keys, max_bins, accuracy)
-    return histogram_with_rule(df, value, rule, keys)
+    """Histogram of the finite values of ``value`` per group with automatically chosen bins.
+
+    The finite values are kept in executor storage across the three passes
+    (bin rule, quartile band, counts); the result is materialised.
+    """
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias(value)).where(finite(value))
+    with reused(vals) as kept:
+        rule = auto_bin_rule(kept, value, keys, max_bins, accuracy)
+        return _materialise(histogram_with_rule(kept, value, rule, keys))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) -> DataFrame:
@@ -137,4 +150,4 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, keys: Sequence[s
     rule = vals.groupBy(*keys).agg(
         F.count("_v").alias("n"), F.min("_v").alias("min"), F.max("_v").alias("max")
     ).withColumn("bins", F.when(F.col("max") == F.col("min"), F.lit(1)).otherwise(F.lit(bins)))
-    return histogram_with_rule(df, value, rule, keys)
+    return histogram_with_rule(df, value, _materialise(rule), keys)

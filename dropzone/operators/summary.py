@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropzone.operators.cache import reused
 from dropzone.operators.quantiles import DEFAULT_ACCURACY, discrete_quantile
 
 
@@ -37,8 +38,22 @@ def column_summaries(
     ``p99`` is the exact discrete quantile at ``q`` (NaN last); NULLs are skipped,
     a NaN makes ``mean`` and ``max`` NaN, and a column without values gets NULLs.
     """
-    long = long_format(df, columns, value_type)
-    summary = discrete_quantile(
+    with reused(df.select(*columns)) as kept:
+        summary = _summarise(long_format(kept, columns, value_type), q, accuracy)
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "metric string")
+    filled = names.join(summary, on="metric", how="left")
+    return filled.select(
+        "metric",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "mean",
+        "p99",
+        "max",
+    )
+
+
+def _summarise(long: DataFrame, q: float, accuracy: int) -> DataFrame:
+    return discrete_quantile(
         long,
         "_v",
         q,
@@ -51,13 +66,3 @@ def column_summaries(
         ],
         accuracy=accuracy,
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "metric string")
-    filled = names.join(summary, on="metric", how="left")
-    return filled.select(
-        "metric",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "p99",
-        "max",
-    )

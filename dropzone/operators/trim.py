@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropzone.operators.cache import reused
 from dropzone.operators.quantiles import DEFAULT_ACCURACY, discrete_quantile
 from dropzone.operators.summary import long_format
 
@@ -25,8 +26,10 @@ def quantile_cutoffs(
     cols = list(columns)
     types = {df.schema[c].dataType.simpleString() for c in cols}
     value_type = None if len(types) == 1 else "double"
-    cut = discrete_quantile(long_format(df, cols, value_type), "_v", q, keys=["metric"], name="cut", accuracy=accuracy)
-    found = {r["metric"]: r["cut"] for r in cut.collect()}
+    with reused(df.select(*cols)) as kept:
+        long = long_format(kept, cols, value_type)
+        cut = discrete_quantile(long, "_v", q, keys=["metric"], name="cut", accuracy=accuracy)
+        found = {r["metric"]: r["cut"] for r in cut.collect()}
     return {c: found.get(c) for c in cols}
 
 

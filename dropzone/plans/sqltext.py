@@ -8,7 +8,7 @@ Spark.  These helpers spell the parsing and labelling rules once.
 from __future__ import annotations
 
 INT_RE = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)"
-FLOAT_RE = r"[+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|nan|inf|infinity)"
+FLOAT_RE = r"([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|inf|infinity)|nan)"
 
 
 def sql_int(c: str) -> str:
