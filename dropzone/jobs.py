@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import damage, feed, items, kills, matches, modes, movement, quality
+from dropzone.plans import damage, feed, items, kills, load, matches, model, modes, movement, quality, reports
+from dropzone.plans.output import new_run_dir
 from dropzone.sources import ordered_preview, read_export, read_table, schema_listing
 
 
@@ -255,3 +256,48 @@ def headshot_rate_by_weapon(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_stats_kill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_stats_kill_reconciliation(_stats(spark, root), read_table(spark, root, "kill_feed", spread_key="event_id"))
+
+
+def summary_sentences(spark: SparkSession, root: str) -> DataFrame:
+    return reports.summary_sentences(_stats(spark, root))
+
+
+def kill_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.kill_report(_stats(spark, root), new_run_dir(spark, "kill_report"))
+
+
+def zero_kill_damage_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.zero_kill_damage_report(_stats(spark, root), new_run_dir(spark, "zero_kill_damage_report"))
+
+
+def item_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.item_report(_stats(spark, root), new_run_dir(spark, "item_report"))
+
+
+def mode_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.mode_report(_stats(spark, root), new_run_dir(spark, "mode_report"))
+
+
+def movement_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.movement_report(_stats(spark, root), new_run_dir(spark, "movement_report"))
+
+
+def ride_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ride_report(_stats(spark, root), new_run_dir(spark, "ride_report"))
+
+
+def chart_tables(spark: SparkSession, root: str) -> DataFrame:
+    return reports.chart_tables(_stats(spark, root), new_run_dir(spark, "chart_tables"))
+
+
+def stats_load(spark: SparkSession, root: str) -> DataFrame:
+    return load.stats_load(_stats(spark, root), new_run_dir(spark, "stats_load"))
+
+
+def stats_upsert(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stats_upsert")
+    return load.replay_daily_batches(_stats(spark, root), f"{run}/table", f"{run}/work")
+
+
+def placement_regression(spark: SparkSession, root: str) -> DataFrame:
+    return model.placement_regression(_stats(spark, root), model.model_path(new_run_dir(spark, "placement_regression")))

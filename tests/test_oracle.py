@@ -7,7 +7,7 @@ import os
 import pytest
 
 from dropzone import jobs
-from dropzone.plans import damage, feed, items, kills, matches, modes, movement, quality
+from dropzone.plans import damage, feed, items, kills, load, matches, modes, movement, quality, reports
 
 from conftest import data_root
 from oracle import assert_same
@@ -66,6 +66,14 @@ CASES = [
     (jobs.weapon_category_share, feed.WEAPON_CATEGORY_SHARE_SQL),
     (jobs.headshot_rate_by_weapon, feed.HEADSHOT_RATE_BY_WEAPON_SQL),
     (jobs.feed_stats_kill_reconciliation, feed.FEED_STATS_KILL_RECONCILIATION_SQL),
+    (jobs.zero_kill_filter, kills.ZERO_KILL_FILTER_SQL),
+    (jobs.summary_sentences, reports.SUMMARY_SENTENCE_SQL),
+    (jobs.kill_report, kills.KILL_DISTRIBUTION_SQL),
+    (jobs.item_report, items.ITEM_PLACEMENT_CURVE_SQL),
+    (jobs.mode_report, modes.MODE_KILL_PLACEMENT_CURVE_SQL),
+    (jobs.movement_report, movement.RIDE_HISTOGRAM_SQL),
+    (jobs.stats_load, load.STATS_LOAD_SQL),
+    (jobs.stats_upsert, load.STATS_UPSERT_SQL),
 ]
 
 TABLE_SETS = ["sf0.001", "odd"]
@@ -75,6 +83,8 @@ TABLE_SETS = ["sf0.001", "odd"]
 TIE_SENSITIVE_KEYS = {
     "account_career": ["account_id"],
     "account_sessions": ["account_id"],
+    "stats_load": ["Id"],
+    "stats_upsert": ["Id", "versions"],
 }
 
 
