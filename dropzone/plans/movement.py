@@ -181,3 +181,17 @@ SELECT n, mn AS min, mx AS max, q1, q3,
     (CASE WHEN q3 > q1 AND fd < sturges THEN fd ELSE sturges END)), 10000) AS INTEGER) END AS bins
 FROM w
 """
+
+LONGEST_KILL_HISTOGRAM_SQL = f"""
+WITH f AS (SELECT CAST({sql_float('longestKill')} AS DOUBLE) AS x FROM match_stats WHERE {sql_finite(sql_float('longestKill'))}),
+r AS (SELECT min(x) AS mn, max(x) AS mx FROM f HAVING count(*) > 0),
+b AS (SELECT mn, mx, CASE WHEN mx = mn THEN 1 ELSE 20 END AS bins FROM r),
+bins AS (SELECT mn, mx, bins, unnest(range(bins)) AS bin FROM b),
+c AS (SELECT CAST(CASE WHEN b.mx = b.mn THEN 0 ELSE least(floor((f.x - b.mn) / (b.mx - b.mn) * b.bins), b.bins - 1) END AS INTEGER) AS bin,
+             count(*) AS n FROM f, b GROUP BY 1)
+SELECT CAST(bins.bin AS INTEGER) AS bin,
+  CASE WHEN mx = mn THEN mn - 0.5 ELSE mn + bins.bin * (mx - mn) / bins END AS lo,
+  CASE WHEN mx = mn THEN mn + 0.5 ELSE mn + bins.bin * (mx - mn) / bins + (mx - mn) / bins END AS hi,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM bins LEFT JOIN c ON bins.bin = c.bin
+"""

@@ -244,3 +244,5 @@ SELECT CAST(endedAt AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rows,
        max((epoch_us(loadedAt) - epoch_us(endedAt)) / 3600000000.0) AS max_delay_hours
 FROM match_stats GROUP BY 1
 """
+
+PREVIEW_SQL = "SELECT * FROM match_stats ORDER BY Id, loadedAt LIMIT 5"

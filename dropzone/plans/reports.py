@@ -18,7 +18,7 @@ from dropzone.functions import MODES, lenient_float, lenient_int, round_half_up
 from dropzone.operators import column_summaries, trim_below_quantile
 from dropzone.plans import damage, items, kills, modes, movement
 from dropzone.plans.output import write_table
-from dropzone.plans.sqltext import sql_int, sql_p99
+from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
 from dropzone.sources import EXPORT_COLUMNS, ordered_preview, schema_listing
 
 SENTENCE_METRICS = ["kills", "heals", "boosts"]
@@ -159,3 +159,11 @@ FROM p_{m}"""
         for m in SENTENCE_METRICS
     )
 )
+
+RIDE_REPORT_SQL = f"""
+WITH p AS (SELECT {sql_float('rideDistance')} AS r FROM match_stats)
+SELECT avg(CAST(r AS DOUBLE)) AS mean, CAST({sql_p99('p', 'r')} AS FLOAT) AS p99, max(r) AS max,
+       count(*) FILTER (WHERE r = 0) AS n_zero, count(*) AS n_total,
+       100.0 * count(*) FILTER (WHERE r = 0) / nullif(count(*), 0) AS pct_zero
+FROM p
+"""

@@ -74,6 +74,9 @@ CASES = [
     (jobs.movement_report, movement.RIDE_HISTOGRAM_SQL),
     (jobs.stats_load, load.STATS_LOAD_SQL),
     (jobs.stats_upsert, load.STATS_UPSERT_SQL),
+    (jobs.ride_report, reports.RIDE_REPORT_SQL),
+    (jobs.longest_kill_histogram, movement.LONGEST_KILL_HISTOGRAM_SQL),
+    (jobs.export_preview, quality.PREVIEW_SQL),
 ]
 
 TABLE_SETS = ["sf0.001", "odd"]
