@@ -91,30 +91,33 @@ def _bin_table(rule: DataFrame, keys: list[str]) -> DataFrame:
 def histogram_with_rule(df: DataFrame, value: str, rule: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count finite values into the bins a rule table (keys, n, min, max, bins) defines.
 
-    Returns keys, ``bin``, ``lo``, ``hi``, ``n`` with every bin present.  The
-    rule table has one row per group and is broadcast; bin index is
-    ``least(floor((x - min) / (max - min) * bins), bins - 1)``.
+    Returns keys, ``bin``, ``lo``, ``hi``, ``n`` with every bin present; bin
+    index is ``least(floor((x - min) / (max - min) * bins), bins - 1)``.  The
+    rule has one row per group: without keys its values enter the plan as
+    literals, with keys it is broadcast and joined on them.
     """
     keys = list(keys)
-    const_key = [] if keys else [F.lit(0).alias("_g")]
-    join_keys = keys if keys else ["_g"]
-    small_rule = rule.where(F.col("n") > 0).select(*keys, *const_key, "min", "max", "bins")
-    vals = df.select(*keys, *const_key, F.col(value).cast("double").alias("_v")).where(finite("_v"))
+    small_rule = rule.where(F.col("n") > 0).select(*keys, "min", "max", "bins")
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(finite("_v"))
+    if keys:
+        scored = vals.join(F.broadcast(small_rule), on=keys)
+    else:
+        rows = small_rule.collect()
+        if not rows:
+            return df.sparkSession.createDataFrame([], "bin int, lo double, hi double, n bigint")
+        r = rows[0]
+        scored = vals.select(
+            "_v", F.lit(r["min"]).alias("min"), F.lit(r["max"]).alias("max"), F.lit(r["bins"]).alias("bins")
+        )
     span = F.col("max") - F.col("min")
     idx = F.when(span == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("_v") - F.col("min")) / span * F.col("bins")), F.col("bins") - 1)
     )
-    counts = (
-        vals.join(F.broadcast(small_rule), on=join_keys)
-        .select(*join_keys, idx.cast("int").alias("bin"))
-        .groupBy(*join_keys, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    bins = _bin_table(small_rule, join_keys)
-    out = bins.join(counts, on=[*join_keys, "bin"], how="left").select(
+    counts = scored.select(*keys, idx.cast("int").alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
+    bins = _bin_table(small_rule, keys)
+    return bins.join(counts, on=[*keys, "bin"], how="left").select(
         *keys, "bin", "lo", "hi", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
     )
-    return out
 
 
 def _materialise(df: DataFrame) -> DataFrame:

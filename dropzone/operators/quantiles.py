@@ -13,7 +13,8 @@ memory is bounded by parameters instead of by the data:
    at most ``10 * accuracy`` values are not bracketed: their band is the whole
    group, which is small by construction.  The result has one row per group
    and is collected, like Spark's own ``approxQuantile``.
-2. **Band.**  A second scan, joined with the broadcast bracket table, counts
+2. **Band.**  A second scan, carrying the brackets (as literals for one group,
+   as a broadcast table of one row per group otherwise), counts
    per group the rows below ``lo`` (one partial-aggregated row per task) and
    the rows per distinct value inside the band.  A window over those few rows
    accumulates counts in value order and the first value whose running count
@@ -71,24 +72,43 @@ def interpolation_weight(q: float, n: int) -> float:
 def _band_values(
     df: DataFrame, value: str, keys: list[str], bounds_rows: list[tuple], key_fields: list[T.StructField]
 ) -> dict[tuple, object]:
-    """Second pass: exact values at the requested ranks inside each group's bracket."""
+    """Second pass: exact values at the requested ranks inside each group's bracket.
+
+    With a single group the bracket rows enter the plan as literals (no join);
+    with several groups they form a broadcast table of one row per group and
+    pick, joined on the group keys.
+    """
     spark = df.sparkSession
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_pick", T.StringType()),
-            T.StructField("_k", T.LongType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-        ]
-    )
-    bounds = spark.createDataFrame(bounds_rows, schema)
     join_keys = [f.name for f in key_fields]
     v = F.col(value)
     sketch_value = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v).cast("double")
     const_key = [] if keys else [F.lit(0).alias("_g")]
     data = df.select(*keys, *const_key, v.alias("_x"), sketch_value.alias("_s")).where(F.col("_x").isNotNull())
-    band = data.join(F.broadcast(bounds), on=join_keys).where(F.col("_s") <= F.col("_hi"))
+    groups = {row[: len(join_keys)] for row in bounds_rows}
+    if len(groups) == 1:
+        (group,) = groups
+        same_group = F.lit(True)
+        for name, val in zip(join_keys, group):
+            same_group = same_group & (F.col(name) == F.lit(val))
+        picks = F.array(
+            *[
+                F.struct(F.lit(r[-4]).alias("_pick"), F.lit(r[-3]).alias("_k"), F.lit(r[-2]).alias("_lo"), F.lit(r[-1]).alias("_hi"))
+                for r in bounds_rows
+            ]
+        )
+        band = data.where(same_group).select(*join_keys, "_x", "_s", F.inline(picks))
+    else:
+        schema = T.StructType(
+            key_fields
+            + [
+                T.StructField("_pick", T.StringType()),
+                T.StructField("_k", T.LongType()),
+                T.StructField("_lo", T.DoubleType()),
+                T.StructField("_hi", T.DoubleType()),
+            ]
+        )
+        band = data.join(F.broadcast(spark.createDataFrame(bounds_rows, schema)), on=join_keys)
+    band = band.where(F.col("_s") <= F.col("_hi"))
     below = F.col("_s") < F.col("_lo")
     counted = (
         band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
