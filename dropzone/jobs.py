@@ -239,23 +239,23 @@ def account_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def damage_reason_share(spark: SparkSession, root: str) -> DataFrame:
-    return feed.damage_reason_share(read_table(spark, root, "kill_feed", spread_key="event_id"))
+    return feed.damage_reason_share(read_table(spark, root, "kill_feed", balance=True))
 
 
 def kill_distance_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return feed.kill_distance_histogram(read_table(spark, root, "kill_feed", spread_key="event_id"))
+    return feed.kill_distance_histogram(read_table(spark, root, "kill_feed", balance=True))
 
 
 def weapon_category_share(spark: SparkSession, root: str) -> DataFrame:
-    return feed.weapon_category_share(read_table(spark, root, "kill_feed", spread_key="event_id"), read_table(spark, root, "weapons"))
+    return feed.weapon_category_share(read_table(spark, root, "kill_feed", balance=True), read_table(spark, root, "weapons"))
 
 
 def headshot_rate_by_weapon(spark: SparkSession, root: str) -> DataFrame:
-    return feed.headshot_rate_by_weapon(read_table(spark, root, "kill_feed", spread_key="event_id"), read_table(spark, root, "weapons"))
+    return feed.headshot_rate_by_weapon(read_table(spark, root, "kill_feed", balance=True), read_table(spark, root, "weapons"))
 
 
 def feed_stats_kill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return feed.feed_stats_kill_reconciliation(_stats(spark, root), read_table(spark, root, "kill_feed", spread_key="event_id"))
+    return feed.feed_stats_kill_reconciliation(_stats(spark, root), read_table(spark, root, "kill_feed", balance=True))
 
 
 def summary_sentences(spark: SparkSession, root: str) -> DataFrame:

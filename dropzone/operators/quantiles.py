@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ACCURACY = 10_000
+DEFAULT_ACCURACY = 1_000
 
 RankFn = Callable[[int], int]
 

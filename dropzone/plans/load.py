@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dropzone.functions import FLOAT_STATS, NUMERIC_STATS, normalise_label, parse_stat, utc_day
 from dropzone.operators import finite, latest_per_key
-from dropzone.plans.output import write_table
+from dropzone.plans.output import shared_root, write_table
 from dropzone.sources import EXPORT_COLUMNS
 
 
@@ -70,6 +70,7 @@ def stats_load(export: DataFrame, out_dir: str) -> DataFrame:
     ``out_dir/quarantine`` (raw text plus ``failing_columns``) and returns the
     typed table read back.
     """
+    shared_root(export.sparkSession)
     current = latest_versions(export.select(*EXPORT_COLUMNS)).withColumn("failing_columns", failing_columns())
     current = current.checkpoint()
     bad = current.where(F.size("failing_columns") > 0)

@@ -1,8 +1,9 @@
 """Data-quality and whole-table profiles of the stats export.
 
-Wide profiles (one statistic per column) are computed as one global aggregate
-with a column of results per stat, then stacked into one row per stat, so each
-profile is a single scan with a one-row shuffle.
+Profiles of every stat (one result row per column) unpivot the stat text
+first and parse afterwards, one compact expression per value, then aggregate
+grouped by column with map-side partial aggregation: one scan, and a shuffle
+of one row per column and task.
 """
 
 from __future__ import annotations
@@ -21,18 +22,23 @@ from dropzone.functions import (
     stat_kind,
     utc_day,
 )
-from dropzone.operators import column_summaries, finite
+from dropzone.operators import finite, long_summaries
+from dropzone.operators.cache import reused
 from dropzone.sources import EXPORT_COLUMNS
 from dropzone.plans.sqltext import sql_finite, sql_float, sql_int, sql_p99
 
 
-def _stack(row: DataFrame, columns: list[str], fields: dict[str, str], types: dict[str, str]) -> DataFrame:
-    """Turn a one-row wide aggregate (``<field>__<column>``) into one row per column."""
-    structs = [
-        F.struct(F.lit(c).alias("column"), *[F.col(f"{f}__{c}").cast(types[f]).alias(f) for f in fields])
-        for c in columns
-    ]
-    return row.select(F.inline(F.array(*structs)))
+def parsed_long(export: DataFrame, columns: list[str], *keep: str) -> DataFrame:
+    """One row per (row, stat): ``column``, the stat's text ``t`` and its parsed value ``v`` (double).
+
+    Parsing after the unpivot evaluates one compact expression per value
+    instead of one inlined parser per column, which keeps the generated code
+    small enough for the JIT.
+    """
+    text = export.select(*keep, *columns).unpivot(list(keep), columns, "column", "t")
+    is_int = F.col("column").isin([c for c in columns if stat_kind(c) == "int"])
+    v = F.when(is_int, lenient_int("t").cast("double")).otherwise(lenient_float("t").cast("double"))
+    return text.select(*keep, "column", "t", v.alias("v"))
 
 
 def row_count(export: DataFrame) -> DataFrame:
@@ -68,8 +74,9 @@ def metric_summary_all(export: DataFrame) -> DataFrame:
     All 25 columns go through one unpivoted scan for the aggregates and one
     for the exact p99 band.
     """
-    parsed = parse_stats(export.select(*NUMERIC_STATS))
-    s = column_summaries(parsed, NUMERIC_STATS, value_type="double")
+    long = parsed_long(export, NUMERIC_STATS).select(F.col("column").alias("metric"), F.col("v").alias("_v"))
+    with reused(long) as kept:
+        s = long_summaries(kept, NUMERIC_STATS)
     return s.select(
         F.col("metric").alias("column"),
         (F.col("rows") - F.col("n")).cast("long").alias("n_null"),
@@ -81,43 +88,29 @@ def metric_summary_all(export: DataFrame) -> DataFrame:
 
 def stats_quality_report(export: DataFrame) -> DataFrame:
     """Per numeric stat: missing text, unreadable text, NaN/Infinity values and negative values."""
-    aggs = []
-    for c in NUMERIC_STATS:
-        parsed = parse_stat(c)
-        text = F.col(c)
-        aggs += [
-            F.count_if(text.isNull()).alias(f"n_null__{c}"),
-            F.count_if(text.isNotNull() & parsed.isNull()).alias(f"n_bad__{c}"),
-            (F.count_if(parsed.isNotNull() & ~finite(parsed)) if stat_kind(c) == "float" else F.lit(0)).alias(
-                f"n_nonfinite__{c}"
-            ),
-            F.count_if(parsed < 0).alias(f"n_negative__{c}"),
-        ]
-    fields = {"n_null": "long", "n_bad": "long", "n_nonfinite": "long", "n_negative": "long"}
-    return _stack(export.agg(*aggs), NUMERIC_STATS, fields, fields)
+    long = parsed_long(export, NUMERIC_STATS)
+    is_float = F.col("column").isin(FLOAT_STATS)
+    counts = long.groupBy("column").agg(
+        F.count_if(F.col("t").isNull()).alias("n_null"),
+        F.count_if(F.col("t").isNotNull() & F.col("v").isNull()).alias("n_bad"),
+        F.count_if(is_float & F.col("v").isNotNull() & ~finite("v")).alias("n_nonfinite"),
+        F.count_if(F.col("v") < 0).alias("n_negative"),
+    )
+    return counts.select("column", "n_null", "n_bad", "n_nonfinite", "n_negative")
 
 
 def feature_placement_correlation(export: DataFrame) -> DataFrame:
     """Pearson correlation of every other numeric stat with placement over rows where both are finite."""
     features = [c for c in NUMERIC_STATS if c != "winPlacePerc"]
-    y = lenient_float("winPlacePerc").cast("double")
-    aggs = []
-    for c in features:
-        x = parse_stat(c).cast("double")
-        both = finite(x) & finite(y)
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.count_if(both).alias(f"n__{c}"),
-            F.corr(xs, ys).alias(f"r__{c}"),
-            F.var_pop(xs).alias(f"vx__{c}"),
-            F.var_pop(ys).alias(f"vy__{c}"),
-        ]
-    stacked = _stack(
-        export.agg(*aggs), features, {"n": "long", "r": "double", "vx": "double", "vy": "double"},
-        {"n": "long", "r": "double", "vx": "double", "vy": "double"},
+    with_y = export.select(*features, lenient_float("winPlacePerc").cast("double").alias("_y"))
+    long = parsed_long(with_y, features, "_y")
+    both = finite("v") & finite("_y")
+    xs, ys = F.when(both, F.col("v")), F.when(both, F.col("_y"))
+    stats = long.groupBy("column").agg(
+        F.count_if(both).alias("n"), F.corr(xs, ys).alias("r"), F.var_pop(xs).alias("vx"), F.var_pop(ys).alias("vy")
     )
     ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return stacked.select("column", "n", F.when(ok, F.col("r")).alias("r"))
+    return stats.select("column", "n", F.when(ok, F.col("r")).alias("r"))
 
 
 def winner_profile(export: DataFrame) -> DataFrame:

@@ -35,40 +35,37 @@ EXPORT_SCHEMA = T.StructType(
 
 COMPANION_TABLES = ("matches", "accounts", "kill_feed", "weapons")
 
-# Near-unique keys used to spread small scans of the larger tables.
-SPREAD_KEYS = {"match_stats": "Id", "kill_feed": "event_id", "accounts": "account_id"}
-
 
 def table_path(root: str, name: str) -> str:
     """Location of a named table under a folder of ``<name>.parquet`` tables."""
     return os.path.join(root, f"{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-distribute a scan by ``key`` when it yields fewer splits than the cluster has cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Distribute a scan round-robin when it yields fewer splits than the cluster has cores.
 
     A table stored as one large row group is scanned by one task, which leaves
     the rest of the cluster idle for every stage before the first shuffle.
     Large tables have far more splits than cores and are returned unchanged,
     so this never adds a shuffle at scale.  Catalyst prunes unused columns
-    below the exchange, and hash partitioning on a near-unique key is skew-free
-    and is reused by later windows or aggregates on the same key.
+    below the exchange; round-robin placement stays even however many rows
+    share a key.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores)
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread_key: str | None = None) -> DataFrame:
-    """Read one named Parquet table from ``root``; optionally spread a small scan by ``spread_key``."""
+def read_table(spark: SparkSession, root: str, name: str, balance: bool = False) -> DataFrame:
+    """Read one named Parquet table from ``root``; with ``balance``, spread a scan with too few splits."""
     df = spark.read.parquet(table_path(root, name))
-    return spread(df, spread_key) if spread_key else df
+    return spread(df) if balance else df
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """The stats export (``match_stats``) as delivered: stats as text, times typed."""
-    return read_table(spark, root, "match_stats", spread_key="Id")
+    return read_table(spark, root, "match_stats", balance=True)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:

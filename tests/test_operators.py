@@ -171,3 +171,30 @@ def test_round_half_up_from_shortest_decimal(spark):
     df = spark.createDataFrame([(0.25,), (0.35,), (1.05,), (None,)], "x double")
     got = [None if v is None else float(v) for v in _one(df.select(round_half_up("x", 1).alias("r")), "r")]
     assert got == [0.3, 0.4, 1.1, None]
+
+
+def test_sessions_match_sequential_scan(spark):
+    from datetime import datetime, timedelta
+
+    from dropzone.operators import sessions
+
+    rng = random.Random(5)
+    base = datetime(2026, 3, 2)
+    events = []
+    for key in ["hot"] * 400 + ["a"] * 30 + ["b"] * 3:
+        events.append((key, base + timedelta(seconds=rng.choice([0, 60, 2700, 2701, 3599, 3600, 7200]) * rng.randint(0, 40))))
+    events += [("a", base), ("a", base + timedelta(seconds=2700)), ("a", base + timedelta(seconds=5401))]
+    df = spark.createDataFrame(events, "k string, t timestamp").repartition(5)
+    got = sorted((r["k"], r["session_start"], r["session_end"], r["n"]) for r in
+                 sessions(df, ["k"], "t", 2700, [F.count(F.lit(1)).alias("n")]).collect())
+    want = []
+    for key in sorted({k for k, _ in events}):
+        times = sorted(t for k, t in events if k == key)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if (t - last).total_seconds() > 2700:
+                want.append((key, start, last, n))
+                start, n = t, 0
+            last, n = t, n + 1
+        want.append((key, start, last, n))
+    assert got == sorted(want)
