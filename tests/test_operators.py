@@ -198,3 +198,16 @@ def test_sessions_match_sequential_scan(spark):
             last, n = t, n + 1
         want.append((key, start, last, n))
     assert got == sorted(want)
+
+
+def test_current_row_choice_is_stable(spark):
+    from dropzone.operators import current_rows
+
+    rows = [("x", 1, "a"), ("x", 1, "b"), ("x", 0, "c"), ("y", 5, None), ("y", 5, "d")]
+    df = spark.createDataFrame(rows, "Id string, loadedAt int, v string")
+    picks = {
+        tuple(sorted((r["Id"], r["v"]) for r in current_rows(df.repartition(n)).collect())) for n in (1, 3, 7)
+    }
+    assert len(picks) == 1
+    (only,) = picks
+    assert {i for i, _ in only} == {"x", "y"} and dict(only)["x"] in ("a", "b")

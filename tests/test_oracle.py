@@ -81,13 +81,26 @@ CASES = [
 
 TABLE_SETS = ["sf0.001", "odd"]
 
-# The odd table set repeats an Id with equal load times but different contents;
-# which copy is current is then free, so only the result keys are compared there.
+# The odd table set repeats an Id (or an event id) with equal load (or arrival)
+# times but different contents.  Which copy is current is then free, so for
+# queries over current rows or unique events only the result keys are compared
+# there; full values are compared on the other sets.
 TIE_SENSITIVE_KEYS = {
     "account_career": ["account_id"],
     "account_sessions": ["account_id"],
     "stats_load": ["Id"],
     "stats_upsert": ["Id", "versions"],
+    "top_killers": ["rank"],
+    "region_mode_share": ["region", "mode"],
+    "map_movement_summary": ["mapName", "rows"],
+    "team_totals": ["matchId", "groupId", "players"],
+    "match_rollup": ["matchId", "players", "teams"],
+    "match_consistency_check": ["matchId"],
+    "kills_without_movement": ["matchId"],
+    "feed_stats_kill_reconciliation": ["matchId"],
+    "kill_distance_histogram": ["bin"],
+    "weapon_category_share": ["category"],
+    "headshot_rate_by_weapon": ["weapon_id"],
 }
 
 
