@@ -301,3 +301,15 @@ def stats_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def placement_regression(spark: SparkSession, root: str) -> DataFrame:
     return model.placement_regression(_stats(spark, root), model.model_path(new_run_dir(spark, "placement_regression")))
+
+
+def headshot_share_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    return feed.headshot_share_by_distance(read_table(spark, root, "kill_feed", balance=True))
+
+
+def weapon_distance_profile(spark: SparkSession, root: str) -> DataFrame:
+    return feed.weapon_distance_profile(read_table(spark, root, "kill_feed", balance=True), read_table(spark, root, "weapons"))
+
+
+def team_size_placement_curve(spark: SparkSession, root: str) -> DataFrame:
+    return matches.team_size_placement_curve(_stats(spark, root), read_table(spark, root, "matches"))

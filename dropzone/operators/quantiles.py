@@ -89,7 +89,7 @@ def _band_values(
         (group,) = groups
         same_group = F.lit(True)
         for name, val in zip(join_keys, group):
-            same_group = same_group & (F.col(name) == F.lit(val))
+            same_group = same_group & F.col(name).eqNullSafe(F.lit(val))
         picks = F.array(
             *[
                 F.struct(F.lit(r[-4]).alias("_pick"), F.lit(r[-3]).alias("_k"), F.lit(r[-2]).alias("_lo"), F.lit(r[-1]).alias("_hi"))
@@ -107,7 +107,9 @@ def _band_values(
                 T.StructField("_hi", T.DoubleType()),
             ]
         )
-        band = data.join(F.broadcast(spark.createDataFrame(bounds_rows, schema)), on=join_keys)
+        bounds = F.broadcast(spark.createDataFrame(bounds_rows, schema).withColumnsRenamed({k: f"_b_{k}" for k in join_keys}))
+        matched = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in join_keys]
+        band = data.join(bounds, on=matched).drop(*[f"_b_{k}" for k in join_keys])
     band = band.where(F.col("_s") <= F.col("_hi"))
     below = F.col("_s") < F.col("_lo")
     counted = (

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropzone.functions import lenient_int, percent_of_total
-from dropzone.operators import auto_histogram, current_rows, unique_events
+from dropzone.operators import Pick, auto_histogram, current_rows, finite, order_statistics, unique_events
+from dropzone.operators.quantiles import discrete_rank
 from dropzone.plans.sqltext import sql_auto_histogram, sql_int
 
 _EVENTS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY receivedAt) AS rn FROM kill_feed) WHERE rn = 1)"""
@@ -99,3 +100,53 @@ SELECT c.Id, c.matchId, coalesce(fk.feed_kills, 0) AS feed_kills, c.stats_kills
 FROM c LEFT JOIN fk ON c.Id = fk.Id
 WHERE c.stats_kills IS NULL OR c.stats_kills <> coalesce(fk.feed_kills, 0)
 """
+
+
+def headshot_share_by_distance(feed: DataFrame, band_metres: int = 50) -> DataFrame:
+    """Kills, head-shot kills and head-shot share per kill-distance band (unique events with a killer).
+
+    Shows how accuracy falls with range; one scan and one partial-aggregated shuffle.
+    """
+    kills = unique_events(feed.select("event_id", "receivedAt", "killerId", "distance", "damageReason"))
+    known = kills.where(F.col("killerId").isNotNull() & finite("distance"))
+    band = (F.floor(F.col("distance") / band_metres) * band_metres).cast("long")
+    counts = known.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("kills"), F.count_if(F.col("damageReason") == "head").alias("headshots")
+    )
+    return counts.select("band", "kills", "headshots", (F.col("headshots") / F.col("kills")).alias("share"))
+
+
+def weapon_distance_profile(feed: DataFrame, weapons: DataFrame) -> DataFrame:
+    """Per weapon category: kills with a known distance and the exact median and 90th percentile distance.
+
+    The fixed catalog is broadcast; quantiles are exact discrete order statistics
+    (rank ``ceil(q n)``) per category, a group count bounded by the catalog.
+    """
+    kills = unique_events(feed.select("event_id", "receivedAt", "weapon_id", "distance"))
+    known = kills.where(F.col("weapon_id").isNotNull() & finite("distance"))
+    tagged = known.join(F.broadcast(weapons.select("weapon_id", "category")), "weapon_id", "left")
+    stats = order_statistics(
+        tagged.select("category", "distance"), "distance",
+        [Pick("p50", 0.5, discrete_rank(0.5)), Pick("p90", 0.9, discrete_rank(0.9))], keys=["category"],
+    )
+    return stats.select("category", F.col("n").alias("kills"), "p50", "p90")
+
+
+HEADSHOT_SHARE_BY_DISTANCE_SQL = f"""
+SELECT CAST(floor(distance / 50) * 50 AS BIGINT) AS band, count(*) AS kills,
+       count(*) FILTER (WHERE damageReason = 'head') AS headshots,
+       count(*) FILTER (WHERE damageReason = 'head') / count(*) AS share
+FROM {_EVENTS} WHERE killerId IS NOT NULL AND distance IS NOT NULL AND NOT isnan(distance) AND NOT isinf(distance)
+GROUP BY 1
+"""
+
+WEAPON_DISTANCE_PROFILE_SQL = f"""
+WITH k AS (SELECT w.category, e.distance FROM {_EVENTS} e LEFT JOIN weapons w ON e.weapon_id = w.weapon_id
+           WHERE e.weapon_id IS NOT NULL AND e.distance IS NOT NULL AND NOT isnan(e.distance) AND NOT isinf(e.distance)),
+r AS (SELECT category, distance, row_number() OVER (PARTITION BY category ORDER BY distance) AS rn,
+             count(*) OVER (PARTITION BY category) AS n FROM k)
+SELECT category, max(n) AS kills,
+       max(distance) FILTER (WHERE rn = greatest(CAST(ceil(0.5 * n) AS BIGINT), 1)) AS p50,
+       max(distance) FILTER (WHERE rn = greatest(CAST(ceil(0.9 * n) AS BIGINT), 1)) AS p90
+FROM r GROUP BY 1
+"""

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.functions import lenient_float, lenient_int, normalise_label, utc_day
-from dropzone.operators import current_rows, finite, sessions
+from dropzone.functions import lenient_float, lenient_int, mode_label, normalise_label, utc_day
+from dropzone.operators import current_rows, finite, group_mean_ci, sessions
 from dropzone.plans.kills import PLACEHOLDER_ACCOUNT
 from dropzone.plans.sqltext import sql_finite, sql_float, sql_int
 
@@ -177,3 +177,31 @@ n AS (SELECT *, sum(s) OVER (PARTITION BY account_id ORDER BY endedAt, Id ROWS U
 SELECT account_id, min(endedAt) AS session_start, max(endedAt) AS session_end, count(DISTINCT matchId) AS matches
 FROM n GROUP BY account_id, sn
 """
+
+
+def team_size_placement_curve(export: DataFrame, matches: DataFrame) -> DataFrame:
+    """Mean team placement per game mode and team size (current rows per team), with normal 95% intervals.
+
+    Compares full and short-handed teams.  Teams are folded from current rows
+    first (partial aggregation per match and team); the mode comes from the
+    match record's team count, so only teams of recorded matches are counted.
+    """
+    cur = current_rows(export.select("Id", "loadedAt", "matchId", "groupId", "winPlacePerc"))
+    y = lenient_float("winPlacePerc")
+    teams = cur.groupBy("matchId", "groupId").agg(
+        F.count(F.lit(1)).alias("players"), F.max(F.when(finite(y), y.cast("double"))).alias("place")
+    )
+    mode = matches.select("matchId", mode_label("numGroups").alias("mode"))
+    return group_mean_ci(teams.join(mode, "matchId"), ["mode", "players"], "place")
+
+
+TEAM_SIZE_PLACEMENT_CURVE_SQL = f"""
+WITH c AS (SELECT matchId, groupId, CAST({sql_float('winPlacePerc')} AS DOUBLE) AS y FROM {_CUR}),
+t AS (SELECT matchId, groupId, count(*) AS players, max(y) FILTER (WHERE {sql_finite('y')}) AS place FROM c GROUP BY 1, 2),
+j AS (SELECT CASE WHEN m.numGroups > 50 THEN 'solo' WHEN m.numGroups > 25 THEN 'duo' ELSE 'squad' END AS mode,
+             t.players, t.place FROM t JOIN matches m ON t.matchId = m.matchId)
+SELECT mode, players, count(*) AS n, avg(place) AS mean,
+  CASE WHEN count(*) >= 2 THEN avg(place) - 1.959964 * stddev_samp(place) / sqrt(count(*)) END AS ci_lo,
+  CASE WHEN count(*) >= 2 THEN avg(place) + 1.959964 * stddev_samp(place) / sqrt(count(*)) END AS ci_hi
+FROM j WHERE place IS NOT NULL AND NOT isnan(place) GROUP BY 1, 2
+"""

@@ -211,3 +211,12 @@ def test_current_row_choice_is_stable(spark):
     assert len(picks) == 1
     (only,) = picks
     assert {i for i, _ in only} == {"x", "y"} and dict(only)["x"] in ("a", "b")
+
+
+def test_order_statistics_keep_null_groups(spark):
+    rows = [(None, float(i)) for i in range(1, 11)] + [("a", float(i)) for i in range(1, 5)] + [("b", 7.0)]
+    df = spark.createDataFrame(rows, "k string, x double")
+    got = {r["k"]: (r["n"], r["p99"]) for r in discrete_quantile(df, "x", 0.5, keys=["k"], name="p99").collect()}
+    assert got == {None: (10, 5.0), "a": (4, 2.0), "b": (1, 7.0)}
+    one = spark.createDataFrame([(None, 3.0), (None, 1.0)], "k string, x double")
+    assert discrete_quantile(one, "x", 0.5, keys=["k"]).collect()[0]["p99"] == 1.0

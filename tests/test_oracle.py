@@ -77,6 +77,9 @@ CASES = [
     (jobs.ride_report, reports.RIDE_REPORT_SQL),
     (jobs.longest_kill_histogram, movement.LONGEST_KILL_HISTOGRAM_SQL),
     (jobs.export_preview, quality.PREVIEW_SQL),
+    (jobs.headshot_share_by_distance, feed.HEADSHOT_SHARE_BY_DISTANCE_SQL),
+    (jobs.weapon_distance_profile, feed.WEAPON_DISTANCE_PROFILE_SQL),
+    (jobs.team_size_placement_curve, matches.TEAM_SIZE_PLACEMENT_CURVE_SQL),
 ]
 
 TABLE_SETS = ["sf0.001", "odd"]
@@ -101,6 +104,9 @@ TIE_SENSITIVE_KEYS = {
     "kill_distance_histogram": ["bin"],
     "weapon_category_share": ["category"],
     "headshot_rate_by_weapon": ["weapon_id"],
+    "headshot_share_by_distance": ["band"],
+    "weapon_distance_profile": ["category"],
+    "team_size_placement_curve": ["mode"],
 }
 
 
