@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
-    spark = SparkSession.builder.appName(f"dropzone-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"dropzone-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     spark.conf.set(OUTPUT_SETTING, os.path.join(args.output, "_work"))
     job(spark, args.input).write.mode("errorifexists").parquet(os.path.join(args.output, "result"))
 

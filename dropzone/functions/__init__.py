@@ -3,6 +3,7 @@
 from dropzone.functions.labels import (
     MODES,
     band_label,
+    format_summary,
     mode_label,
     percent_of_total,
     round_half_up,
@@ -26,7 +27,7 @@ from dropzone.functions.parse import (
 
 __all__ = [
     "ANALYSIS_COLUMNS", "FLOAT_STATS", "INT_STATS", "MODES", "NUMERIC_STATS",
-    "band_label", "is_unreadable", "lenient_float", "lenient_int", "mode_label",
+    "band_label", "format_summary", "is_unreadable", "lenient_float", "lenient_int", "mode_label",
     "normalise_label", "parse_stat", "parse_stats", "percent_of_total",
     "round_half_up", "stat_kind", "top_code", "utc_day", "utc_day_start",
 ]

@@ -71,3 +71,16 @@ def utc_day_start(ts: str | Column) -> Column:
     """Timestamp of 00:00 UTC on the timestamp's UTC date."""
     micros = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
     return F.timestamp_micros(micros)
+
+
+def format_summary(template: str, *values: str | Column) -> Column:
+    """Render values into a printf-style ``template``; NULL when any value is NULL.
+
+    Decimal places come from the template (``%.1f``); Spark rounds half up, so
+    0.25 renders as ``0.3``.  The result is for display only.
+    """
+    cols = [_col(v) for v in values]
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | c.isNull()
+    return F.when(~any_null, F.format_string(template, *cols))

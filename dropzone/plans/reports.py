@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.functions import MODES, lenient_float, lenient_int, round_half_up
+from dropzone.functions import ANALYSIS_COLUMNS, MODES, lenient_float, lenient_int, round_half_up
 from dropzone.operators import column_summaries, trim_below_quantile
+from dropzone.operators.cache import reused
 from dropzone.plans import damage, items, kills, modes, movement
 from dropzone.plans.output import write_table
 from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
@@ -140,11 +141,16 @@ CHART_TABLES = {
 
 
 def chart_tables(export: DataFrame, out_dir: str) -> DataFrame:
-    """Compute the eleven chart and summary tables, write each to ``out_dir/<name>``, and list their row counts."""
+    """Compute the eleven chart and summary tables, write each to ``out_dir/<name>``, and list their row counts.
+
+    The eight stat columns the analyses read are kept in executor storage for
+    the whole batch, so the export is scanned once rather than once per table.
+    """
     counts = []
-    for name, analysis in CHART_TABLES.items():
-        written = write_table(analysis(export), os.path.join(out_dir, name))
-        counts.append((name, written.count()))
+    with reused(export.select(*ANALYSIS_COLUMNS)) as stats:
+        for name, analysis in CHART_TABLES.items():
+            written = write_table(analysis(stats), os.path.join(out_dir, name))
+            counts.append((name, written.count()))
     return export.sparkSession.createDataFrame(counts, "analysis string, n_rows bigint")
 
 

@@ -220,3 +220,11 @@ def test_order_statistics_keep_null_groups(spark):
     assert got == {None: (10, 5.0), "a": (4, 2.0), "b": (1, 7.0)}
     one = spark.createDataFrame([(None, 3.0), (None, 1.0)], "k string, x double")
     assert discrete_quantile(one, "x", 0.5, keys=["k"]).collect()[0]["p99"] == 1.0
+
+
+def test_format_summary_rounds_half_up_and_keeps_nulls(spark):
+    from dropzone.functions import format_summary
+
+    df = spark.createDataFrame([(0.25, 7), (1.0, None)], "m double, p int")
+    got = [r["s"] for r in df.select(format_summary("mean %.1f, p99 %d", "m", "p").alias("s")).collect()]
+    assert got == ["mean 0.3, p99 7", None]
