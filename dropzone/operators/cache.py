@@ -17,6 +17,11 @@ def reused(df: DataFrame) -> Iterator[DataFrame]:
     re-parse the source for every pass.  The persisted blocks are rebuilt from
     lineage if an executor is lost, so no pass depends on a single machine.
     """
+    level = df.storageLevel
+    if level.useMemory or level.useDisk:
+        # Already cached by an enclosing block: use it and leave its release to that block.
+        yield df
+        return
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield kept

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dropzone.functions import lenient_float, lenient_int
 from dropzone.operators import column_summaries, group_mean, group_mean_ci, trim_below_quantiles
+from dropzone.operators.cache import reused
 from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
 
 ITEMS = ["heals", "boosts"]
@@ -37,7 +38,11 @@ def item_placement_curve(export: DataFrame) -> DataFrame:
 
     Both series come from the same kept rows; intervals are normal 95% bounds.
     """
-    kept = trim_below_quantiles(_items(export), ITEMS)
+    with reused(_items(export)) as rows:
+        return _curve(trim_below_quantiles(rows, ITEMS))
+
+
+def _curve(kept: DataFrame) -> DataFrame:
     long = kept.select(
         "winPlacePerc",
         F.inline(
@@ -47,9 +52,10 @@ def item_placement_curve(export: DataFrame) -> DataFrame:
             )
         ),
     )
-    return group_mean_ci(long, ["item", "uses"], "winPlacePerc").select(
+    curve = group_mean_ci(long, ["item", "uses"], "winPlacePerc").select(
         "item", F.col("uses").cast("int"), F.col("n").cast("long"), "mean", "ci_lo", "ci_hi"
     )
+    return curve.sparkSession.createDataFrame(curve.collect(), curve.schema)
 
 
 def heals_placement(export: DataFrame) -> DataFrame:

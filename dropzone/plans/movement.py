@@ -16,6 +16,7 @@ from dropzone.operators import (
     group_mean_ci,
     trim_below_quantile,
 )
+from dropzone.operators.cache import reused
 from dropzone.plans.sqltext import sql_auto_histogram, sql_finite, sql_float, sql_int, sql_p99
 
 
@@ -28,9 +29,19 @@ def walk_quantile_trim(export: DataFrame) -> DataFrame:
     return trim_below_quantile(_dist(export, "walkDistance", "Id", "loadedAt"), "walkDistance")
 
 
+def trimmed_histogram(values: DataFrame, column: str) -> DataFrame:
+    """Automatic-bin histogram of ``column`` below its exact p99.
+
+    The parsed column is kept in executor storage, so the cutoff passes and the
+    histogram passes read it from there and the source is scanned once.
+    """
+    with reused(values.select(column)) as kept:
+        return auto_histogram(trim_below_quantile(kept, column), column)
+
+
 def walk_histogram(export: DataFrame) -> DataFrame:
     """Histogram (automatic bins) of walking distance below its p99."""
-    return auto_histogram(trim_below_quantile(_dist(export, "walkDistance"), "walkDistance"), "walkDistance")
+    return trimmed_histogram(_dist(export, "walkDistance"), "walkDistance")
 
 
 def ride_summary(export: DataFrame) -> DataFrame:
@@ -41,7 +52,7 @@ def ride_summary(export: DataFrame) -> DataFrame:
 
 def ride_histogram(export: DataFrame) -> DataFrame:
     """Histogram (automatic bins) of vehicle distance below its p99, zeros included."""
-    return auto_histogram(trim_below_quantile(_dist(export, "rideDistance"), "rideDistance"), "rideDistance")
+    return trimmed_histogram(_dist(export, "rideDistance"), "rideDistance")
 
 
 def zero_ride_share(export: DataFrame) -> DataFrame:
