@@ -1,6 +1,6 @@
 """SQL fragments (DuckDB dialect) used to state what the analyses return.
 
-The reference SQL next to each analysis is an independent statement of its
+The SQL next to each analysis is an independent statement of its
 result over the raw tables, written for DuckDB so it shares no code path with
 Spark.  These helpers spell the parsing and labelling rules once.
 """

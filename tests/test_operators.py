@@ -29,6 +29,7 @@ def _one(df, col):
 
 
 def test_lenient_int_parse(spark):
+    # Malformed stat texts made up for the test.
     cases = {" 3": 3, "+4": 4, "1.9": 1, "-1": -1, "2.0": 2, ".5": 0, "-1.9": -1, "1e2": None, "NA": None,
              "": None, "NaN": None, "7 kills": None, "３": None, "٣": None, "1,234": None, None: None,
              "99999999999": None}
@@ -38,6 +39,7 @@ def test_lenient_int_parse(spark):
 
 
 def test_lenient_float_parse(spark):
+    # Malformed stat texts made up for the test.
     cases = {" 12.5 ": 12.5, "1e3": 1000.0, ".5": 0.5, "3.": 3.0, "Infinity": math.inf, "-infinity": -math.inf,
              "1,234.5": None, "NA": None, "abc": None, "-5.0": -5.0, "1.5f": None, "١٢": None, "": None}
     df = spark.createDataFrame([(k,) for k in cases], "t string")
@@ -203,6 +205,7 @@ def test_sessions_match_sequential_scan(spark):
 def test_current_row_choice_is_stable(spark):
     from dropzone.operators import current_rows
 
+    # Made-up deliveries: two copies of one id share a load time but differ.
     rows = [("x", 1, "a"), ("x", 1, "b"), ("x", 0, "c"), ("y", 5, None), ("y", 5, "d")]
     df = spark.createDataFrame(rows, "Id string, loadedAt int, v string")
     picks = {

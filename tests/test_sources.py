@@ -28,6 +28,7 @@ def test_csv_round_trip_keeps_text_and_results(spark, scratch_dir):
 
 def test_csv_reader_binds_columns_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "reordered.csv")
+    # A made-up export file with reordered, missing and extra columns.
     with open(path, "w") as fh:
         fh.write("kills,Id,extra\n 3,a,x\n1.9,b,y\nNA,c,z\n")
     df = read_export_csv(spark, path)

@@ -1,4 +1,7 @@
-"""Streaming jobs on small files the tests write: late rows, restarts and repeated events."""
+"""Streaming jobs on small files the tests write: late rows, restarts and repeated events.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
