@@ -39,7 +39,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder for one run of ``job`` under the shared root."""
+    """A fresh, unique folder for one run of ``job`` under the shared root (``job`` is a plain name)."""
+    if not job or "/" in job or "\\" in job or job.startswith("."):
+        raise ValueError(f"run name must be a plain name, not {job!r}")
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
