@@ -11,11 +11,10 @@ import pytest
 from dropzone import jobs
 from dropzone.plans.sqltext import sql_float, sql_int, sql_mode
 
-from conftest import data_root
 
 
 def _root(name: str = "sf0.01") -> str:
-    return os.path.join(data_root(), name)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def _duck(root: str, sql: str):

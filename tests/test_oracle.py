@@ -9,7 +9,6 @@ import pytest
 from dropzone import jobs
 from dropzone.plans import damage, feed, items, kills, load, matches, modes, movement, quality, reports
 
-from conftest import data_root
 from oracle import assert_same
 
 CASES = [
@@ -112,8 +111,8 @@ TIE_SENSITIVE_KEYS = {
 
 @pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_matches_duckdb(spark, job, sql, tables):
-    root = os.path.join(data_root(), tables)
+def test_matches_duckdb(spark, data_root, job, sql, tables):
+    root = os.path.join(data_root, tables)
     keys = TIE_SENSITIVE_KEYS.get(job.__name__) if tables == "odd" else None
     if keys:
         cols = ", ".join(keys)

@@ -7,15 +7,14 @@ import os
 from dropzone.plans import kills, modes, movement
 from dropzone.sources import read_export, read_export_csv, write_export_csv
 
-from conftest import data_root
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def test_csv_round_trip_keeps_text_and_results(spark, scratch_dir):
-    root = os.path.join(data_root(), "odd")
+def test_csv_round_trip_keeps_text_and_results(spark, scratch_dir, data_root):
+    root = os.path.join(data_root, "odd")
     export = read_export(spark, root)
     path = os.path.join(scratch_dir, "export_csv")
     write_export_csv(export, path)
