@@ -59,7 +59,7 @@ def percent_of_total(part: str | Column, total: str | Column) -> Column:
 def round_half_up(value: str | Column, digits: int) -> Column:
     """Round half up from the value's shortest decimal form, so 0.25 gives 0.3."""
     as_text = _col(value).cast("double").cast("string")
-    return F.round(as_text.cast("decimal(38,18)"), digits)
+    return F.round(as_text.try_cast("decimal(38,18)"), digits)
 
 
 def utc_day(ts: str | Column) -> Column:
