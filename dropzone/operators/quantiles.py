@@ -245,3 +245,24 @@ def interpolated_quantiles(
     fields = [f for f in stats.schema.fields if not any(f.name in (f"{n}_lo", f"{n}_hi") for n in names)]
     fields += [T.StructField(name, T.DoubleType(), True) for name in names]
     return spark.createDataFrame([tuple(r[f.name] for f in fields) for r in rows], T.StructType(fields))
+
+
+def approx_quantiles(
+    df: DataFrame,
+    value: str,
+    qs: Sequence[float],
+    names: Sequence[str],
+    keys: Sequence[str] = (),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Approximate quantiles per group in one pass (rank error at most ``n / accuracy``).
+
+    Spark's ``percentile_approx`` keeps a Greenwald-Khanna sketch per group and
+    task, merged after a partial-aggregate shuffle; results are values of the
+    column.  Rows with a NULL value are skipped; ``n`` counts the others.
+    """
+    v = F.col(value)
+    sketch = F.percentile_approx(v, F.array(*[F.lit(q) for q in qs]), accuracy)
+    agg = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_q"))
+    value_type = df.schema[value].dataType
+    return agg.select(*keys, "n", *[F.col("_q")[i].cast(value_type).alias(name) for i, name in enumerate(names)])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dropzone.functions import lenient_float, lenient_int, mode_label, top_code
 from dropzone.operators import column_summaries, current_rows, quantile_cutoffs
-from dropzone.operators.quantiles import discrete_rank
+from dropzone.operators.quantiles import approx_quantiles, discrete_rank
 from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
 
 PLACEHOLDER_ACCOUNT = "acct-00000000000000"
@@ -93,11 +93,8 @@ def zero_kill_filter(export: DataFrame) -> DataFrame:
 def kill_quantiles_by_mode(export: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of kills per game mode (rank error n/accuracy)."""
     parsed = export.select(mode_label(lenient_int("numGroups")).alias("mode"), lenient_int("kills").alias("kills"))
-    kept = parsed.where(F.col("mode").isNotNull() & F.col("kills").isNotNull())
-    q = F.percentile_approx("kills", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
-    return kept.groupBy("mode").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "mode", "n", *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
-    )
+    kept = parsed.where(F.col("mode").isNotNull())
+    return approx_quantiles(kept, "kills", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], keys=["mode"], accuracy=accuracy)
 
 
 def top_killers(export: DataFrame, k: int = 100) -> DataFrame:
