@@ -45,7 +45,6 @@ def sql_auto_histogram(source: str, value: str, keys: tuple[str, ...] = ()) -> s
     """Histogram of finite ``value`` in ``source`` with the automatic bin rule, per group of ``keys``."""
     k = ", ".join(keys)
     kc = (k + ", ") if keys else ""
-    part = f"PARTITION BY {k}" if keys else ""
     join_on = " AND ".join([f"b.{c} IS NOT DISTINCT FROM f.{c}" for c in keys]) or "TRUE"
     kb = ", ".join(f"b.{c}" for c in keys)
     kbc = (kb + ", ") if keys else ""
