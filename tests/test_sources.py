@@ -33,3 +33,16 @@ def test_csv_reader_binds_columns_by_name(spark, scratch_dir):
     df = read_export_csv(spark, path)
     got = {r["Id"]: (r["kills"], r["numGroups"], r["extra"]) for r in df.collect()}
     assert got == {"a": (" 3", None, "x"), "b": ("1.9", None, "y"), "c": ("NA", None, "z")}
+
+
+def test_spread_only_redistributes_scans_with_too_few_splits(spark, scratch_dir):
+    from dropzone.sources.export import spread
+
+    one = os.path.join(scratch_dir, "one")
+    spark.range(1000).coalesce(1).write.parquet(one)
+    small = spark.read.parquet(one)
+    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = os.path.join(scratch_dir, "many")
+    spark.range(1000).repartition(spark.sparkContext.defaultParallelism).write.parquet(many)
+    wide = spark.read.parquet(many)
+    assert spread(wide) is wide

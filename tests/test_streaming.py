@@ -101,3 +101,11 @@ def test_feed_stream_load_drops_repeats_keeps_late_events(spark, scratch_dir):
     _run(start_feed_stream_load(spark, os.path.join(landing, "*"), out))
     got = {r["event_id"]: r["distance"] for r in event_table(spark, out).collect()}
     assert got == {1: 10.0, 2: 20.0, 3: 30.0}
+
+
+def test_mode_share_stream_final_table_before_any_day_closes(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    _land(spark, [_export_row("a", T0, T0 + timedelta(hours=2), num_groups="5")], EXPORT_SCHEMA, landing, "f1", 1)
+    _run(start_mode_share_stream(spark, os.path.join(landing, "*"), out))
+    final = [(r["day"].isoformat(), r["mode"], r["n"]) for r in final_mode_share(spark, os.path.join(landing, "*"), out).collect()]
+    assert final == [("2026-03-02", "squad", 1)]
