@@ -23,13 +23,21 @@ OUTPUT_SETTING = "dropzone.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job outputs and checkpoints (see module doc)."""
+    """The shared folder for job outputs (see module doc); also makes sure checkpoints have a folder.
+
+    A checkpoint folder already set on the session is left alone; only an
+    unset one is pointed at the shared folder.
+    """
+    sc = spark.sparkContext
     configured = spark.conf.get(OUTPUT_SETTING, None)
+    checkpoint = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(checkpoint or os.path.join(configured, "checkpoints"))
         return configured
-    sc = spark.sparkContext
-    checkpoint = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(checkpoint)
         return checkpoint
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {OUTPUT_SETTING} or spark.checkpoint.dir to a folder shared by the cluster")
