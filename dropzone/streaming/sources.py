@@ -30,11 +30,24 @@ FEED_SCHEMA = T.StructType(
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for running streams: same context, its own SQL settings.
+
+    Stateful streaming stages keep the partition count they start with (it is
+    stored in the checkpoint) and are not coalesced adaptively, so the count is
+    set to the cluster's parallelism (or ``state_partitions``) here instead of
+    inheriting a batch-oriented default; the caller's session is not changed.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    return session
+
+
 def export_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stats export rows as they land (Parquet files, stats as text)."""
-    return spark.readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    """Stats export rows as they land (Parquet files, stats as text), read in a stream session."""
+    return stream_session(spark).readStream.schema(EXPORT_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Kill telemetry events as they land (Parquet files)."""
-    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    """Kill telemetry events as they land (Parquet files), read in a stream session."""
+    return stream_session(spark).readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
