@@ -17,6 +17,7 @@ state into a new folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,19 +113,26 @@ def table_state(spark: SparkSession, table_dir: str) -> DataFrame:
     return newest.join(versions, on="Id").select(*UPSERT_COLUMNS, "versions")
 
 
-def replay_daily_batches(export: DataFrame, table_dir: str, work_dir: str) -> DataFrame:
-    """Merge a delivered history into ``table_dir`` one loadedAt day at a time, oldest first.
+def replay_daily_batches(export: DataFrame, table_dir: str, work_dir: str, parallel_days: int = 4) -> DataFrame:
+    """Merge a delivered history into ``table_dir`` with one merge per loadedAt day.
 
     The history is first staged once by load day (so each batch reads only its
-    own partition), then every day is merged in order.  Returns the merged state.
+    own partition).  Each day's merge writes its own immutable batch and the
+    state is resolved on read, so the result does not depend on merge order;
+    up to ``parallel_days`` days are submitted to Spark at once, oldest first.
+    Returns the merged state.
     """
     spark = export.sparkSession
     staged_dir = os.path.join(work_dir, "staged")
     export.withColumn("_day", utc_day("loadedAt")).write.mode("errorifexists").partitionBy("_day").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
-    for day in days:
-        upsert_batch(spark, table_dir, staged.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
+
+    def merge(day) -> bool:
+        return upsert_batch(spark, table_dir, staged.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
+        list(pool.map(merge, days))
     return table_state(spark, table_dir)
 
 
