@@ -20,6 +20,12 @@ memory is bounded by parameters instead of by the data:
    accumulates counts in value order and the first value whose running count
    reaches the rank is the answer.
 
+The band is counted per distinct value and kept in executor storage; if a
+group's band holds more than ``MAX_BAND_VALUES`` distinct values (a continuous
+column over a very large table), the bracket is narrowed with a grid sketch
+over the band rows only and the band recounted, so the ordered window never
+holds more than that many rows per group and the answer stays exact.
+
 NaN sorts after every number (Spark's order) and NULL is skipped.  Should the
 sketch ever miss its guarantee the operator raises instead of returning a
 wrong value.  Callers group by keys of bounded cardinality (columns, modes,
@@ -33,6 +39,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,15 +76,12 @@ def interpolation_weight(q: float, n: int) -> float:
     return float(pos - math.floor(pos))
 
 
-def _band_values(
-    df: DataFrame, value: str, keys: list[str], bounds_rows: list[tuple], key_fields: list[T.StructField]
-) -> dict[tuple, object]:
-    """Second pass: exact values at the requested ranks inside each group's bracket.
+MAX_BAND_VALUES = 2_000_000
+GRID = 64
 
-    With a single group the bracket rows enter the plan as literals (no join);
-    with several groups they form a broadcast table of one row per group and
-    pick, joined on the group keys.
-    """
+
+def _with_bounds(df: DataFrame, value: str, keys: list[str], bounds_rows: list[tuple], key_fields: list[T.StructField]):
+    """The non-null values with their group's brackets attached (literals for one group, broadcast otherwise)."""
     spark = df.sparkSession
     join_keys = [f.name for f in key_fields]
     v = F.col(value)
@@ -96,41 +100,107 @@ def _band_values(
                 for r in bounds_rows
             ]
         )
-        band = data.where(same_group).select(*join_keys, "_x", "_s", F.inline(picks))
-    else:
-        schema = T.StructType(
-            key_fields
-            + [
-                T.StructField("_pick", T.StringType()),
-                T.StructField("_k", T.LongType()),
-                T.StructField("_lo", T.DoubleType()),
-                T.StructField("_hi", T.DoubleType()),
-            ]
-        )
-        bounds = F.broadcast(spark.createDataFrame(bounds_rows, schema).withColumnsRenamed({k: f"_b_{k}" for k in join_keys}))
-        matched = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in join_keys]
-        band = data.join(bounds, on=matched).drop(*[f"_b_{k}" for k in join_keys])
-    band = band.where(F.col("_s") <= F.col("_hi"))
-    below = F.col("_s") < F.col("_lo")
-    counted = (
-        band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
-        .groupBy(*join_keys, "_pick", "_k", "_below", "_x")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    order = Window.partitionBy(*join_keys, "_pick").orderBy(F.col("_below").desc(), F.col("_x").asc())
-    running = counted.withColumns(
-        {
-            "_cum": F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_rn": F.row_number().over(order),
-        }
+        return data.where(same_group).select(*join_keys, "_x", "_s", F.inline(picks))
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("_pick", T.StringType()),
+            T.StructField("_k", T.LongType()),
+            T.StructField("_lo", T.DoubleType()),
+            T.StructField("_hi", T.DoubleType()),
+        ]
     )
-    hit_order = F.when(F.col("_cum") >= F.col("_k"), F.col("_rn"))
-    found = running.groupBy(*join_keys, "_pick").agg(
-        F.min_by("_x", hit_order).alias("_val"),
-        F.coalesce(F.min_by("_below", hit_order), F.lit(True)).alias("_miss"),
+    bounds = F.broadcast(spark.createDataFrame(bounds_rows, schema).withColumnsRenamed({k: f"_b_{k}" for k in join_keys}))
+    matched = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in join_keys]
+    return data.join(bounds, on=matched).drop(*[f"_b_{k}" for k in join_keys])
+
+
+def _narrow(df, value, keys, rows: list[tuple], key_fields, accuracy: int) -> list[tuple]:
+    """Narrower brackets for (group, pick) rows whose band holds too many distinct values.
+
+    One pass over the rows inside each band: the count below it and a sketch at
+    a grid of fractions of the band.  The wanted rank's position in the band
+    picks the grid cell, widened by one cell on each side (the sketch error is
+    far below a cell), so each pass shrinks the band about ``GRID / 3`` times.
+    """
+    join_keys = [f.name for f in key_fields]
+    attached = _with_bounds(df, value, keys, rows, key_fields)
+    inside = (F.col("_s") >= F.col("_lo")) & (F.col("_s") <= F.col("_hi"))
+    grid = F.percentile_approx(F.when(inside, F.col("_s")), F.array(*[F.lit(i / GRID) for i in range(GRID + 1)]), accuracy)
+    measured = attached.groupBy(*join_keys, "_pick").agg(
+        F.count_if(F.col("_s") < F.col("_lo")).alias("_below"), F.count_if(inside).alias("_inside"), grid.alias("_grid")
     )
+    by_key = {tuple(r[k] for k in join_keys) + (r["_pick"],): r for r in measured.collect()}
+    narrowed = []
+    for row in rows:
+        m = by_key[row[:-3]]
+        target, size = row[-3] - m["_below"], m["_inside"]
+        if size <= 0 or not 1 <= target <= size:
+            narrowed.append(row)
+            continue
+        cell = (target - 0.5) / size * GRID
+        lo_i, hi_i = max(math.floor(cell) - 1, 0), min(math.ceil(cell) + 1, GRID)
+        narrowed.append(row[:-2] + (float(m["_grid"][lo_i]), float(m["_grid"][hi_i])))
+    return narrowed
+
+
+def _band_values(
+    df: DataFrame,
+    value: str,
+    keys: list[str],
+    bounds_rows: list[tuple],
+    key_fields: list[T.StructField],
+    accuracy: int = 1_000,
+    max_band_values: int = MAX_BAND_VALUES,
+    check_band: bool = True,
+) -> dict[tuple, object]:
+    """Second pass: exact values at the requested ranks inside each group's bracket.
+
+    Values inside the bracket are counted per distinct value (partial
+    aggregation) and kept in executor storage.  If a band holds more than
+    ``max_band_values`` distinct values, its bracket is narrowed (``_narrow``)
+    and the band recounted, so the ordered window below never holds more than
+    that many rows per group; otherwise no further pass over the data is needed.
+    Without ``check_band`` (every group has at most ``max_band_values`` values)
+    the band is counted once and not kept.
+    """
+    join_keys = [f.name for f in key_fields]
+    for _ in range(8 if check_band else 1):
+        band = _with_bounds(df, value, keys, bounds_rows, key_fields).where(F.col("_s") <= F.col("_hi"))
+        below = F.col("_s") < F.col("_lo")
+        counted = (
+            band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
+            .groupBy(*join_keys, "_pick", "_k", "_below", "_x")
+            .agg(F.count(F.lit(1)).alias("_c"))
+        )
+        if not check_band:
+            break
+        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+        sizes = counted.groupBy(*join_keys, "_pick").agg(F.count(F.lit(1)).alias("_values")).collect()
+        too_big = {tuple(r[k] for k in join_keys) + (r["_pick"],) for r in sizes if r["_values"] > max_band_values}
+        if not too_big:
+            break
+        counted.unpersist()
+        wide = [r for r in bounds_rows if r[:-3] in too_big]
+        narrowed = {r[:-3]: r for r in _narrow(df, value, keys, wide, key_fields, accuracy)}
+        bounds_rows = [narrowed.get(r[:-3], r) for r in bounds_rows]
+    try:
+        order = Window.partitionBy(*join_keys, "_pick").orderBy(F.col("_below").desc(), F.col("_x").asc())
+        running = counted.withColumns(
+            {
+                "_cum": F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                "_rn": F.row_number().over(order),
+            }
+        )
+        hit_order = F.when(F.col("_cum") >= F.col("_k"), F.col("_rn"))
+        found = running.groupBy(*join_keys, "_pick").agg(
+            F.min_by("_x", hit_order).alias("_val"),
+            F.coalesce(F.min_by("_below", hit_order), F.lit(True)).alias("_miss"),
+        ).collect()
+    finally:
+        counted.unpersist()
     out: dict[tuple, object] = {}
-    for row in found.collect():
+    for row in found:
         if row["_miss"]:
             raise RuntimeError("order statistic fell outside its sketch bracket; raise the accuracy")
         out[tuple(row[k] for k in join_keys) + (row["_pick"],)] = row["_val"]
@@ -144,6 +214,7 @@ def order_statistics(
     keys: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
     accuracy: int = DEFAULT_ACCURACY,
+    max_band_values: int = MAX_BAND_VALUES,
 ) -> DataFrame:
     """Exact values at the requested ranks of ``value`` per group of ``keys``.
 
@@ -189,7 +260,12 @@ def order_statistics(
                 lo, hi = r["_bracket"][fractions.index(lo_f)], r["_bracket"][fractions.index(hi_f)]
             bounds_rows.append(key_vals + (p.name, int(p.rank(n)), float(lo), float(hi)))
 
-    found = _band_values(df, value, keys, bounds_rows, key_fields) if bounds_rows else {}
+    largest = max((r["n"] or 0 for r in stats_rows), default=0)
+    found = (
+        _band_values(df, value, keys, bounds_rows, key_fields, accuracy, max_band_values, largest > max_band_values)
+        if bounds_rows
+        else {}
+    )
 
     out_fields = [f for f in stats_df.schema.fields if f.name != "_bracket"] + [
         T.StructField(p.name, value_type, True) for p in picks

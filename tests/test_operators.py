@@ -231,3 +231,25 @@ def test_format_summary_rounds_half_up_and_keeps_nulls(spark):
     df = spark.createDataFrame([(0.25, 7), (1.0, None)], "m double, p int")
     got = [r["s"] for r in df.select(format_summary("mean %.1f, p99 %d", "m", "p").alias("s")).collect()]
     assert got == ["mean 0.3, p99 7", None]
+
+
+@pytest.mark.parametrize("accuracy", [200, 100_000])
+def test_order_statistics_narrow_oversized_bands(spark, accuracy):
+    from dropzone.operators import Pick, order_statistics
+    from dropzone.operators.quantiles import discrete_rank
+
+    rng = np.random.default_rng(13)
+    a = rng.normal(100, 30, 20_000).tolist()
+    b = rng.exponential(5, 6_000).tolist() + [float("nan")] * 10
+    df = spark.createDataFrame([("a", float(v)) for v in a] + [("b", float(v)) for v in b], "k string, x double")
+    picks = [Pick("p50", 0.5, discrete_rank(0.5)), Pick("p99", 0.99, discrete_rank(0.99))]
+    got = {r["k"]: r for r in order_statistics(df.repartition(6), "x", picks, ["k"], accuracy=accuracy, max_band_values=40).collect()}
+
+    def rank(values, q):
+        ordered = sorted(values, key=lambda v: (math.isnan(v), v))
+        return ordered[max(math.ceil(q * len(ordered)), 1) - 1]
+
+    for key, values in (("a", a), ("b", b)):
+        assert got[key]["p50"] == rank(values, 0.5)
+        expect = rank(values, 0.99)
+        assert got[key]["p99"] == expect or (math.isnan(expect) and math.isnan(got[key]["p99"]))
