@@ -51,10 +51,12 @@ def spread(df: DataFrame) -> DataFrame:
     below the exchange; round-robin placement stays even however many rows
     share a key.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) leave placement to the server
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, balance: bool = False) -> DataFrame:
