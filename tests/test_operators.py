@@ -253,3 +253,16 @@ def test_order_statistics_narrow_oversized_bands(spark, accuracy):
         assert got[key]["p50"] == rank(values, 0.5)
         expect = rank(values, 0.99)
         assert got[key]["p99"] == expect or (math.isnan(expect) and math.isnan(got[key]["p99"]))
+
+
+def test_band_label_edges_and_share_of_empty_total(spark):
+    from dropzone.functions import band_label, percent_of_total
+
+    df = spark.createDataFrame([(v,) for v in [None, 0.0, 10.0, 10.5, 20.0, 99.0]], "x double")
+    labels = [r["b"] for r in df.select(band_label("x", [10, 20], ["low", "mid", "high"]).alias("b")).collect()]
+    assert labels == [None, "low", "low", "mid", "mid", "high"]
+    shares = spark.createDataFrame([(3, 4), (1, 0), (None, 5)], "part int, total int")
+    got = [r["p"] for r in shares.select(percent_of_total("part", "total").alias("p")).collect()]
+    assert got == [75.0, None, None]
+    with pytest.raises(ValueError):
+        band_label("x", [10], ["only"])
