@@ -33,3 +33,14 @@ def test_rerunning_the_typed_load_gives_the_same_table(spark, data_root, scratch
     assert first == second
     quarantine = spark.read.parquet(os.path.join(scratch_dir, "run1", "quarantine"))
     assert quarantine.count() > 0 and all(r["failing_columns"] for r in quarantine.collect())
+
+
+def test_exact_results_do_not_depend_on_partitioning(spark, data_root):
+    from dropzone.plans import items, kills, modes, movement
+
+    export = spark.read.parquet(os.path.join(data_root, "odd", "match_stats.parquet"))
+    analyses = (kills.kill_summary, kills.kill_distribution, items.item_placement_curve, modes.mode_share,
+                movement.walk_histogram, movement.ride_summary)
+    for analysis in analyses:
+        results = {tuple(_rows(analysis(export.repartition(n)))) for n in (1, 3, 11)}
+        assert len(results) == 1, analysis.__name__
