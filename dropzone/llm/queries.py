@@ -9,6 +9,8 @@ from dropzone.llm.contamination import overlap
 from dropzone.llm.credentials import BASE_KINDS, credentials
 from dropzone.llm.near_duplicates import near_duplicates
 from dropzone.llm.packing import packed_pieces
+from dropzone.llm.pages import article_text
+from dropzone.llm.personal_data import BASE_PATTERNS, personal_data
 from dropzone.llm.toxicity import HELD_OUT, fold, toxicity
 from dropzone.llm.vectors import near_vectors
 from dropzone.sources import read_table
@@ -61,3 +63,18 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's number of near duplicates, its component, and whether it is the one to keep."""
     return near_vectors(read_table(spark, root, "embeddings")).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", article_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all places."""
+    found = personal_data(read_table(spark, root, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_PATTERNS]
+    base = F.filter("spans", lambda s: s["kind"].isin(*BASE_PATTERNS))
+    return found.select("doc_id", *counts, F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))
