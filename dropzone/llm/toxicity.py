@@ -3,8 +3,9 @@
 Both models are Kneser-Ney models of byte sequences: what follows four bytes of
 lower-case text.  Counts of the toxic and the ordinary labelled texts are kept
 apart, but both back off to one shared distribution, which counts in how many
-different contexts a sequence occurs.  A rare spelling thus weighs only as much
-as its class really favours it, and unseen words are judged by their parts.
+different contexts a sequence occurs in any text of the corpus, labelled or not.
+A rare spelling thus weighs only as much as its class really favours it, and
+unseen words are judged by their parts.
 
 A text's score rests on the difference of both log-likelihoods per character:
 over the whole text, and over its most toxic stretch of a few words, as an
@@ -18,7 +19,7 @@ hashed sequence, so what the tasks receive is bounded for any corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ STRETCH = 12  # characters of the most toxic stretch
 SLOTS = 1 << 22
 FOLDS = 5
 HELD_OUT, CALIBRATION = 0, 4
+MOST_LABELS = 200_000  # labelled rows that are learnt from, chosen by a hash of their id where there are more
 MERGE_AT = 2_000_000
 
 _SPACE = 32
@@ -69,8 +71,11 @@ def _slots(codes: np.ndarray) -> np.ndarray:
     return (mix(codes) % np.uint64(SLOTS)).astype(np.int64)
 
 
-def sequence_counts(labelled: DataFrame) -> DataFrame:
-    """How often each sequence (``code``) occurs in toxic (``toxic``) and other (``ordinary``) texts of ``labelled(text, label)``."""
+def sequence_counts(docs: DataFrame) -> DataFrame:
+    """How often each sequence (``code``) occurs in the toxic (``label`` 1) and ordinary (0) texts of ``docs(text, label)``.
+
+    Sequences of other texts (``label`` null) are listed too.
+    """
 
     def merged(found: list[np.ndarray]) -> np.ndarray:
         table = np.concatenate(found, axis=1)
@@ -82,8 +87,8 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 codes, bounds = sequences(part.column("text"))
-                toxic = np.repeat(part.column("label").to_numpy(zero_copy_only=False) == 1, np.diff(bounds))
-                found.append(merged([np.stack([codes.astype(np.int64), toxic, ~toxic])]))
+                label = np.repeat(pc.fill_null(part.column("label"), -1).to_numpy(zero_copy_only=False), np.diff(bounds))
+                found.append(merged([np.stack([codes.astype(np.int64), label == 1, label == 0])]))
                 if sum(f.shape[1] for f in found) > MERGE_AT:
                     found = [merged(found)]
                     if found[0].shape[1] > MERGE_AT // 2:
@@ -92,12 +97,12 @@ def sequence_counts(labelled: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in merged(found)], names=names)
 
     names = ["code", "toxic", "ordinary"]
-    counted = labelled.select(F.col("text").cast("string"), F.col("label").cast("int")).mapInArrow(count, "code long, toxic long, ordinary long")
+    counted = docs.select(F.col("text").cast("string"), F.col("label").cast("int")).mapInArrow(count, "code long, toxic long, ordinary long")
     return counted.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def likelihood_differences(counts: DataFrame) -> DataFrame:
-    """For every slot of hashed sequences, the toxic minus the ordinary log-likelihood of what follows its context."""
+    """For every sequence of a labelled text, the toxic minus the ordinary log-likelihood of its last byte."""
     context = F.shiftright("code", 8)
     shorter = F.col("code").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
     by_context = counts.groupBy(context.alias("context")).agg(
@@ -113,7 +118,8 @@ def likelihood_differences(counts: DataFrame) -> DataFrame:
         return (seen + (DISCOUNT * F.col(f"{c}_kinds") + PRIOR) * shared) / (F.col(f"{c}_total") + PRIOR)
 
     spread = spread.join(all_spread, F.shiftright("shorter", 8) == F.col("shorter_context"))
-    joined = counts.join(by_context, context == F.col("context")).join(spread, shorter == F.col("shorter"))
+    labelled = counts.where("toxic + ordinary > 0")
+    joined = labelled.join(by_context, context == F.col("context")).join(spread, shorter == F.col("shorter"))
     return joined.select("code", F.log(likelihood("toxic") / likelihood("ordinary")).alias("difference"), (F.col("toxic") + F.col("ordinary")).alias("n"))
 
 
@@ -158,28 +164,36 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))), F.lit(FOLDS))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame):
+def known_labels(labels: DataFrame) -> DataFrame:
+    """``id``, ``label`` and ``calibration`` of the labelled rows to learn from, ``MOST_LABELS`` or so at most."""
+    known = labels.where(F.col("toxic").isin(0, 1)).where(fold() != HELD_OUT)
+    known = known.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("label"), F.max(fold() == CALIBRATION).alias("calibration"))
+    share = min(1.0, MOST_LABELS / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """Learn from the labelled rows of ``docs`` outside the held-out fold; returns a function of a text column giving its score.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``toxic``
-    (0 or 1; others are ignored).  The score lies between 0 and 1 and depends on
-    the text only.  Null and empty texts are scored as texts without evidence.
-    Without labelled rows of both classes nothing can be learnt, and every
-    score is 0.  Repeated rows count as often as they occur.
+    (0 or 1; others are ignored, and 1 wins where a document has both).  The
+    score lies between 0 and 1 and depends on the text only.  Null and empty
+    texts are scored as texts without evidence.  Without labelled rows of both
+    classes nothing can be learnt, and every score is 0.  Repeated documents
+    count as often as they occur.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label"))
-    joined = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")).where(fold() != HELD_OUT)
     folder = new_run_dir(docs.sparkSession, "toxicity")
-    rows = write_table(joined.select("text", "label", (fold() == CALIBRATION).alias("calibration")), f"{folder}/labelled")
-    classes = rows.groupBy("calibration", "label").count().collect()
+    known = F.broadcast(write_table(known_labels(labels), f"{folder}/labels"))
+    labelled = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("id"))
+    classes = labelled.groupBy("calibration", "label").count().collect()
     if len(classes) < 4:
         return lambda text: F.lit(0.0)
-    table = _table(likelihood_differences(write_table(sequence_counts(rows.where("not calibration")), f"{folder}/counts")))
-    evidence = _evidence(docs, table)
-    weights = {r["label"]: 0.5 / r["count"] for r in classes if r["calibration"]}
-    total = sum(r["count"] for r in classes if r["calibration"])
-    weight = F.when(F.col("label") == 1, weights[1] * total).otherwise(weights[0] * total)
-    measured = rows.where("calibration").select("label", evidence("text").alias("e")).select("label", "e.*", weight.alias("weight"))
+    learning = docs.select("doc_id", "text").join(known.where("not calibration"), F.col("doc_id") == F.col("id"), "left")
+    counts = write_table(sequence_counts(learning), f"{folder}/counts")
+    evidence = _evidence(docs, _table(likelihood_differences(counts)))
+    sizes = {r["label"]: r["count"] for r in classes if r["calibration"]}
+    weight = F.when(F.col("label") == 1, sum(sizes.values()) / sizes[1] / 2).otherwise(sum(sizes.values()) / sizes[0] / 2)
+    measured = labelled.where("calibration").select("label", evidence(F.col("text")).alias("e")).select("label", "e.*", weight.alias("weight"))
     features = VectorAssembler(inputCols=["mean", "peak"], outputCol="features").transform(write_table(measured, f"{folder}/calibration"))
     fitted = LogisticRegression(labelCol="label", weightCol="weight", regParam=0.001).fit(features)
     (of_mean, of_peak), constant = fitted.coefficients.toArray().tolist(), fitted.intercept
