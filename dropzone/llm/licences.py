@@ -80,15 +80,17 @@ def _above(path: Column) -> Column:
 
 
 def licences(files: DataFrame) -> DataFrame:
-    """Per row of ``files(path, text)``: ``path``, ``licence``, ``similarity``, ``licence_from`` and the file's other columns but its text.
+    """Per row of ``files(path, text)``: its columns but the text, and ``licence``, ``similarity`` and ``licence_from``.
 
     ``licence_from`` is ``file`` for a licence that the file states, or else the
     directory it is inherited from.  Files without either have nulls, as have
     those with a null path that state none.  Null and empty texts state nothing.
     Repeated paths are handled one by one; of several licence files of a
-    directory, the most similar counts.
+    directory, the most similar counts.  Columns of ``files`` that are named like
+    the three results are replaced by them.
     """
-    files = files.withColumn("file", F.xxhash64("path", "text"))
+    kept = [F.col(c) for c in files.columns if c not in ("text", "licence", "similarity", "licence_from")]
+    files = files.select(F.struct(*kept).alias("row"), "path", "text", F.xxhash64("path", "text").alias("file"))
     own = stated_licences(files)
     parent = F.array_join(F.slice(F.split("path", "/"), F.lit(1), F.size(F.split("path", "/")) - 1), "/")
     listed = files.drop("text").withColumn("directory", parent)
@@ -101,7 +103,7 @@ def licences(files: DataFrame) -> DataFrame:
     found = listed.join(own.distinct(), "file", "left").join(nearest, "directory", "left")
     stated = F.col("licence").isNotNull()
     return found.select(
-        *(c for c in files.columns if c not in ("text", "file")),
+        "row.*",
         F.coalesce("licence", "near.granted").alias("licence"), F.coalesce("similarity", "near.granted_similarity").alias("similarity"),
         F.when(stated, "file").otherwise(F.col("near.above")).alias("licence_from"),
     )
