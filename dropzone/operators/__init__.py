@@ -10,8 +10,8 @@ from dropzone.operators.histogram import (
 )
 from dropzone.operators.quantiles import (
     Pick,
-    approx_quantiles,
     discrete_quantile,
+    discrete_quantiles,
     interpolated_quantiles,
     order_statistics,
 )
@@ -21,8 +21,8 @@ from dropzone.operators.trim import quantile_cutoffs, trim_below_quantile, trim_
 from dropzone.operators.versions import current_rows, earliest_per_key, latest_per_key, unique_events
 
 __all__ = [
-    "Pick", "approx_quantiles", "auto_bin_rule", "auto_histogram", "column_summaries", "current_rows",
-    "discrete_quantile", "earliest_per_key", "equal_width_histogram", "finite",
+    "Pick", "auto_bin_rule", "auto_histogram", "column_summaries", "current_rows",
+    "discrete_quantile", "discrete_quantiles", "earliest_per_key", "equal_width_histogram", "finite",
     "group_mean", "group_mean_bootstrap", "group_mean_ci", "histogram_with_rule",
     "interpolated_quantiles", "latest_per_key", "long_format", "long_summaries", "order_statistics",
     "quantile_cutoffs", "session_ids", "sessions", "trim_below_quantile",

@@ -10,10 +10,8 @@ first collapses rows to distinct ``(keys, y)`` pairs with their multiplicity
 independent Poisson(1) weights is Poisson(``c``), so each replicate draws one
 Poisson(``c``) weight per pair from a counter-based random stream keyed by a
 hash of ``(keys, y, seed)``.  The work is ``pairs x replicates``, independent
-of the row count, and runs vectorised in ``mapInPandas`` over the distributed
-pair table, emitting partial sums per (group, replicate) that Spark adds up;
-small counts are drawn by exact inversion and large ones by the normal
-approximation.
+of the row count, and runs in ``mapInPandas`` over the distributed pair table,
+emitting partial sums per (group, replicate) that Spark adds up.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Z95 = 1.959964
-EXACT_POISSON_LIMIT = 60
 # Bootstrap bounds are reported to 12 decimals: partial sums are added in an
 # order that depends on partitioning, which only moves the last bits.
 BOUND_DIGITS = 12
@@ -77,66 +74,23 @@ def group_mean_ci(df: DataFrame, keys: Sequence[str], y: str, z: float = Z95) ->
     )
 
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 512
 
 
-def _splitmix(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-mixed 64-bit value for every input counter."""
-    with np.errstate(over="ignore"):
-        z = x + _GOLDEN
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-
-def _uniforms(pair_hash: np.ndarray, replicates: np.ndarray, stream: int) -> np.ndarray:
-    """Uniforms in (0, 1) for every (pair, replicate): a counter-based stream keyed by the pair's hash."""
-    with np.errstate(over="ignore"):
-        counter = pair_hash[:, None] + (replicates[None, :] * np.uint64(2) + np.uint64(stream)) * _GOLDEN
-    bits = _splitmix(counter) >> np.uint64(11)
-    return (bits.astype(np.float64) + 0.5) / float(2**53)
-
-
-def poisson_draws(mean: np.ndarray, u1: np.ndarray, u2: np.ndarray) -> np.ndarray:
-    """Poisson(mean) draws per row of ``u1``: exact inversion up to EXACT_POISSON_LIMIT, normal above."""
-    m = mean[:, None] * np.ones_like(u1)
-    out = np.zeros_like(u1)
-    small = mean <= EXACT_POISSON_LIMIT
-    if small.any():
-        ms, us = m[small], u1[small]
-        p = np.exp(-ms)
-        cdf = p.copy()
-        k = np.zeros_like(us)
-        done = us <= cdf
-        step = 0
-        limit = int(np.ceil(mean[small].max() + 10 * np.sqrt(mean[small].max()) + 10))
-        while not done.all() and step < limit:
-            step += 1
-            p = p * ms / step
-            cdf = cdf + p
-            newly = (~done) & (us <= cdf)
-            k[newly] = step
-            done |= newly
-        k[~done] = step
-        out[small] = k
-    if (~small).any():
-        ml = m[~small]
-        z = np.sqrt(-2.0 * np.log(u1[~small])) * np.cos(2.0 * np.pi * u2[~small])
-        out[~small] = np.maximum(np.rint(ml + np.sqrt(ml) * z), 0.0)
-    return out
+def poisson_weights(pair_hash: np.ndarray, counts: np.ndarray, n_boot: int) -> np.ndarray:
+    """Poisson(count) weights per pair and replicate, from a random stream of the pair's own."""
+    return np.stack([np.random.Generator(np.random.Philox(key=h)).poisson(c, n_boot) for h, c in zip(pair_hash, counts, strict=True)])
 
 
 def _replicate_sums(n_boot: int):
     """mapInPandas body: per batch of pairs, partial weighted sums per (group, replicate)."""
 
     def run(batches):
-        reps = np.arange(n_boot, dtype=np.uint64)
         for pdf in batches:
             for start in range(0, len(pdf), _CHUNK):
                 part = pdf.iloc[start : start + _CHUNK]
                 h = part["_h"].to_numpy().astype(np.uint64)
-                w = poisson_draws(part["_c"].to_numpy(np.float64), _uniforms(h, reps, 1), _uniforms(h, reps, 2))
+                w = poisson_weights(h, part["_c"].to_numpy(np.float64), n_boot).astype(np.float64)
                 y = part["_y"].to_numpy(np.float64)[:, None]
                 codes, uniques = pd.factorize(part["_gid"])
                 sw = np.zeros((len(uniques), n_boot))

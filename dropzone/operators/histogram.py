@@ -6,8 +6,8 @@ Freedman-Diaconis width ``2 * IQR / cbrt(n)`` (interpolated quartiles); then
 ``bins = min(ceil((max - min) / width), max_bins)``.  A constant group gets one
 bin from ``v - 0.5`` to ``v + 0.5``.
 
-Execution: one scan for ``n``, ``min``, ``max`` and the quartile brackets, one
-for the exact quartiles (see ``order_statistics``), and one that assigns every
+Execution: scans for ``n``, ``min``, ``max`` and the exact quartiles (see
+``order_statistics``), and one that assigns every
 value its bin index against the broadcast one-row-per-group rule table and
 counts with map-side partial aggregation.  Empty bins come from expanding the
 rule table (at most ``max_bins`` rows per group), never from the data.
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.operators.cache import reused
-from dropzone.operators.quantiles import DEFAULT_ACCURACY, interpolated_quantiles
+from dropzone.operators.quantiles import interpolated_quantiles
 
 MAX_BINS = 10_000
 
@@ -37,8 +37,7 @@ def auto_bin_rule(
     df: DataFrame,
     value: str,
     keys: Sequence[str] = (),
-    max_bins: int = MAX_BINS,
-    accuracy: int = DEFAULT_ACCURACY,
+    max_bins: int = MAX_BINS
 ) -> DataFrame:
     """The automatic rule's inputs and choice per group.
 
@@ -55,7 +54,6 @@ def auto_bin_rule(
         ["q1", "q3"],
         keys,
         extra_aggs=[F.min("_v").alias("min"), F.max("_v").alias("max")],
-        accuracy=accuracy,
     )
     n = F.col("n").cast("double")
     span = F.col("max") - F.col("min")
@@ -129,8 +127,7 @@ def auto_histogram(
     df: DataFrame,
     value: str,
     keys: Sequence[str] = (),
-    max_bins: int = MAX_BINS,
-    accuracy: int = DEFAULT_ACCURACY,
+    max_bins: int = MAX_BINS
 ) -> DataFrame:
     """Histogram of the finite values of ``value`` per group with automatically chosen bins.
 
@@ -140,7 +137,7 @@ def auto_histogram(
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias(value)).where(finite(value))
     with reused(vals) as kept:
-        rule = auto_bin_rule(kept, value, keys, max_bins, accuracy)
+        rule = auto_bin_rule(kept, value, keys, max_bins)
         return _materialise(histogram_with_rule(kept, value, rule, keys))
 
 

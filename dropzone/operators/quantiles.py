@@ -1,35 +1,19 @@
-"""Exact order statistics without holding a column in one place.
-
-Spark's exact ``percentile`` / ``percentile_disc`` keep every distinct value of
-a group in one aggregation buffer, which does not hold for a float column of a
-multi-terabyte table.  The operator here gets exact answers in two jobs whose
-memory is bounded by parameters instead of by the data:
-
-1. **Bracket.**  One grouped aggregate computes ``n``, any extra aggregates the
-   caller wants from the same scan, and a ``percentile_approx`` sketch
-   (Greenwald-Khanna, rank error ``n/accuracy``) at ``q - m`` and ``q + m`` for
-   every requested fraction ``q``.  The margin ``m`` is four times the sketch
-   error, so the value at the wanted rank lies inside ``[lo, hi]``.  Groups of
-   at most ``10 * accuracy`` values are not bracketed: their band is the whole
-   group, which is small by construction.  The result has one row per group
-   and is collected, like Spark's own ``approxQuantile``.
-2. **Band.**  A second scan, carrying the brackets (as literals for one group,
-   as a broadcast table of one row per group otherwise), counts
-   per group the rows below ``lo`` (one partial-aggregated row per task) and
-   the rows per distinct value inside the band.  A window over those few rows
-   accumulates counts in value order and the first value whose running count
-   reaches the rank is the answer.
-
-The band is counted per distinct value and kept in executor storage; if a
-group's band holds more than ``MAX_BAND_VALUES`` distinct values (a continuous
-column over a very large table), the bracket is narrowed with a grid sketch
-over the band rows only and the band recounted, so the ordered window never
-holds more than that many rows per group and the answer stays exact.
-
-NaN sorts after every number (Spark's order) and NULL is skipped.  Should the
-sketch ever miss its guarantee the operator raises instead of returning a
-wrong value.  Callers group by keys of bounded cardinality (columns, modes,
-items); the collected tables have one row per group and pick.
+"""Exact order statistics from mergeable counts.
+
+A column's values are counted on a grid of ``GRID`` equal cells between the
+smallest and largest value of each group, with the smallest and largest value
+inside every cell.  The running counts show which cell holds a wanted rank.  A
+cell with a single value answers it; any other cell becomes the range of the
+next, finer grid.  An integer stat takes one grid as a rule, a continuous column
+of billions of rows three or four.
+
+Counts, minima and maxima are combined within each task before the shuffle, so
+a round costs one plain aggregation, however many tasks scan the data and
+however the values are distributed.  What reaches the driver is at most one row
+per cell, group and unanswered rank.
+
+NaN sorts after every number (Spark's order) and NULL is skipped.  Callers group
+by keys of bounded cardinality (columns, modes, items).
 """
 
 from __future__ import annotations
@@ -39,12 +23,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ACCURACY = 1_000
+GRID = 1024
 
 RankFn = Callable[[int], int]
 
@@ -76,135 +59,53 @@ def interpolation_weight(q: float, n: int) -> float:
     return float(pos - math.floor(pos))
 
 
-MAX_BAND_VALUES = 2_000_000
-GRID = 64
+@dataclass
+class _Target:
+    """A rank still to be found: where it belongs, and its rank among the group's values from ``low`` to ``high``."""
 
+    group: tuple
+    name: str
+    rank: int
+    low: object
+    high: object
 
-def _with_bounds(df: DataFrame, value: str, keys: list[str], bounds_rows: list[tuple], key_fields: list[T.StructField]):
-    """The non-null values with their group's brackets attached (literals for one group, broadcast otherwise)."""
-    spark = df.sparkSession
-    join_keys = [f.name for f in key_fields]
-    v = F.col(value)
-    sketch_value = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v).cast("double")
-    const_key = [] if keys else [F.lit(0).alias("_g")]
-    data = df.select(*keys, *const_key, v.alias("_x"), sketch_value.alias("_s")).where(F.col("_x").isNotNull())
-    groups = {row[: len(join_keys)] for row in bounds_rows}
-    if len(groups) == 1:
-        (group,) = groups
+
+def _ranged(df: DataFrame, value: str, keys: list[str], ranges: list[tuple]) -> DataFrame:
+    """Every value with the ranges (group, low, high) of its group: ``_x``, ``_range``, ``_low``, ``_high``."""
+    value_type = df.schema[value].dataType
+    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_x"))
+    if len({group for group, *_ in ranges}) == 1:
         same_group = F.lit(True)
-        for name, val in zip(join_keys, group):
-            same_group = same_group & F.col(name).eqNullSafe(F.lit(val))
-        picks = F.array(
-            *[
-                F.struct(F.lit(r[-4]).alias("_pick"), F.lit(r[-3]).alias("_k"), F.lit(r[-2]).alias("_lo"), F.lit(r[-1]).alias("_hi"))
-                for r in bounds_rows
-            ]
-        )
-        return data.where(same_group).select(*join_keys, "_x", "_s", F.inline(picks))
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_pick", T.StringType()),
-            T.StructField("_k", T.LongType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
+        for key, part in zip(keys, ranges[0][0], strict=True):
+            same_group = same_group & F.col(key).eqNullSafe(F.lit(part))
+        listed = [
+            F.struct(F.lit(i).alias("_range"), F.lit(low).cast(value_type).alias("_low"), F.lit(high).cast(value_type).alias("_high"))
+            for i, (_, low, high) in enumerate(ranges)
         ]
+        return values.where(same_group).select("_x", F.inline(F.array(*listed)))
+    fields = [T.StructField(f"_{k}", df.schema[k].dataType) for k in keys]
+    fields += [T.StructField("_range", T.IntegerType()), T.StructField("_low", value_type), T.StructField("_high", value_type)]
+    rows = [(*group, i, low, high) for i, (group, low, high) in enumerate(ranges)]
+    table = F.broadcast(df.sparkSession.createDataFrame(rows, T.StructType(fields)))
+    return values.join(table, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]).select("_x", "_range", "_low", "_high")
+
+
+def _cell_counts(df: DataFrame, value: str, keys: list[str], ranges: list[tuple], whole: bool) -> dict[int, list]:
+    """Per range its non-empty cells in order: number of values, smallest and largest; infinities and NaN count in ``whole`` groups."""
+    x, infinity = F.col("_x").cast("double"), F.lit(float("inf"))
+    low, high = (F.col(c).cast("double") / 2 for c in ("_low", "_high"))  # halved, so that no difference overflows
+    cell = (
+        F.when(F.isnan(x), GRID + 2).when(x == infinity, GRID + 1).when(x == -infinity, -1)
+        .when(F.col("_x") >= F.col("_high"), GRID)
+        .otherwise(F.coalesce(F.floor(F.try_divide(x / 2 - low, high - low) * GRID), F.lit(0)))
     )
-    bounds = F.broadcast(spark.createDataFrame(bounds_rows, schema).withColumnsRenamed({k: f"_b_{k}" for k in join_keys}))
-    matched = [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in join_keys]
-    return data.join(bounds, on=matched).drop(*[f"_b_{k}" for k in join_keys])
-
-
-def _narrow(df, value, keys, rows: list[tuple], key_fields, accuracy: int) -> list[tuple]:
-    """Narrower brackets for (group, pick) rows whose band holds too many distinct values.
-
-    One pass over the rows inside each band: the count below it and a sketch at
-    a grid of fractions of the band.  The wanted rank's position in the band
-    picks the grid cell, widened by one cell on each side (the sketch error is
-    far below a cell), so each pass shrinks the band about ``GRID / 3`` times.
-    """
-    join_keys = [f.name for f in key_fields]
-    attached = _with_bounds(df, value, keys, rows, key_fields)
-    inside = (F.col("_s") >= F.col("_lo")) & (F.col("_s") <= F.col("_hi"))
-    grid = F.percentile_approx(F.when(inside, F.col("_s")), F.array(*[F.lit(i / GRID) for i in range(GRID + 1)]), accuracy)
-    measured = attached.groupBy(*join_keys, "_pick").agg(
-        F.count_if(F.col("_s") < F.col("_lo")).alias("_below"), F.count_if(inside).alias("_inside"), grid.alias("_grid")
-    )
-    by_key = {tuple(r[k] for k in join_keys) + (r["_pick"],): r for r in measured.collect()}
-    narrowed = []
-    for row in rows:
-        m = by_key[row[:-3]]
-        target, size = row[-3] - m["_below"], m["_inside"]
-        if size <= 0 or not 1 <= target <= size:
-            narrowed.append(row)
-            continue
-        cell = (target - 0.5) / size * GRID
-        lo_i, hi_i = max(math.floor(cell) - 1, 0), min(math.ceil(cell) + 1, GRID)
-        narrowed.append(row[:-2] + (float(m["_grid"][lo_i]), float(m["_grid"][hi_i])))
-    return narrowed
-
-
-def _band_values(
-    df: DataFrame,
-    value: str,
-    keys: list[str],
-    bounds_rows: list[tuple],
-    key_fields: list[T.StructField],
-    accuracy: int = 1_000,
-    max_band_values: int = MAX_BAND_VALUES,
-    check_band: bool = True,
-) -> dict[tuple, object]:
-    """Second pass: exact values at the requested ranks inside each group's bracket.
-
-    Values inside the bracket are counted per distinct value (partial
-    aggregation) and kept in executor storage.  If a band holds more than
-    ``max_band_values`` distinct values, its bracket is narrowed (``_narrow``)
-    and the band recounted, so the ordered window below never holds more than
-    that many rows per group; otherwise no further pass over the data is needed.
-    Without ``check_band`` (every group has at most ``max_band_values`` values)
-    the band is counted once and not kept.
-    """
-    join_keys = [f.name for f in key_fields]
-    for _ in range(8 if check_band else 1):
-        band = _with_bounds(df, value, keys, bounds_rows, key_fields).where(F.col("_s") <= F.col("_hi"))
-        below = F.col("_s") < F.col("_lo")
-        counted = (
-            band.select(*join_keys, "_pick", "_k", below.alias("_below"), F.when(below, F.lit(None)).otherwise(F.col("_x")).alias("_x"))
-            .groupBy(*join_keys, "_pick", "_k", "_below", "_x")
-            .agg(F.count(F.lit(1)).alias("_c"))
-        )
-        if not check_band:
-            break
-        counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
-        sizes = counted.groupBy(*join_keys, "_pick").agg(F.count(F.lit(1)).alias("_values")).collect()
-        too_big = {tuple(r[k] for k in join_keys) + (r["_pick"],) for r in sizes if r["_values"] > max_band_values}
-        if not too_big:
-            break
-        counted.unpersist()
-        wide = [r for r in bounds_rows if r[:-3] in too_big]
-        narrowed = {r[:-3]: r for r in _narrow(df, value, keys, wide, key_fields, accuracy)}
-        bounds_rows = [narrowed.get(r[:-3], r) for r in bounds_rows]
-    try:
-        order = Window.partitionBy(*join_keys, "_pick").orderBy(F.col("_below").desc(), F.col("_x").asc())
-        running = counted.withColumns(
-            {
-                "_cum": F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-                "_rn": F.row_number().over(order),
-            }
-        )
-        hit_order = F.when(F.col("_cum") >= F.col("_k"), F.col("_rn"))
-        found = running.groupBy(*join_keys, "_pick").agg(
-            F.min_by("_x", hit_order).alias("_val"),
-            F.coalesce(F.min_by("_below", hit_order), F.lit(True)).alias("_miss"),
-        ).collect()
-    finally:
-        counted.unpersist()
-    out: dict[tuple, object] = {}
-    for row in found:
-        if row["_miss"]:
-            raise RuntimeError("order statistic fell outside its sketch bracket; raise the accuracy")
-        out[tuple(row[k] for k in join_keys) + (row["_pick"],)] = row["_val"]
-    return out
+    rows = _ranged(df, value, keys, ranges)
+    rows = rows if whole else rows.where(F.col("_x").between(F.col("_low"), F.col("_high")))
+    counted = rows.groupBy("_range", cell.alias("_cell")).agg(F.count("*"), F.min("_x"), F.max("_x"))
+    cells: dict[int, list] = {}
+    for part, _, *found in sorted(counted.collect(), key=lambda r: (r[0], r[1])):
+        cells.setdefault(part, []).append(found)
+    return cells
 
 
 def order_statistics(
@@ -213,69 +114,45 @@ def order_statistics(
     picks: Sequence[Pick],
     keys: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
-    accuracy: int = DEFAULT_ACCURACY,
-    max_band_values: int = MAX_BAND_VALUES,
 ) -> DataFrame:
     """Exact values at the requested ranks of ``value`` per group of ``keys``.
 
     Returns a small materialised DataFrame with one row per group: the key
     columns, ``n`` (non-null values), every ``extra_aggs`` column (computed in
-    the same scan as the bracket) and one column per pick, typed like
-    ``value``.  A group with no values gets NULL picks.  With no keys the
-    result is a single row, also for empty input.
+    the first scan) and one column per pick, typed like ``value``.  A group with
+    no values gets NULL picks.  With no keys the result is a single row, also
+    for empty input.
     """
     keys = list(keys)
-    spark = df.sparkSession
     v = F.col(value)
-    sketch_value = F.when(F.isnan(v), F.lit(float("inf"))).otherwise(v).cast("double")
-    margin = 4.0 / accuracy
-    small_group = 10 * accuracy
-
-    fractions: list[float] = []
-    for p in picks:
-        for f in (max(p.q - margin, 0.0), min(p.q + margin, 1.0)):
-            if f not in fractions:
-                fractions.append(f)
-
-    stats_df = df.groupBy(*keys).agg(
-        F.count(v).alias("n"),
-        F.percentile_approx(sketch_value, F.array(*[F.lit(f) for f in fractions]), accuracy).alias("_bracket"),
-        *extra_aggs,
-    )
-    stats_rows = stats_df.collect()
-    value_type = df.schema[value].dataType
-    key_fields = [df.schema[k] for k in keys] if keys else [T.StructField("_g", T.IntegerType(), False)]
-
-    bounds_rows = []
-    for r in stats_rows:
-        n = r["n"]
-        if not n:
-            continue
-        key_vals = tuple(r[k] for k in keys) if keys else (0,)
-        for p in picks:
-            lo_f, hi_f = max(p.q - margin, 0.0), min(p.q + margin, 1.0)
-            if n <= small_group:
-                lo, hi = float("-inf"), float("inf")
-            else:
-                lo, hi = r["_bracket"][fractions.index(lo_f)], r["_bracket"][fractions.index(hi_f)]
-            bounds_rows.append(key_vals + (p.name, int(p.rank(n)), float(lo), float(hi)))
-
-    largest = max((r["n"] or 0 for r in stats_rows), default=0)
-    found = (
-        _band_values(df, value, keys, bounds_rows, key_fields, accuracy, max_band_values, largest > max_band_values)
-        if bounds_rows
-        else {}
-    )
-
-    out_fields = [f for f in stats_df.schema.fields if f.name != "_bracket"] + [
-        T.StructField(p.name, value_type, True) for p in picks
+    number = F.when(F.abs(v.cast("double")) < float("inf"), v)
+    stats = df.groupBy(*keys).agg(F.count(v).alias("n"), *extra_aggs, F.min(number).alias("_low"), F.max(number).alias("_high"))
+    groups = stats.collect()
+    zero = 0 if isinstance(df.schema[value].dataType, T.IntegralType) else 0.0
+    open_targets = [
+        _Target(tuple(r[k] for k in keys), p.name, p.rank(r["n"]), *((zero, zero) if r["_low"] is None else (r["_low"], r["_high"])))
+        for r in groups if r["n"] for p in picks
     ]
-    out_rows = []
-    for r in stats_rows:
-        key_vals = tuple(r[k] for k in keys) if keys else (0,)
-        base = tuple(r[f.name] for f in stats_df.schema.fields if f.name != "_bracket")
-        out_rows.append(base + tuple(found.get(key_vals + (p.name,)) for p in picks))
-    return spark.createDataFrame(out_rows, T.StructType(out_fields))
+    found: dict[tuple, object] = {}
+    whole = True
+    while open_targets:
+        ranges = list(dict.fromkeys((t.group, t.low, t.high) for t in open_targets))
+        cells = _cell_counts(df, value, keys, ranges, whole)
+        place = {r: i for i, r in enumerate(ranges)}
+        for t in open_targets:
+            for n, low, high in cells[place[t.group, t.low, t.high]]:
+                if t.rank <= n:
+                    break
+                t.rank -= n
+            t.low, t.high = low, high
+            if low == high or low != low:  # one value, or NaN
+                found[t.group, t.name] = low
+        open_targets = [t for t in open_targets if (t.group, t.name) not in found]
+        whole = False
+    fields = [f for f in stats.schema.fields if f.name not in ("_low", "_high")]
+    rows = [(*(r[f.name] for f in fields), *(found.get((tuple(r[k] for k in keys), p.name)) for p in picks)) for r in groups]
+    fields += [T.StructField(p.name, df.schema[value].dataType, True) for p in picks]
+    return df.sparkSession.createDataFrame(rows, T.StructType(fields))
 
 
 def discrete_quantile(
@@ -284,11 +161,10 @@ def discrete_quantile(
     q: float = 0.99,
     keys: Sequence[str] = (),
     name: str = "p99",
-    extra_aggs: Sequence[Column] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    extra_aggs: Sequence[Column] = ()
 ) -> DataFrame:
     """Exact discrete quantile: the value at rank ``ceil(q * n)`` of the non-null values, NaN last."""
-    return order_statistics(df, value, [Pick(name, q, discrete_rank(q))], keys, extra_aggs, accuracy)
+    return order_statistics(df, value, [Pick(name, q, discrete_rank(q))], keys, extra_aggs)
 
 
 def interpolated_quantiles(
@@ -297,15 +173,14 @@ def interpolated_quantiles(
     qs: Sequence[float],
     names: Sequence[str],
     keys: Sequence[str] = (),
-    extra_aggs: Sequence[Column] = (),
-    accuracy: int = DEFAULT_ACCURACY,
+    extra_aggs: Sequence[Column] = ()
 ) -> DataFrame:
     """Exact linearly interpolated quantiles (NumPy's default rule) per group, as doubles."""
     picks: list[Pick] = []
     for q, name in zip(qs, names):
         lower, upper = interpolation_ranks(q)
         picks += [Pick(f"{name}_lo", q, lower), Pick(f"{name}_hi", q, upper)]
-    stats = order_statistics(df, value, picks, keys, extra_aggs, accuracy)
+    stats = order_statistics(df, value, picks, keys, extra_aggs)
     spark = df.sparkSession
     rows = []
     for r in stats.collect():
@@ -323,22 +198,6 @@ def interpolated_quantiles(
     return spark.createDataFrame([tuple(r[f.name] for f in fields) for r in rows], T.StructType(fields))
 
 
-def approx_quantiles(
-    df: DataFrame,
-    value: str,
-    qs: Sequence[float],
-    names: Sequence[str],
-    keys: Sequence[str] = (),
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Approximate quantiles per group in one pass (rank error at most ``n / accuracy``).
-
-    Spark's ``percentile_approx`` keeps a Greenwald-Khanna sketch per group and
-    task, merged after a partial-aggregate shuffle; results are values of the
-    column.  Rows with a NULL value are skipped; ``n`` counts the others.
-    """
-    v = F.col(value)
-    sketch = F.percentile_approx(v, F.array(*[F.lit(q) for q in qs]), accuracy)
-    agg = df.where(v.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("_q"))
-    value_type = df.schema[value].dataType
-    return agg.select(*keys, "n", *[F.col("_q")[i].cast(value_type).alias(name) for i, name in enumerate(names)])
+def discrete_quantiles(df: DataFrame, value: str, qs: Sequence[float], names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Several exact discrete quantiles per group; rows with a NULL value are skipped, ``n`` counts the others."""
+    return order_statistics(df, value, [Pick(name, q, discrete_rank(q)) for q, name in zip(qs, names, strict=True)], keys)

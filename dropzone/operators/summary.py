@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.operators.cache import reused
-from dropzone.operators.quantiles import DEFAULT_ACCURACY, discrete_quantile
+from dropzone.operators.quantiles import discrete_quantile
 
 
 def long_format(df: DataFrame, columns: Sequence[str], value_type: str | None = None) -> DataFrame:
@@ -30,8 +30,7 @@ def column_summaries(
     df: DataFrame,
     columns: Sequence[str],
     q: float = 0.99,
-    value_type: str | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
+    value_type: str | None = None
 ) -> DataFrame:
     """One row per column: ``metric``, ``rows``, ``n`` (non-null), ``mean`` (double), ``p99``, ``max``.
 
@@ -39,7 +38,7 @@ def column_summaries(
     a NaN makes ``mean`` and ``max`` NaN, and a column without values gets NULLs.
     """
     with reused(df.select(*columns)) as kept:
-        summary = _summarise(long_format(kept, columns, value_type), q, accuracy)
+        summary = _summarise(long_format(kept, columns, value_type), q)
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "metric string")
     filled = names.join(summary, on="metric", how="left")
     return filled.select(
@@ -53,10 +52,10 @@ def column_summaries(
 
 
 def long_summaries(
-    long: DataFrame, names: Sequence[str], q: float = 0.99, accuracy: int = DEFAULT_ACCURACY
+    long: DataFrame, names: Sequence[str], q: float = 0.99
 ) -> DataFrame:
     """``column_summaries`` over data already in ``(metric, _v)`` form; every name gets a row."""
-    summary = _summarise(long, q, accuracy)
+    summary = _summarise(long, q)
     labels = long.sparkSession.createDataFrame([(c,) for c in names], "metric string")
     filled = labels.join(summary, on="metric", how="left")
     return filled.select(
@@ -69,7 +68,7 @@ def long_summaries(
     )
 
 
-def _summarise(long: DataFrame, q: float, accuracy: int) -> DataFrame:
+def _summarise(long: DataFrame, q: float) -> DataFrame:
     return discrete_quantile(
         long,
         "_v",
@@ -81,5 +80,4 @@ def _summarise(long: DataFrame, q: float, accuracy: int) -> DataFrame:
             F.avg(F.col("_v").cast("double")).alias("mean"),
             F.max("_v").alias("max"),
         ],
-        accuracy=accuracy,
     )

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.operators.cache import reused
-from dropzone.operators.quantiles import DEFAULT_ACCURACY, discrete_quantile
+from dropzone.operators.quantiles import discrete_quantile
 from dropzone.operators.summary import long_format
 
 
 def quantile_cutoffs(
-    df: DataFrame, columns: Sequence[str], q: float = 0.99, accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, columns: Sequence[str], q: float = 0.99
 ) -> dict[str, object]:
     """Each listed column's exact discrete quantile over all rows (None for a column without values)."""
     cols = list(columns)
@@ -28,25 +28,25 @@ def quantile_cutoffs(
     value_type = None if len(types) == 1 else "double"
     with reused(df.select(*cols)) as kept:
         long = long_format(kept, cols, value_type)
-        cut = discrete_quantile(long, "_v", q, keys=["metric"], name="cut", accuracy=accuracy)
+        cut = discrete_quantile(long, "_v", q, keys=["metric"], name="cut")
         found = {r["metric"]: r["cut"] for r in cut.collect()}
     return {c: found.get(c) for c in cols}
 
 
 def trim_below_quantiles(
-    df: DataFrame, columns: Sequence[str], q: float = 0.99, accuracy: int = DEFAULT_ACCURACY
+    df: DataFrame, columns: Sequence[str], q: float = 0.99
 ) -> DataFrame:
     """Rows strictly below every listed column's quantile; a NULL in any listed column drops the row.
 
     All cutoffs come from the untrimmed rows.
     """
-    cuts = quantile_cutoffs(df, columns, q, accuracy)
+    cuts = quantile_cutoffs(df, columns, q)
     cond = F.lit(True)
     for c in columns:
         cond = cond & (F.col(c) < F.lit(cuts[c]))
     return df.where(cond)
 
 
-def trim_below_quantile(df: DataFrame, column: str, q: float = 0.99, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def trim_below_quantile(df: DataFrame, column: str, q: float = 0.99) -> DataFrame:
     """Rows whose ``column`` lies strictly below its exact discrete quantile (NULL and NaN dropped)."""
-    return trim_below_quantiles(df, [column], q, accuracy)
+    return trim_below_quantiles(df, [column], q)

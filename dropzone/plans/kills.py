@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dropzone.functions import lenient_float, lenient_int, mode_label, top_code
 from dropzone.operators import column_summaries, current_rows, quantile_cutoffs
-from dropzone.operators.quantiles import approx_quantiles, discrete_rank
+from dropzone.operators.cache import reused
+from dropzone.operators.quantiles import discrete_quantiles, discrete_rank
 from dropzone.plans.sqltext import sql_float, sql_int, sql_p99
 
 PLACEHOLDER_ACCOUNT = "acct-00000000000000"
@@ -90,11 +91,12 @@ def zero_kill_filter(export: DataFrame) -> DataFrame:
     return export.where(lenient_int("kills") == 0).select("Id", "loadedAt", lenient_float("damageDealt").alias("damageDealt"))
 
 
-def kill_quantiles_by_mode(export: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of kills per game mode (rank error n/accuracy)."""
+def kill_quantiles_by_mode(export: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of kills per game mode."""
     parsed = export.select(mode_label(lenient_int("numGroups")).alias("mode"), lenient_int("kills").alias("kills"))
     kept = parsed.where(F.col("mode").isNotNull())
-    return approx_quantiles(kept, "kills", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], keys=["mode"], accuracy=accuracy)
+    with reused(kept) as values:
+        return discrete_quantiles(values, "kills", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], keys=["mode"])
 
 
 def top_killers(export: DataFrame, k: int = 100) -> DataFrame:

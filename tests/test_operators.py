@@ -66,13 +66,12 @@ def test_discrete_quantile_matches_sort(spark, n):
     assert got["p99"] == known[math.ceil(0.99 * n) - 1]
 
 
-def test_discrete_quantile_large_group_uses_bracket(spark):
-    # More values than the small-group threshold at a low accuracy, so the sketch bracket is used.
+def test_discrete_quantile_of_a_continuous_column(spark):
     rng = np.random.default_rng(7)
     vals = np.round(rng.lognormal(5, 1.5, 30_000), 2).tolist()
     df = spark.createDataFrame([(float(v),) for v in vals], "x double").repartition(8)
     for q in (0.01, 0.5, 0.99, 1.0):
-        got = discrete_quantile(df, "x", q, accuracy=200).collect()[0]["p99"]
+        got = discrete_quantile(df, "x", q).collect()[0]["p99"]
         assert got == sorted(vals)[max(math.ceil(q * len(vals)), 1) - 1]
 
 
@@ -233,8 +232,7 @@ def test_format_summary_rounds_half_up_and_keeps_nulls(spark):
     assert got == ["mean 0.3, p99 7", None]
 
 
-@pytest.mark.parametrize("accuracy", [200, 100_000])
-def test_order_statistics_narrow_oversized_bands(spark, accuracy):
+def test_order_statistics_of_several_groups(spark):
     from dropzone.operators import Pick, order_statistics
     from dropzone.operators.quantiles import discrete_rank
 
@@ -243,7 +241,7 @@ def test_order_statistics_narrow_oversized_bands(spark, accuracy):
     b = rng.exponential(5, 6_000).tolist() + [float("nan")] * 10
     df = spark.createDataFrame([("a", float(v)) for v in a] + [("b", float(v)) for v in b], "k string, x double")
     picks = [Pick("p50", 0.5, discrete_rank(0.5)), Pick("p99", 0.99, discrete_rank(0.99))]
-    got = {r["k"]: r for r in order_statistics(df.repartition(6), "x", picks, ["k"], accuracy=accuracy, max_band_values=40).collect()}
+    got = {r["k"]: r for r in order_statistics(df.repartition(6), "x", picks, ["k"]).collect()}
 
     def rank(values, q):
         ordered = sorted(values, key=lambda v: (math.isnan(v), v))
@@ -266,3 +264,26 @@ def test_band_label_edges_and_share_of_empty_total(spark):
     assert got == [75.0, None, None]
     with pytest.raises(ValueError):
         band_label("x", [10], ["only"])
+
+
+def test_order_statistics_of_extreme_values(spark):
+    """Infinities, NaN, the largest and smallest doubles and neighbouring values all keep their order."""
+    from dropzone.operators import Pick, order_statistics
+
+    inf = float("inf")
+    ordered = [-inf, -1.7e308, -1.0, -5e-324, 0.0, 5e-324, 1e-300, 1.0, 1.0000000000000002, 1.7e308, inf, float("nan")]
+    df = spark.createDataFrame([(v,) for v in reversed(ordered)], "x double")
+    picks = [Pick(f"r{k}", 0.5, lambda n, k=k: k + 1) for k in range(len(ordered))]
+    row = order_statistics(df, "x", picks).collect()[0]
+    assert [repr(row[f"r{k}"]) for k in range(len(ordered))] == [repr(v) for v in ordered]
+
+
+def test_integers_truncate_toward_zero_and_short_infinity_is_unreadable(spark):
+    from dropzone.functions import lenient_float, lenient_int
+
+    ints = {"1.9999999999": 1, "-0.99999999999": 0, "-1.99999999999999999999": -1, ".5": 0, "-.5": 0, "+4": 4, " 3": 3, "2147483648": None, "3.": None,
+            "1.2.3": None, "+-1": None, "-": None, "": None, "1e2": None, "٣": None}
+    df = spark.createDataFrame([(t,) for t in ints], "t string")
+    assert {r.t: r.i for r in df.select("t", lenient_int("t").alias("i")).collect()} == ints
+    floats = spark.createDataFrame([("inf",), ("-Infinity",), ("1.5f",)], "t string")
+    assert [r.f for r in floats.select(lenient_float("t").alias("f")).collect()] == [None, float("-inf"), None]
