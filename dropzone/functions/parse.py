@@ -7,7 +7,7 @@ straight to 32-bit floats.  Anything else (empty text, ``NA``, thousands
 separators, non-ASCII digits, trailing words) becomes NULL.
 
 Spark's own ``try_cast`` is not strict enough on its own: the decimal path
-accepts non-ASCII digits and exponents, and the float path accepts Java
+accepts non-ASCII digits and rounds long fractions, and the float path accepts Java
 suffixes such as ``1.5f`` and hex floats.  Each parser therefore first checks
 that the space-trimmed text uses only the characters its grammar allows
 (``translate`` strips them; anything left over fails), which is far cheaper
@@ -53,14 +53,14 @@ ANALYSIS_COLUMNS = [
 ]
 
 INT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)$"
-FLOAT_PATTERN = r"^([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|inf|infinity)|nan)$"
+FLOAT_PATTERN = r"^([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|infinity)|nan)$"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_SPECIAL_FLOATS = ["nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity"]
+_SPECIAL_FLOATS = ["nan", "infinity", "+infinity", "-infinity"]
 
 
 def _only(t: Column, allowed: str) -> Column:
@@ -77,13 +77,16 @@ def lenient_int(text: str | Column) -> Column:
     """
     t = F.trim(_col(text))
     ok = _only(t, "0123456789+-.") & ~t.endswith(".")
-    return F.when(ok, t.try_cast("decimal(38,9)").try_cast("int"))
+    whole = F.substring_index(t, ".", 1)
+    # The cast to double only rejects malformed arrangements; the value comes from the digits before the point.
+    return F.when(ok & t.try_cast("double").isNotNull(), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("int")))
 
 
 def lenient_float(text: str | Column) -> Column:
     """Parse decimal text to a 32-bit float; NULL when it is not a number.
 
-    Signed decimals, exponents, ``NaN`` and ``Infinity`` (any case) parse.
+    Signed decimals, exponents, ``NaN`` and ``Infinity`` (any case) parse;
+    the short form ``inf`` does not.
     """
     t = F.trim(_col(text))
     low = F.lower(t)

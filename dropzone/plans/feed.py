@@ -109,7 +109,7 @@ def headshot_share_by_distance(feed: DataFrame, band_metres: int = 50) -> DataFr
     """
     kills = unique_events(feed.select("event_id", "receivedAt", "killerId", "distance", "damageReason"))
     known = kills.where(F.col("killerId").isNotNull() & finite("distance"))
-    band = (F.floor(F.col("distance") / band_metres) * band_metres).try_cast("long")
+    band = F.try_multiply(F.floor(F.col("distance") / band_metres), F.lit(band_metres)).try_cast("long")
     counts = known.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("kills"), F.count_if(F.col("damageReason") == "head").alias("headshots")
     )

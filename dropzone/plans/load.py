@@ -6,17 +6,17 @@ quarantine table that names the failing columns, and writes the typed table
 partitioned by the UTC day the match ended.
 
 ``upsert_batch`` merges one day of arriving rows into a persistent table that
-is kept log-structured: every batch is an immutable folder (``load_day=...``),
-and the table's state is the merge of all batches, newest version per ``Id``
-with the count of distinct delivered versions.  A batch that was merged before
-is detected by its folder and not merged again, so reruns change nothing, and
-no file is ever rewritten or removed.  ``compact`` materialises the merged
-state into a new folder.
+is kept log-structured: every delivery is an immutable folder under its load
+day, and the table's state is the merge of all deliveries, newest version per
+``Id`` with the count of distinct delivered versions.  Repeated deliveries
+therefore change nothing, and no file is ever rewritten or removed.
+``compact`` materialises the merged state into a new folder.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ from dropzone.plans.output import shared_root, write_table
 from dropzone.sources import EXPORT_COLUMNS
 
 
+FILES_PER_DAY = 8
+
+
 def latest_versions(df: DataFrame, key: str = "Id", order: str = "loadedAt") -> DataFrame:
     """Newest row per key, ties broken by a fingerprint of the whole row so reruns pick the same one."""
     return latest_per_key(df, [key], order)
@@ -67,10 +70,11 @@ def typed_columns() -> list:
 def stats_load(export: DataFrame, out_dir: str) -> DataFrame:
     """Typed current rows (quarantined rows left out), written partitioned by match-end day.
 
-    Writes ``out_dir/typed`` (partition column ``ended_day``) and
-    ``out_dir/quarantine`` (raw text plus ``failing_columns``) and returns the
-    typed table read back.
+    Every run writes a new folder under ``out_dir`` with the tables ``typed``
+    (partition column ``ended_day``) and ``quarantine`` (raw text plus
+    ``failing_columns``), and returns the typed table read back.
     """
+    out_dir = os.path.join(out_dir, f"load-{uuid.uuid4().hex[:12]}")
     shared_root(export.sparkSession)
     current = latest_versions(export.select(*EXPORT_COLUMNS)).withColumn("failing_columns", failing_columns())
     current = current.checkpoint()
@@ -78,6 +82,8 @@ def stats_load(export: DataFrame, out_dir: str) -> DataFrame:
     good = current.where(F.size("failing_columns") == 0)
     write_table(bad, os.path.join(out_dir, "quarantine"))
     typed = good.select(*typed_columns(), utc_day("endedAt").alias("ended_day"))
+    # A day's rows go to a few files, however many tasks hold them and however large the day is.
+    typed = typed.repartition("ended_day", F.pmod(F.hash("Id"), F.lit(FILES_PER_DAY)))
     written = write_table(typed, os.path.join(out_dir, "typed"), partition_by=("ended_day",))
     return written.select(*EXPORT_COLUMNS)
 
@@ -93,16 +99,14 @@ def _batch_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(spark: SparkSession, table_dir: str, rows: DataFrame, load_day: str) -> bool:
-    """Merge one day's arriving export rows into the table at ``table_dir``.
+def upsert_batch(spark: SparkSession, table_dir: str, rows: DataFrame, load_day: str) -> None:
+    """Merge arriving export rows of one load day into the table at ``table_dir``.
 
-    Returns False (and writes nothing) when that day's batch is already in the table.
+    A day may come in any number of deliveries.  One that is sent again changes
+    nothing, as the state has one row per ``Id`` and counts distinct versions;
+    for the same reason whatever a failed delivery left behind does no harm.
     """
-    batch_dir = os.path.join(table_dir, f"load_day={load_day}")
-    if path_exists(spark, batch_dir):
-        return False
-    _batch_rows(rows).write.mode("errorifexists").parquet(batch_dir)
-    return True
+    _batch_rows(rows).write.parquet(os.path.join(table_dir, f"load_day={load_day}", f"delivery={uuid.uuid4().hex}"))
 
 
 def table_state(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -124,12 +128,12 @@ def replay_daily_batches(export: DataFrame, table_dir: str, work_dir: str, paral
     """
     spark = export.sparkSession
     staged_dir = os.path.join(work_dir, "staged")
-    export.withColumn("_day", utc_day("loadedAt")).write.mode("errorifexists").partitionBy("_day").parquet(staged_dir)
+    export.select(*UPSERT_COLUMNS).withColumn("_day", utc_day("loadedAt")).write.mode("errorifexists").partitionBy("_day").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     days = sorted(r["_day"] for r in staged.select("_day").distinct().collect())
 
-    def merge(day) -> bool:
-        return upsert_batch(spark, table_dir, staged.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
+    def merge(day) -> None:
+        upsert_batch(spark, table_dir, staged.where(F.col("_day") == F.lit(day)).drop("_day"), day.isoformat())
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_days)) as pool:
         list(pool.map(merge, days))

@@ -81,7 +81,7 @@ def walk_band_placement_curve(export: DataFrame, band_metres: int = 500) -> Data
     """Mean placement per walking-distance band of ``band_metres`` with normal 95% intervals."""
     rows = export.select(lenient_float("walkDistance").alias("w"), lenient_float("winPlacePerc").alias("y"))
     kept = rows.where(finite("w") & finite("y"))
-    banded = kept.select((F.floor(F.col("w") / band_metres) * band_metres).try_cast("long").alias("band"), "y")
+    banded = kept.select(F.try_multiply(F.floor(F.col("w") / band_metres), F.lit(band_metres)).try_cast("long").alias("band"), "y")
     return group_mean_ci(banded, ["band"], "y")
 
 

@@ -50,7 +50,7 @@ def kill_report(export: DataFrame, out_dir: str) -> DataFrame:
     """Kill analysis: schema as read, five ordered rows, the kills summary, and the kill-count chart table."""
     text = export.select(*EXPORT_COLUMNS)
     write_table(schema_listing(export.sparkSession, text), os.path.join(out_dir, "schema"))
-    write_table(ordered_preview(text, 5), os.path.join(out_dir, "preview"))
+    write_table(ordered_preview(text, 5), os.path.join(out_dir, "preview")).orderBy("Id", "loadedAt").show()
     write_table(kills.kill_summary(text), os.path.join(out_dir, "summary"))
     return write_table(kills.kill_distribution(text), os.path.join(out_dir, "kill_distribution"))
 
@@ -100,6 +100,8 @@ def ride_summary_row(export: DataFrame) -> DataFrame:
 def ride_sentence(row) -> str:
     if row["n_total"] == 0:
         return "No rows."
+    if row["mean"] is None:
+        return f"None of {row['n_total']} rows has a readable ride distance."
     return (
         f"The average player rides {row['mean']:.1f} m; 99% ride {row['p99']} m or less; the longest ride is "
         f"{row['max']} m. {row['n_zero']} players ({row['pct_zero']:.4f}%) never rode."
@@ -117,12 +119,13 @@ def ride_report(export: DataFrame, out_dir: str) -> DataFrame:
 
 def movement_report(export: DataFrame, out_dir: str) -> DataFrame:
     """Movement analysis: walk trim and histogram, ride summary and zero share, and the ride histogram."""
-    walk = export.select(lenient_float("walkDistance").alias("walkDistance"))
-    write_table(trim_below_quantile(walk, "walkDistance"), os.path.join(out_dir, "walk_trimmed"))
-    write_table(movement.walk_histogram(export), os.path.join(out_dir, "walk_histogram"))
-    write_table(movement.ride_summary(export), os.path.join(out_dir, "ride_summary"))
-    write_table(movement.zero_ride_share(export), os.path.join(out_dir, "zero_ride_share"))
-    return write_table(movement.ride_histogram(export), os.path.join(out_dir, "ride_histogram"))
+    with reused(export.select("walkDistance", "rideDistance")) as distances:
+        walk = distances.select(lenient_float("walkDistance").alias("walkDistance"))
+        write_table(trim_below_quantile(walk, "walkDistance"), os.path.join(out_dir, "walk_trimmed"))
+        write_table(movement.walk_histogram(distances), os.path.join(out_dir, "walk_histogram"))
+        write_table(movement.ride_summary(distances), os.path.join(out_dir, "ride_summary"))
+        write_table(movement.zero_ride_share(distances), os.path.join(out_dir, "zero_ride_share"))
+        return write_table(movement.ride_histogram(distances), os.path.join(out_dir, "ride_histogram"))
 
 
 CHART_TABLES = {

@@ -8,14 +8,14 @@ Spark.  These helpers spell the parsing and labelling rules once.
 from __future__ import annotations
 
 INT_RE = r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)"
-FLOAT_RE = r"([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|inf|infinity)|nan)"
+FLOAT_RE = r"([+-]?((([0-9]+\.?[0-9]*)|(\.[0-9]+))([eE][+-]?[0-9]+)?|infinity)|nan)"
 
 
 def sql_int(c: str) -> str:
     """Lenient integer parse of column ``c``: truncate toward zero, NULL unless it matches."""
     return (
         f"(CASE WHEN regexp_full_match(trim({c}), '{INT_RE}') "
-        f"THEN TRY_CAST(trunc(CAST(trim({c}) AS DECIMAL(38,9))) AS INTEGER) END)"
+        f"THEN TRY_CAST(regexp_extract(replace(trim({c}), '+', ''), '^-?[0-9]+') || CASE WHEN regexp_matches(trim({c}), '^[+-]?[.]') THEN '0' ELSE '' END AS INTEGER) END)"
     )
 
 
