@@ -10,13 +10,10 @@ version log; the typed table is the newest version per ``Id`` over that log
 (``typed_table``).  Appending versions and resolving them on read keeps every
 write an append, so a restart can never merge a row twice.
 
-``start_feed_stream_load`` drops repeated events with
-``dropDuplicatesWithinWatermark`` keyed by ``event_id`` and a watermark on the
-arrival time ``receivedAt``.  Events arrive in ``receivedAt`` order, so no
-event is ever behind that watermark: late events are kept however late they
-are, while the deduplication state only remembers ids for ``dedup_horizon``
-(repeats arrive within a day of the first copy).  The first copy seen, the
-earliest received one, is kept.
+``start_feed_stream_load`` appends every delivered event to a log in the same
+way.  ``event_table`` keeps the earliest received copy of each event, wherever
+its copies arrived and however long after each other; late events are kept
+however late they are.
 """
 
 from __future__ import annotations
@@ -28,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dropzone.functions import lenient_float, lenient_int, utc_day
-from dropzone.operators import latest_per_key
+from dropzone.operators import earliest_per_key, latest_per_key
 from dropzone.sources import EXPORT_SCHEMA
 from dropzone.streaming.sources import FEED_COLUMNS, export_stream, feed_stream
 
@@ -36,7 +33,8 @@ LATE_AFTER = "INTERVAL 48 HOURS"
 TYPED_COLUMNS = ["Id", "matchId", "account_id", "kills", "walkDistance", "winPlacePerc", "endedAt", "loadedAt"]
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, name: str, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+def append_stream(df: DataFrame, path: str, checkpoint: str, name: str, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Append a stream to a Parquet table exactly once, until its input is consumed."""
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -61,11 +59,11 @@ def start_stats_stream_load(
         lenient_float("walkDistance").alias("walkDistance"), lenient_float("winPlacePerc").alias("winPlacePerc"),
         "endedAt", "loadedAt", utc_day("loadedAt").alias("load_day"),
     )
-    versions = _sink(
+    versions = append_stream(
         typed, os.path.join(out_dir, "versions"), os.path.join(out_dir, "_checkpoint_versions"), "stats_versions",
         partition_by=("load_day",),
     )
-    side = _sink(
+    side = append_stream(
         stream.where(late).select(*EXPORT_SCHEMA.names), os.path.join(out_dir, "late_rows"),
         os.path.join(out_dir, "_checkpoint_late"), "stats_late_rows",
     )
@@ -78,19 +76,13 @@ def typed_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(log, ["Id"], "loadedAt")
 
 
-def start_feed_stream_load(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1, dedup_horizon: str = "7 days"
-) -> StreamingQuery:
-    """Start (or resume) the deduplicated event table, partitioned by event day."""
-    events = (
-        feed_stream(spark, landing_dir, files_per_batch)
-        .withWatermark("receivedAt", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .withColumn("event_day", utc_day("eventTime"))
-    )
-    return _sink(events, os.path.join(out_dir, "events"), os.path.join(out_dir, "_checkpoint"), "feed_load", ("event_day",))
+def start_feed_stream_load(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Start (or resume) the log of delivered events, partitioned by event day."""
+    events = feed_stream(spark, landing_dir, files_per_batch).withColumn("event_day", utc_day("eventTime"))
+    return append_stream(events, os.path.join(out_dir, "events"), os.path.join(out_dir, "_checkpoint"), "feed_load", ("event_day",))
 
 
 def event_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The loaded event table with its original columns."""
-    return spark.read.parquet(os.path.join(out_dir, "events")).select(*FEED_COLUMNS)
+    """The loaded events with their original columns, each once by its earliest received copy."""
+    log = spark.read.parquet(os.path.join(out_dir, "events")).select(*FEED_COLUMNS)
+    return earliest_per_key(log, ["event_id"], "receivedAt")

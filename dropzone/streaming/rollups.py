@@ -7,20 +7,22 @@ by row, so the result does not depend on how rows fall into micro-batches.
 Each rollup is a streaming aggregation keyed by the day (as a timestamp) with a
 watermark on it, in append mode: a day's rows are emitted exactly once, after
 the watermark has passed it, to an exactly-once Parquet sink.  The watermark
-delay is 49 hours: the stream arrives in ``loadedAt`` order and a row never
-arrives before its match ends, so every on-time row of day ``d`` reaches the
-aggregation while ``d`` is still above the watermark, and no on-time row is
-ever discarded.  State holds only the days still open.
-
-When the input has been consumed, days still inside their grace period remain
-open; ``final_*`` reads the closed days from the sink and computes the open
-ones from the landed files with the same row rules.
+delay is 49 hours and the stream arrives in ``loadedAt`` order, so every on-time
+row of day ``d`` reaches the aggregation while ``d`` is still above the
+watermark.  State holds only the days still open.
+
+A row that claims a day which had not begun when the row arrived would move the
+watermark too far.  Such rows stay out of the aggregation.  ``final_*`` reads the
+closed days from the sink and adds these rows and those of days that are still
+open from the landed files, with the same row rules.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,36 +37,35 @@ WATERMARK_DELAY = "49 hours"
 
 def _dated(rows: DataFrame) -> DataFrame:
     start = utc_day_start("endedAt")
-    return rows.withColumn("dayStart", start).withColumn(
-        "on_time", F.col("loadedAt") <= F.col("dayStart") + F.expr(GRACE)
-    )
+    dated = rows.withColumn("dayStart", start).withColumn("on_time", F.col("loadedAt") <= F.col("dayStart") + F.expr(GRACE))
+    return dated.withColumn("ahead", F.col("dayStart") > F.col("loadedAt"))
 
 
 def mode_rows(rows: DataFrame) -> DataFrame:
-    """On-time rows with a mode: (dayStart, mode)."""
-    dated = _dated(rows).select("dayStart", "on_time", mode_label(lenient_int("numGroups")).alias("mode"))
-    return dated.where(F.col("on_time") & F.col("mode").isNotNull()).select("dayStart", "mode")
+    """On-time rows with a mode: (dayStart, ahead, mode)."""
+    dated = _dated(rows).select("dayStart", "on_time", "ahead", mode_label(lenient_int("numGroups")).alias("mode"))
+    return dated.where(F.col("on_time") & F.col("mode").isNotNull()).select("dayStart", "ahead", "mode")
 
 
 def mode_counts(rows: DataFrame) -> DataFrame:
     """Rows per (day, mode) from on-time rows; works on a stream (with watermark) or a batch."""
     kept = mode_rows(rows)
     if rows.isStreaming:
-        kept = kept.withWatermark("dayStart", WATERMARK_DELAY)
+        kept = kept.where(~F.col("ahead")).withWatermark("dayStart", WATERMARK_DELAY)
     return kept.groupBy("dayStart", "mode").agg(F.count(F.lit(1)).alias("n")).select(
         utc_day("dayStart").alias("day"), "mode", "n"
     )
 
 
 def ride_rows(rows: DataFrame) -> DataFrame:
-    return _dated(rows).select("dayStart", "on_time", lenient_float("rideDistance").alias("ride"), *EXPORT_SCHEMA.names)
+    return _dated(rows).select("dayStart", "on_time", "ahead", lenient_float("rideDistance").alias("ride"), *EXPORT_SCHEMA.names)
 
 
 def ride_counts(rows: DataFrame) -> DataFrame:
     """Per day: on-time rows, rows that never rode, and their percentage."""
-    kept = ride_rows(rows).where(F.col("on_time")).select("dayStart", "ride")
+    kept = ride_rows(rows).where(F.col("on_time")).select("dayStart", "ahead", "ride")
     if rows.isStreaming:
-        kept = kept.withWatermark("dayStart", WATERMARK_DELAY)
+        kept = kept.where(~F.col("ahead")).withWatermark("dayStart", WATERMARK_DELAY)
     agg = kept.groupBy("dayStart").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("ride") == 0).alias("n_zero"))
     return agg.select(
         utc_day("dayStart").alias("day"), "rows", "n_zero", (F.col("n_zero") * 100.0 / F.col("rows")).alias("pct")
@@ -103,25 +104,29 @@ def start_zero_ride_share_stream(
     return [counts, late_q]
 
 
-def _closed_plus_open(spark: SparkSession, closed_dir: str, landed: DataFrame, compute, keys: list[str]) -> DataFrame:
-    batch = compute(landed)
+def _all_days(spark: SparkSession, landing_dir: str, out_dir: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Counts of the closed days, and of the landed rows that those leave out."""
+    landed = spark.read.schema(EXPORT_SCHEMA).parquet(landing_dir)
     try:
-        closed = spark.read.parquet(closed_dir)
-    except Exception as err:  # no day has closed yet: the sink folder holds no files
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        closed = spark.read.parquet(os.path.join(out_dir, "closed"))
+    except AnalysisException as missing:  # no day has closed yet: the sink folder holds no files
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return batch
-    still_open = batch.join(closed.select("day").distinct(), on="day", how="left_anti")
-    return closed.select(*batch.columns).unionByName(still_open)
+        return compute(landed)
+    last = closed.agg(F.max("day")).first()[0]
+    if last is None:
+        return compute(landed)
+    # Days close in order.
+    rest = compute(landed.where((utc_day("endedAt") > F.lit(last)) | (utc_day_start("endedAt") > F.col("loadedAt"))))
+    return closed.select(*rest.columns).unionByName(rest)
 
 
 def final_mode_share(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Final rows per (day, mode): the closed days from the sink plus the still open ones."""
-    landed = spark.read.schema(EXPORT_SCHEMA).parquet(landing_dir)
-    return _closed_plus_open(spark, os.path.join(out_dir, "closed"), landed, mode_counts, ["day", "mode"])
+    """Final rows per (day, mode)."""
+    return _all_days(spark, landing_dir, out_dir, mode_counts).groupBy("day", "mode").agg(F.sum("n").alias("n"))
 
 
 def final_zero_ride_share(spark: SparkSession, landing_dir: str, out_dir: str) -> DataFrame:
-    """Final daily zero-ride shares: closed days from the sink plus the still open ones."""
-    landed = spark.read.schema(EXPORT_SCHEMA).parquet(landing_dir)
-    return _closed_plus_open(spark, os.path.join(out_dir, "closed"), landed, ride_counts, ["day"])
+    """Final daily zero-ride shares."""
+    days = _all_days(spark, landing_dir, out_dir, ride_counts).groupBy("day").agg(F.sum("rows").alias("rows"), F.sum("n_zero").alias("n_zero"))
+    return days.withColumn("pct", F.col("n_zero") * 100.0 / F.col("rows"))

@@ -1,28 +1,28 @@
 """Deaths and kills per ten-minute window of the telemetry stream.
 
-Each event counts once, by its earliest received copy (deduplicated as in the
-event load), in the 10-minute tumbling window of its ``eventTime`` aligned to
-00:00 UTC.  An event is dropped when it arrives more than 30 minutes after its
-window ends; the rule is applied row by row, so results do not depend on
-micro-batch boundaries.
-
-Counts are kept in a streaming aggregation in update mode: every micro-batch
-emits the windows it changed, with their full counts, and ``foreachBatch``
-appends them to a change log under a folder named by the batch id.  A batch
-that is replayed after a failure finds its folder already written and skips
-it, so the log holds each batch once.  The current result is the latest
-change per window (``window_counts``).
+Each event counts once, by its earliest received copy, in the 10-minute tumbling
+window of its ``eventTime`` aligned to 00:00 UTC.  A copy is dropped when it
+arrives more than 30 minutes after its window ends.  That rule is applied row by
+row before anything else, so a late copy never stands in for a timely one and
+results do not depend on micro-batch boundaries.
+
+The stream appends the timely copies to an event log through Spark's
+exactly-once file sink, partitioned by event day.  ``window_counts`` resolves
+repeats and counts on read, so neither a restart nor the time between two copies
+changes the result.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dropzone.plans.load import path_exists
+from dropzone.functions import utc_day
+from dropzone.operators import earliest_per_key
+from dropzone.streaming.loads import append_stream
 from dropzone.streaming.sources import feed_stream
 
 WINDOW = "10 minutes"
@@ -35,45 +35,15 @@ def counted_events(events: DataFrame) -> DataFrame:
     return tagged.where(F.col("receivedAt") <= F.col("w.end") + F.expr(ALLOWED_LATENESS))
 
 
-def window_aggregate(events: DataFrame) -> DataFrame:
-    return counted_events(events).groupBy("w").agg(
-        F.count(F.lit(1)).alias("deaths"), F.count("killerId").alias("kills")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "deaths", "kills")
-
-
-def _append_changes(log_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(log_dir, f"batch={batch_id}")
-        if path_exists(batch.sparkSession, target):
-            return
-        batch.write.mode("errorifexists").parquet(target)
-
-    return write
-
-
-def start_kills_per_window_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1, dedup_horizon: str = "7 days"
-) -> StreamingQuery:
-    """Start (or resume) the per-window counts; each batch's changed windows go to ``out_dir/changes``."""
-    events = (
-        feed_stream(spark, landing_dir, files_per_batch)
-        .withWatermark("receivedAt", dedup_horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    return (
-        window_aggregate(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(_append_changes(os.path.join(out_dir, "changes")))
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .queryName("kills_per_window")
-        .trigger(availableNow=True)
-        .start()
+def start_kills_per_window_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Start (or resume) the log of timely events under ``out_dir/timely``."""
+    timely = counted_events(feed_stream(spark, landing_dir, files_per_batch)).select(
+        "event_id", "receivedAt", "killerId", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), utc_day("eventTime").alias("event_day")
     )
+    return append_stream(timely, os.path.join(out_dir, "timely"), os.path.join(out_dir, "_checkpoint"), "kills_per_window", ("event_day",))
 
 
 def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counts per window: the latest logged change of each window."""
-    log = spark.read.parquet(os.path.join(out_dir, "changes"))
-    w = Window.partitionBy("window_start").orderBy(F.col("batch").desc())
-    latest = log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return latest.select("window_start", "window_end", "deaths", "kills")
+    """Deaths and kills per window over the earliest timely copy of each event."""
+    events = earliest_per_key(spark.read.parquet(os.path.join(out_dir, "timely")), ["event_id"], "receivedAt")
+    return events.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("deaths"), F.count("killerId").alias("kills"))

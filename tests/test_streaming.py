@@ -16,9 +16,11 @@ from dropzone.streaming import (
     event_table,
     final_mode_share,
     start_feed_stream_load,
+    start_kills_per_window_stream,
     start_mode_share_stream,
     start_stats_stream_load,
     typed_table,
+    window_counts,
 )
 from dropzone.streaming.sources import FEED_SCHEMA
 
@@ -109,3 +111,33 @@ def test_mode_share_stream_final_table_before_any_day_closes(spark, scratch_dir)
     _run(start_mode_share_stream(spark, os.path.join(landing, "*"), out))
     final = [(r["day"].isoformat(), r["mode"], r["n"]) for r in final_mode_share(spark, os.path.join(landing, "*"), out).collect()]
     assert final == [("2026-03-02", "squad", 1)]
+
+
+def test_earliest_copy_wins_within_a_micro_batch(spark, scratch_dir):
+    """Two files arrive together; the larger one holds the later copies."""
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+
+    def events(ids, minutes, distance):
+        return [(i, "m", T0, T0 + timedelta(minutes=minutes), "k", None, "v", None, 101, "head", distance) for i in ids]
+
+    _land(spark, events(range(2000), 60 * 24 * 9, 9.0), FEED_SCHEMA, landing, "f1", 1)
+    _land(spark, events(range(50), 5, 1.0), FEED_SCHEMA, landing, "f2", 2)
+    _run(start_feed_stream_load(spark, os.path.join(landing, "*"), out, files_per_batch=2))
+    table = event_table(spark, out)
+    assert table.count() == 2000 and table.where("distance = 1").count() == 50
+    _run(start_kills_per_window_stream(spark, os.path.join(landing, "*"), out + "-windows", files_per_batch=2))
+    assert [(r.deaths, r.kills) for r in window_counts(spark, out + "-windows").collect()] == [(50, 50)]
+
+
+def test_a_match_end_in_the_future_closes_no_day(spark, scratch_dir):
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+
+    def hours(h):
+        return T0 + timedelta(hours=h)
+
+    _land(spark, [_export_row("a", T0, hours(1)), _export_row("x", hours(24 * 300), hours(1))], EXPORT_SCHEMA, landing, "f1", 1)
+    _run(start_mode_share_stream(spark, os.path.join(landing, "*"), out))
+    _land(spark, [_export_row("b", T0, hours(2)), _export_row("c", hours(24 * 5), hours(24 * 5 + 1))], EXPORT_SCHEMA, landing, "f2", 2)
+    _run(start_mode_share_stream(spark, os.path.join(landing, "*"), out))
+    final = {r["day"].isoformat(): r["n"] for r in final_mode_share(spark, os.path.join(landing, "*"), out).collect()}
+    assert final == {"2026-03-02": 2, "2026-03-07": 1, "2026-12-27": 1}
