@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import damage, feed, items, kills, load, matches, model, modes, movement, quality, reports
-from dropzone.plans.output import new_run_dir
-from dropzone.sources import ordered_preview, read_export, read_table, schema_listing
+from dropzone.plans import damage, feed, items, kills, load, matches, model, modes, movement, players, quality, reports
+from dropzone.plans.output import new_run_dir, write_table
+from dropzone.sources import ordered_preview, read_export, read_table, schema_listing, write_export_csv
 
 
 def _stats(spark: SparkSession, root: str) -> DataFrame:
@@ -313,3 +313,35 @@ def weapon_distance_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def team_size_placement_curve(spark: SparkSession, root: str) -> DataFrame:
     return matches.team_size_placement_curve(_stats(spark, root), read_table(spark, root, "matches"))
+
+
+def csv_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure the reports print, from the export written as headered CSV and read back."""
+    path = f"{new_run_dir(spark, 'csv-figures')}/match_stats.csv"
+    write_export_csv(_stats(spark, root), path)
+    return reports.headline_figures(read_export(spark, path))
+
+
+def late_feed_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return feed.late_feed_event_report(read_table(spark, root, "kill_feed"))
+
+
+def match_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    return matches.match_survival_curve(read_table(spark, root, "kill_feed"), read_table(spark, root, "matches"), _stats(spark, root))
+
+
+def premade_player_groups(spark: SparkSession, root: str) -> DataFrame:
+    return players.premade_player_groups(_stats(spark, root))
+
+
+def session_performance(spark: SparkSession, root: str) -> DataFrame:
+    return players.session_performance(_stats(spark, root))
+
+
+def team_placement_features(spark: SparkSession, root: str) -> DataFrame:
+    """The team features, written for model training and read back."""
+    return write_table(matches.team_placement_features(_stats(spark, root)), new_run_dir(spark, "team-features"))
+
+
+def weekly_account_retention(spark: SparkSession, root: str) -> DataFrame:
+    return players.weekly_account_retention(_stats(spark, root))

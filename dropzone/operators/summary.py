@@ -51,23 +51,6 @@ def column_summaries(
     )
 
 
-def long_summaries(
-    long: DataFrame, names: Sequence[str], q: float = 0.99
-) -> DataFrame:
-    """``column_summaries`` over data already in ``(metric, _v)`` form; every name gets a row."""
-    summary = _summarise(long, q)
-    labels = long.sparkSession.createDataFrame([(c,) for c in names], "metric string")
-    filled = labels.join(summary, on="metric", how="left")
-    return filled.select(
-        "metric",
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "mean",
-        "p99",
-        "max",
-    )
-
-
 def _summarise(long: DataFrame, q: float) -> DataFrame:
     return discrete_quantile(
         long,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions import lenient_int, percent_of_total
+from dropzone.functions import utc_day, lenient_int, percent_of_total
 from dropzone.operators import Pick, auto_histogram, current_rows, finite, order_statistics, unique_events
 from dropzone.operators.quantiles import discrete_rank
 from dropzone.plans.sqltext import sql_auto_histogram, sql_int
@@ -150,3 +150,23 @@ SELECT category, max(n) AS kills,
        max(distance) FILTER (WHERE rn = greatest(CAST(ceil(0.9 * n) AS BIGINT), 1)) AS p90
 FROM r GROUP BY 1
 """
+
+
+def late_feed_event_report(feed: DataFrame) -> DataFrame:
+    """Per event day: events, those that arrive more than half an hour after their ten-minute window ends, and their kills and share."""
+    window_end = F.timestamp_micros((F.floor(F.unix_micros("eventTime") / 600_000_000) + 1) * 600_000_000)
+    events = unique_events(feed.select("event_id", "eventTime", "receivedAt", "killerId"))
+    late = F.col("receivedAt") > window_end + F.expr("INTERVAL 30 MINUTES")
+    counted = events.groupBy(utc_day("eventTime").alias("day")).agg(
+        F.count("*").alias("events"), F.count_if(late).alias("late"), F.count_if(late & F.col("killerId").isNotNull()).alias("late_kills")
+    )
+    return counted.withColumn("late_pct", F.col("late") * 100.0 / F.col("events"))
+
+
+LATE_FEED_EVENT_REPORT_SQL = """
+WITH e AS (SELECT *, epoch_us(receivedAt) > (epoch_us(eventTime) // 600000000 + 1) * 600000000 + 1800000000 AS is_late FROM
+           (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY receivedAt) AS rn FROM kill_feed) WHERE rn = 1)
+SELECT CAST(eventTime AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events, count(*) FILTER (WHERE is_late) AS late,
+       count(killerId) FILTER (WHERE is_late) AS late_kills, 100.0 * count(*) FILTER (WHERE is_late) / count(*) AS late_pct
+FROM e GROUP BY 1
+"""

@@ -33,40 +33,13 @@ def kill_value_counts(export: DataFrame) -> DataFrame:
     return _kills(export).groupBy("kills").agg(F.count(F.lit(1)).alias("n"))
 
 
-def quantile_of_counts(counts: list[tuple], q: float) -> object:
-    """Exact discrete quantile (rank ``ceil(q * n)``) of a small (value, count) table; None when empty."""
-    known = sorted((v, c) for v, c in counts if v is not None)
-    total = sum(c for _, c in known)
-    if not total:
-        return None
-    k, running = discrete_rank(q)(total), 0
-    for v, c in known:
-        running += c
-        if running >= k:
-            return v
-    return known[-1][0]
-
-
 def kill_distribution(export: DataFrame) -> DataFrame:
-    """Rows per kill count with counts above the exact p99 pooled into one ``<p99+1>+`` bucket.
-
-    The per-value counts are computed once and materialised (one row per
-    distinct kill count); the exact cutoff and the buckets both come from them,
-    so the export is scanned once.
-    """
-    counts_df = kill_value_counts(export)
-    rows = counts_df.collect()
-    counts = counts_df.sparkSession.createDataFrame(rows, counts_df.schema)
-    cutoff = F.lit(quantile_of_counts([(r["kills"], r["n"]) for r in rows], 0.99))
+    """Rows per kill count with counts above the exact p99 pooled into one ``<p99+1>+`` bucket."""
+    parsed = export.select(lenient_int("kills").alias("kills"))
+    cutoff = F.lit(quantile_cutoffs(parsed, ["kills"])["kills"])
     k = F.col("kills")
-    pooled = k > cutoff
-    bucket = top_code(k, cutoff)
-    sort_key = F.when(pooled, cutoff + 1).otherwise(k)
-    return (
-        counts.select(bucket.alias("bucket"), sort_key.cast("int").alias("sort_key"), "n")
-        .groupBy("bucket", "sort_key")
-        .agg(F.sum("n").cast("long").alias("n"))
-    )
+    sort_key = F.when(k > cutoff, cutoff + 1).otherwise(k)
+    return parsed.groupBy(top_code(k, cutoff).alias("bucket"), sort_key.cast("int").alias("sort_key")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def kill_top_code(export: DataFrame) -> DataFrame:

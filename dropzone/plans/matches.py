@@ -8,11 +8,11 @@ ever sees a skewed key with raw rows behind it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dropzone.functions import lenient_float, lenient_int, mode_label, normalise_label, utc_day
-from dropzone.operators import current_rows, finite, group_mean_ci, sessions
+from dropzone.functions import lenient_float, lenient_int, mode_label, normalise_label, parse_stat, stat_kind, utc_day
+from dropzone.operators import current_rows, finite, group_mean_ci, sessions, unique_events
 from dropzone.plans.kills import PLACEHOLDER_ACCOUNT
 from dropzone.plans.sqltext import sql_finite, sql_float, sql_int
 
@@ -87,7 +87,7 @@ def daily_match_volume(matches: DataFrame, export: DataFrame) -> DataFrame:
     """Per UTC start day: match records starting that day and distinct player rows in those matches."""
     days = matches.select("matchId", utc_day("startedAt").alias("day"))
     per_day_matches = days.groupBy("day").agg(F.count(F.lit(1)).alias("matches"))
-    ids = export.select("matchId", "Id").join(days, on="matchId", how="inner")
+    ids = export.select("matchId", "Id").distinct().join(days, on="matchId", how="inner")
     per_day_players = ids.groupBy("day").agg(F.count_distinct("Id").alias("players"))
     return per_day_matches.join(per_day_players, on="day", how="left").select(
         "day", F.col("matches").cast("long"), F.coalesce(F.col("players"), F.lit(0)).cast("long").alias("players")
@@ -205,3 +205,71 @@ SELECT mode, players, count(*) AS n, avg(place) AS mean,
   CASE WHEN count(*) >= 2 THEN avg(place) + 1.959964 * stddev_samp(place) / sqrt(count(*)) END AS ci_hi
 FROM j WHERE place IS NOT NULL AND NOT isnan(place) GROUP BY 1, 2
 """
+
+
+def match_survival_curve(feed: DataFrame, matches: DataFrame, export: DataFrame) -> DataFrame:
+    """Per map and minute since match start with a death: deaths, and the share of the map's players still alive after it."""
+    events = unique_events(feed.select("event_id", "receivedAt", "matchId", "eventTime", "victimId"))
+    seen = matches.join(events.select("matchId").distinct(), "matchId", "left_semi").select("matchId", "mapName", "startedAt")
+    players = export.select("matchId", "Id").distinct()
+    deaths = events.groupBy("matchId", F.col("victimId").alias("Id")).agg(F.min("eventTime").alias("death"))
+    fates = players.join(deaths, ["matchId", "Id"], "left").join(seen, "matchId")
+    minute = F.floor((F.unix_micros("death") - F.unix_micros("startedAt")) / 60_000_000)
+    # One row per map and minute; players without a death have no minute.
+    counts = fates.groupBy("mapName", minute.alias("minute")).agg(F.count("*").alias("deaths"))
+    by_map = Window.partitionBy("mapName")
+    dead = F.sum(F.when(F.col("minute").isNotNull(), F.col("deaths"))).over(by_map.orderBy(F.col("minute").asc_nulls_last()))
+    total = F.sum("deaths").over(by_map)
+    return counts.select("mapName", "minute", "deaths", (F.lit(100.0) * (total - dead) / total).alias("alive_pct")).where("minute is not null")
+
+
+TEAM_STATS = ("kills", "damageDealt", "heals", "boosts", "walkDistance", "rideDistance")
+
+
+def team_placement_features(export: DataFrame) -> DataFrame:
+    """Per team of a match: players, placement, and for each stat the team's mean and the share of the other teams with a lower one."""
+    rows = current_rows(export.select("Id", "loadedAt", "matchId", "groupId", "winPlacePerc", *TEAM_STATS))
+    place = lenient_float("winPlacePerc")
+    parsed = {x: parse_stat(x).cast("double") for x in TEAM_STATS}
+    teams = rows.groupBy("matchId", "groupId").agg(
+        F.count("*").alias("players"), F.max(F.when(finite(place), place)).alias("place"), *(F.avg(F.when(finite(v), v)).alias(f"{x}_mean") for x, v in parsed.items())
+    )
+    match = Window.partitionBy("matchId")
+
+    def rank(x: str) -> Column:
+        lower = F.rank().over(match.orderBy(F.col(f"{x}_mean").asc_nulls_last())) - 1
+        others = F.count(f"{x}_mean").over(match) - 1
+        return F.when(F.col(f"{x}_mean").isNotNull() & (others > 0), lower / others)
+
+    return teams.select("matchId", "groupId", "players", "place", *(c for x in TEAM_STATS for c in (F.col(f"{x}_mean"), rank(x).alias(f"{x}_rank"))))
+
+
+MATCH_SURVIVAL_CURVE_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY receivedAt) AS rn FROM kill_feed) WHERE rn = 1),
+p AS (SELECT DISTINCT s.matchId, s.Id, m.mapName, m.startedAt FROM match_stats s JOIN matches m ON s.matchId = m.matchId
+      WHERE s.matchId IN (SELECT matchId FROM e)),
+d AS (SELECT matchId, victimId, min(eventTime) AS t FROM e GROUP BY 1, 2),
+f AS (SELECT p.mapName, CAST(floor((epoch_us(d.t) - epoch_us(p.startedAt)) / 60000000) AS BIGINT) AS minute
+      FROM p LEFT JOIN d ON p.matchId = d.matchId AND p.Id = d.victimId),
+n AS (SELECT mapName, count(*) AS players FROM f GROUP BY 1),
+c AS (SELECT mapName, minute, count(*) AS deaths FROM f WHERE minute IS NOT NULL GROUP BY 1, 2)
+SELECT c.mapName, c.minute, c.deaths,
+       100.0 * (n.players - sum(c.deaths) OVER (PARTITION BY c.mapName ORDER BY c.minute)) / n.players AS alive_pct
+FROM c JOIN n ON c.mapName IS NOT DISTINCT FROM n.mapName
+"""
+
+
+def _rank_sql(x: str) -> str:
+    return (
+        f"{x}_mean, (SELECT CAST(count(*) FILTER (WHERE o.{x}_mean < t.{x}_mean) AS DOUBLE) / nullif(count(o.{x}_mean), 0) FROM t o "
+        f"WHERE o.matchId = t.matchId AND o.groupId <> t.groupId AND t.{x}_mean IS NOT NULL) AS {x}_rank"
+    )
+
+
+TEAM_PLACEMENT_FEATURES_SQL = f"""
+WITH c AS (SELECT matchId, groupId, {sql_float('winPlacePerc')} AS y, {', '.join(f"CAST({(sql_int if stat_kind(x) == 'int' else sql_float)(x)} AS DOUBLE) AS {x}" for x in TEAM_STATS)} FROM {_CUR}),
+t AS (SELECT matchId, groupId, count(*) AS players, max(y) FILTER (WHERE {sql_finite('y')}) AS place,
+             {', '.join(f"avg({x}) FILTER (WHERE {sql_finite(x)}) AS {x}_mean" for x in TEAM_STATS)} FROM c GROUP BY 1, 2)
+SELECT matchId, groupId, players, place, {', '.join(map(_rank_sql, TEAM_STATS))}
+FROM t
+"""

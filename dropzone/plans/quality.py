@@ -22,8 +22,7 @@ from dropzone.functions import (
     stat_kind,
     utc_day,
 )
-from dropzone.operators import finite, long_summaries
-from dropzone.operators.cache import reused
+from dropzone.operators import column_summaries, finite
 from dropzone.sources import EXPORT_COLUMNS
 from dropzone.plans.sqltext import sql_finite, sql_float, sql_int, sql_p99
 
@@ -71,19 +70,10 @@ def analysis_columns(export: DataFrame) -> DataFrame:
 def metric_summary_all(export: DataFrame) -> DataFrame:
     """NULL count, mean, exact p99 and maximum of every numeric stat, as doubles.
 
-    All 25 columns go through one unpivoted scan for the aggregates and one
-    for the exact p99 band.
+    The parsed columns are kept side by side for all passes.
     """
-    long = parsed_long(export, NUMERIC_STATS).select(F.col("column").alias("metric"), F.col("v").alias("_v"))
-    with reused(long) as kept:
-        s = long_summaries(kept, NUMERIC_STATS)
-    return s.select(
-        F.col("metric").alias("column"),
-        (F.col("rows") - F.col("n")).cast("long").alias("n_null"),
-        "mean",
-        F.col("p99").cast("double"),
-        F.col("max").cast("double"),
-    )
+    s = column_summaries(parse_stats(export.select(*NUMERIC_STATS)), NUMERIC_STATS, value_type="double")
+    return s.select(F.col("metric").alias("column"), (F.col("rows") - F.col("n")).cast("long").alias("n_null"), "mean", "p99", "max")
 
 
 def stats_quality_report(export: DataFrame) -> DataFrame:

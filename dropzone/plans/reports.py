@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dropzone.functions import ANALYSIS_COLUMNS, MODES, lenient_float, lenient_int, round_half_up
+from dropzone.functions import ANALYSIS_COLUMNS, MODES, lenient_float, lenient_int, mode_label, parse_stats, round_half_up
 from dropzone.operators import column_summaries, trim_below_quantile
 from dropzone.operators.cache import reused
 from dropzone.plans import damage, items, kills, modes, movement
@@ -157,6 +157,22 @@ def chart_tables(export: DataFrame, out_dir: str) -> DataFrame:
     return export.sparkSession.createDataFrame(counts, "analysis string, n_rows bigint")
 
 
+FIGURE_METRICS = ["kills", "heals", "boosts", "rideDistance"]
+
+
+def headline_figures(export: DataFrame) -> DataFrame:
+    """All figures the reports print, one per row: mean, p99 and maximum of four stats, and the size of the modes and of those who never rode."""
+    with reused(parse_stats(export.select(*FIGURE_METRICS, "numGroups"), [*FIGURE_METRICS, "numGroups"])) as parsed:
+        summaries = column_summaries(parsed, FIGURE_METRICS, value_type="double").collect()
+        mode = mode_label("numGroups")
+        shares = {**{m: F.count_if(mode == m) for m in MODES}, "zero_ride": F.count_if(F.col("rideDistance") == 0)}
+        counts = parsed.agg(F.count("*").alias("all"), *(n.alias(m) for m, n in shares.items())).first()
+    rows = [(s["metric"], f, s[f]) for s in summaries for f in ("mean", "p99", "max")]
+    for m in shares:
+        rows += [(m, "n", float(counts[m])), (m, "pct", 100.0 * counts[m] / counts["all"] if counts["all"] else None)]
+    return export.sparkSession.createDataFrame(rows, "metric string, figure string, value double")
+
+
 SUMMARY_SENTENCE_SQL = (
     "WITH "
     + ",\n".join(f"p_{m} AS (SELECT {sql_int(m)} AS v FROM match_stats)" for m in SENTENCE_METRICS)
@@ -176,3 +192,16 @@ SELECT avg(CAST(r AS DOUBLE)) AS mean, CAST({sql_p99('p', 'r')} AS FLOAT) AS p99
        100.0 * count(*) FILTER (WHERE r = 0) / nullif(count(*), 0) AS pct_zero
 FROM p
 """
+
+CSV_FIGURES_SQL = (
+    f"WITH p AS (SELECT {', '.join(f'CAST({(sql_float if m == "rideDistance" else sql_int)(m)} AS DOUBLE) AS {m}' for m in FIGURE_METRICS)}, "
+    f"{sql_int('numGroups')} AS g FROM match_stats)\n"
+    + "\nUNION ALL\n".join(
+        [f"SELECT '{m}' AS metric, '{f}' AS figure, {v} AS value FROM p"
+         for m in FIGURE_METRICS for f, v in (("mean", f"avg({m})"), ("max", f"max({m})"))]
+        + [f"SELECT '{m}', 'p99', {sql_p99('p', m)}" for m in FIGURE_METRICS]
+        + [f"SELECT '{m}', '{f}', {v} FROM p"
+           for m, c in (("solo", "g > 50"), ("duo", "g > 25 AND g <= 50"), ("squad", "g <= 25"), ("zero_ride", "rideDistance = 0"))
+           for f, v in (("n", f"count(*) FILTER (WHERE {c})"), ("pct", f"100.0 * count(*) FILTER (WHERE {c}) / nullif(count(*), 0)"))]
+    )
+)

@@ -33,6 +33,14 @@ EXPORT_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c in TIME_COLUMNS else T.StringType(), True) for c in EXPORT_COLUMNS]
 )
 
+# Quotes are doubled as usual; a quoted empty field is empty text, an unquoted one NULL.
+CSV_FORM = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+# What the reader takes an unquoted empty field for, so that it differs from empty text; never written.
+UNQUOTED_EMPTY = "\0"
+
 COMPANION_TABLES = ("matches", "accounts", "kill_feed", "weapons")
 
 
@@ -66,7 +74,9 @@ def read_table(spark: SparkSession, root: str, name: str, balance: bool = False)
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
-    """The stats export (``match_stats``) as delivered: stats as text, times typed."""
+    """The stats export as delivered, stats as text and times typed: ``match_stats`` of a folder of tables, or a headered CSV file."""
+    if root.endswith(".csv"):
+        return read_export_csv(spark, root)
     return read_table(spark, root, "match_stats", balance=True)
 
 
@@ -76,7 +86,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are matched by header name, so files with extra or reordered
     columns still load; missing export columns come back as NULL text.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.options(**CSV_FORM, nullValue=UNQUOTED_EMPTY).csv(path)
     present = set(raw.columns)
     cols = []
     for c in EXPORT_COLUMNS:
@@ -87,16 +97,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write an export DataFrame as headered CSV text (timestamps in ISO form)."""
-    (
-        df.select(
-            *[F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias(c) if c in TIME_COLUMNS else F.col(c) for c in df.columns]
-        )
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    """Write an export DataFrame as headered CSV; reading it back gives the same text, padding and empty text included."""
+    times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") for c in TIME_COLUMNS if c in df.columns}
+    df.withColumns(times).write.options(**CSV_FORM).csv(path)
 
 
 def schema_listing(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from dropzone import jobs
-from dropzone.plans import damage, feed, items, kills, load, matches, modes, movement, quality, reports
+from dropzone.plans import damage, feed, items, kills, load, matches, modes, movement, players, quality, reports
 
 from oracle import assert_same
 
@@ -54,6 +54,13 @@ CASES = [
     (jobs.winner_profile, quality.WINNER_PROFILE_SQL),
     (jobs.duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
     (jobs.late_row_report, quality.LATE_ROW_REPORT_SQL),
+    (jobs.csv_figures, reports.CSV_FIGURES_SQL),
+    (jobs.late_feed_event_report, feed.LATE_FEED_EVENT_REPORT_SQL),
+    (jobs.match_survival_curve, matches.MATCH_SURVIVAL_CURVE_SQL),
+    (jobs.premade_player_groups, players.PREMADE_PLAYER_GROUPS_SQL),
+    (jobs.session_performance, players.SESSION_PERFORMANCE_SQL),
+    (jobs.team_placement_features, matches.TEAM_PLACEMENT_FEATURES_SQL),
+    (jobs.weekly_account_retention, players.WEEKLY_ACCOUNT_RETENTION_SQL),
     (jobs.team_totals, matches.TEAM_TOTALS_SQL),
     (jobs.match_rollup, matches.MATCH_ROLLUP_SQL),
     (jobs.match_consistency_check, matches.MATCH_CONSISTENCY_CHECK_SQL),
@@ -90,6 +97,8 @@ TABLE_SETS = ["sf0.001", "odd"]
 TIE_SENSITIVE_KEYS = {
     "account_career": ["account_id"],
     "account_sessions": ["account_id"],
+    "session_performance": ["position"],
+    "team_placement_features": ["matchId", "groupId", "players"],
     "stats_load": ["Id"],
     "stats_upsert": ["Id", "versions"],
     "top_killers": ["rank"],
