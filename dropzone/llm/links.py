@@ -1,11 +1,9 @@
-"""Connected components of a large graph of links, by repeated joins.
+"""Links that are found block by block, and counted without listing them.
 
-Every round applies two steps to all links at once.  The first ties the larger
-neighbours of a node to its smallest neighbour, the second ties the smaller
-ones to it.  The graph turns into stars around the smallest node of each
-component after a number of rounds that grows with the logarithm of its size.
-A node with very many links is safe: minima are taken before the shuffle, and
-the joined side has one row per node.
+A task compares a block of items and keeps the links to itself.  It reports, for
+every linked item, how many links it found and the smallest item that these
+reach.  Counts add up over all blocks, and the reached items are enough to tell
+the connected components.
 """
 
 from __future__ import annotations
@@ -15,46 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dropzone.operators.components import components
 from dropzone.plans.output import new_run_dir, write_table
 
-
-def _kept(links: DataFrame, folder: str, k: int) -> tuple[DataFrame, tuple]:
-    """The links written to the shared folder (later steps don't depend on lost executors), and a fingerprint of them."""
-    table = write_table(links.where("a != b").distinct(), f"{folder}/step-{k}")
-    return table, tuple(table.agg(F.count("*"), F.expr("sum(cast(xxhash64(a, b) as decimal(38, 0)))")).first())
-
-
-def _tied(links: DataFrame, larger: bool) -> DataFrame:
-    """Links of each node's neighbours (larger ones, or smaller ones and the node itself) to the smallest neighbour."""
-    if larger:
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("least"))
-        return both.where("b > a").join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = down.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", "node")
-    tied = down.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return tied.union(least.select(F.col("node").alias("a"), F.col("least").alias("b")))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (the smallest node it can reach) for every node of ``links(a long, b long)``.
-
-    Null ends, links of a node to itself and repeated links are ignored; nodes
-    without other links have no row.
-    """
-    folder = new_run_dir(links.sparkSession, "components")
-    links, before = _kept(links.where("a is not null and b is not null"), folder, 0)
-    k = 0
-    while True:
-        k += 1
-        links, after = _kept(_tied(_tied(links, larger=True), larger=False), folder, k)
-        if after == before:
-            break
-        before = after
-    roots = links.select(F.col("b").alias("node")).distinct()
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("node", F.col("node").alias("component")))
-
-
 FOUND = "node long, label long, links long"
 
 
