@@ -22,7 +22,7 @@ from dropzone.plans.output import OUTPUT_SETTING
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dropzone", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, e.g. chart_tables or kill_summary")
-    parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("--input", required=True, help="folder holding <table>.parquet inputs, or a headered CSV of the stats export")
     parser.add_argument("--output", required=True, help="new folder for the job's result table")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job, None)

@@ -70,7 +70,8 @@ def _share(counts: DataFrame, keys: list[str]) -> DataFrame:
 def match_type_share(export: DataFrame) -> DataFrame:
     """Rows and percentage per normalised queue label (NULL as its own label)."""
     counts = export.groupBy(normalise_label("matchType").alias("matchType")).agg(F.count(F.lit(1)).alias("n"))
-    return _share(counts, ["matchType"])
+    # Labels are free text, so the total comes from the rows instead of gathering all labels in one task.
+    return counts.select("matchType", "n", percent_of_total(F.col("n"), F.lit(export.count())).alias("pct"))
 
 
 def mode_vs_match_type(export: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import os
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 from dropzone import jobs
 from dropzone.plans.sqltext import sql_float, sql_int, sql_mode
 
@@ -79,6 +81,16 @@ def test_placement_model_beats_mean_baseline(spark):
     assert row["mae"] <= 0.75 * row["baseline_mae"]
 
 
+def test_placement_model_takes_any_number_of_queue_labels(spark, scratch_dir):
+    """A hundred made-up queue labels."""
+    from dropzone.plans.model import placement_regression
+    from dropzone.sources import read_export
+
+    export = read_export(spark, _root("sf0.001")).withColumn("matchType", F.concat(F.lit("squad-fpp-"), F.pmod(F.hash("Id"), F.lit(100)).cast("string")))
+    row = placement_regression(export, os.path.join(scratch_dir, "model")).first()
+    assert row["mae"] < row["baseline_mae"]
+
+
 def test_chart_tables_counts_match_each_analysis(spark):
     root = _root("sf0.001")
     got = {r["analysis"]: r["n_rows"] for r in jobs.chart_tables(spark, root).collect()}
