@@ -34,7 +34,7 @@ from dropzone.plans.output import new_run_dir, write_table
 
 ORDER = 5  # bytes of a sequence: four of context and the one that follows
 DISCOUNT = 0.75
-PRIOR = 10.0  # observations that the shared distribution counts for in every context
+PRIOR = 3.0  # observations that the shared distribution counts for in every context
 STRETCH = 12  # characters of the most toxic stretch
 SLOTS = 1 << 22
 FOLDS = 5
@@ -192,7 +192,8 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     counts = write_table(sequence_counts(learning), f"{folder}/counts")
     evidence = _evidence(docs, _table(likelihood_differences(counts)))
     sizes = {r["label"]: r["count"] for r in classes if r["calibration"]}
-    weight = F.when(F.col("label") == 1, sum(sizes.values()) / sizes[1] / 2).otherwise(sum(sizes.values()) / sizes[0] / 2)
+    # Toxic texts are rare: they weigh more, but not so much that many ordinary ones are accused.
+    weight = F.when(F.col("label") == 1, (sizes[0] / sizes[1]) ** 0.5).otherwise(1.0)
     measured = labelled.where("calibration").select("label", evidence(F.col("text")).alias("e")).select("label", "e.*", weight.alias("weight"))
     features = VectorAssembler(inputCols=["mean", "peak"], outputCol="features").transform(write_table(measured, f"{folder}/calibration"))
     fitted = LogisticRegression(labelCol="label", weightCol="weight", regParam=0.001).fit(features)
