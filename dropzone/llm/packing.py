@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,19 +31,29 @@ CAPACITY = 1024
 END_OF_DOCUMENT = 0
 BLOCK_SEQUENCES = 512
 VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}+")  # the ASCII separators are no white space to the encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=2)
-def byte_pair_encoding(path: str):
-    """The encoder of a rank file (one base64 token and its id per line)."""
+def byte_pair_encoding(path: str) -> Callable[[str], np.ndarray]:
+    """The encoding function of a rank file (one base64 token and its id per line)."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        # A token never goes beyond the last but one character of a run of white space.  Cutting
+        # there leaves long runs at the end of a part, where the pattern needs no backtracking.
+        cuts = [m.end() - 1 for m in _LONG_SPACE.finditer(text) if m.end() < len(text)]
+        parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+        return np.concatenate([encoding.encode_to_numpy(p) for p in parts])
+
+    return encode
 
 
 def place_tails(lengths: np.ndarray, capacities: np.ndarray) -> tuple[list[tuple[int, int, int, int, int]], np.ndarray]:
@@ -81,7 +92,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None, id_column:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_pair_encoding(path).encode_to_numpy
+        encode = byte_pair_encoding(path)
         next_sequence = TaskContext.get().partitionId() << 40
         tails: list[tuple[int | None, int, np.ndarray, int]] = []  # document, start, ids, tokens of the document
         rows: list[tuple] = []

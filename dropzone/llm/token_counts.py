@@ -33,7 +33,7 @@ def token_count(text: Column, tokenizer: str, tokenizer_dir: str) -> Column:
     path = os.path.join(tokenizer_dir, f"{tokenizer}.tiktoken")
 
     def count(texts: pa.Array) -> pa.Array:
-        encode = byte_pair_encoding(path).encode_to_numpy
+        encode = byte_pair_encoding(path)
         return pa.array([len(encode(t.as_py() or "")) for t in texts], pa.int64())
 
     return F.arrow_udf(count, "long")(text.cast("string"))
