@@ -93,6 +93,12 @@ class _PageLines(HTMLParser):
                 if closed == tag:
                     break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown section; browsers skip it as a comment
+            return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self.stack[-1][2]:
             self.text.append(data)
