@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from dropzone.llm.textflow import mix, text_slices, word_hashes
 
 WINDOW = 10
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 4_000_000  # of benchmark text; its windows take about sixteen times as much memory in every task
 
 OVERLAP = "struct<n_words:long,n_hit:long,matches:array<struct<item_id:long,start:long,length:long>>>"
 _PAIR = np.uint64(0xA24BAED4963EE407)
