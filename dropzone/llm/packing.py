@@ -32,7 +32,8 @@ END_OF_DOCUMENT = 0
 BLOCK_SEQUENCES = 512
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
-_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}+")  # the ASCII separators are no white space to the encoder
+LONG = 10_000
+_LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}+")  # the ASCII separators are no white space to the encoder
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -47,6 +48,8 @@ def byte_pair_encoding(path: str) -> Callable[[str], np.ndarray]:
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
+        if len(text) < LONG:
+            return encoding.encode_to_numpy(text)
         # A token never goes beyond the last but one character of a run of white space.  Cutting
         # there leaves long runs at the end of a part, where the pattern needs no backtracking.
         cuts = [m.end() - 1 for m in _LONG_SPACE.finditer(text) if m.end() < len(text)]
