@@ -199,6 +199,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near duplicates, the one with the smallest id; ids must be unique."""
-    kept = near_duplicates(docs).where("class_id <=> doc_id").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """``docs`` with one document of each class of near duplicates, the one with the smallest id.
+
+    Of repeated rows, with the same id and text, one stays.  Texts of a class
+    that share its smallest id but differ all stay, as do those without an id.
+    """
+    chosen = near_duplicates(docs).where("class_id <=> doc_id").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows"))
+    chosen = write_table(chosen, new_run_dir(docs.sparkSession, "kept-documents"))
+    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_kept_id"]), "left_semi")
+    # Only tables with repeated ids need another shuffle of their texts.
+    return kept if chosen.where("_rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -59,6 +59,12 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {c for _, c in found.values()}
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "other"), (3, "words"), (None, "x y"), (None, "x y"), (4, None), (4, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({r for r in rows if r[0] != 2}, key=str)
+
+
 def test_blocks_of_a_large_group_find_all_links(spark, monkeypatch):
     """The same group gives the same links when it is cut into many blocks."""
     monkeypatch.setattr("dropzone.llm.near_duplicates.BLOCK_SETS", 7)
