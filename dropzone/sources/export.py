@@ -41,6 +41,8 @@ CSV_FORM = {
 # What the reader takes an unquoted empty field for, so that it differs from empty text; never written.
 UNQUOTED_EMPTY = "\0"
 
+FEW_SPLITS = 8  # about a gigabyte with the default split size
+
 COMPANION_TABLES = ("matches", "accounts", "kill_feed", "weapons")
 
 
@@ -54,8 +56,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as one large row group is scanned by one task, which leaves
     the rest of the cluster idle for every stage before the first shuffle.
-    Large tables have far more splits than cores and are returned unchanged,
-    so this never adds a shuffle at scale.  Catalyst prunes unused columns
+    Only scans of a few splits are dealt out, so this never shuffles a large
+    table, however many cores the cluster has.  Catalyst prunes unused columns
     below the exchange; round-robin placement stays even however many rows
     share a key.
     """
@@ -64,7 +66,7 @@ def spread(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without the RDD API (Spark Connect) leave placement to the server
         return df
-    return df.repartition(cores) if splits * 2 <= cores else df
+    return df.repartition(cores) if splits <= min(FEW_SPLITS, cores // 2) else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, balance: bool = False) -> DataFrame:
