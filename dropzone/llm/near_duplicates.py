@@ -69,13 +69,13 @@ _NEEDED = [least_matches(n) for n in range(STEP, _HASHES + 1, STEP)]
 
 
 def likely_pairs(values: np.ndarray, side: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that may reach the threshold; with two sides, only pairs across."""
+    """Pairs of rows that may reach the threshold; rows of sides -1 and 1 are only paired across, also if one side is empty."""
     n = len(values)
     lefts, rights = [], []
     for start in range(0, n, 64):
         left, right = np.triu_indices(n - start, 1) if n - start <= 64 else np.nonzero(np.arange(start, min(start + 64, n))[:, None] < np.arange(start, n))
         left, right = left + start, right + start
-        if side.any() and not side.all():
+        if side.any():
             left, right = left[across := side[left] != side[right]], right[across]
         matches = np.zeros(len(left), dtype=np.int64)
         for k, needed in enumerate(_NEEDED):
@@ -170,7 +170,8 @@ def candidate_tiles(sets: DataFrame, docs: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     dealt = candidates.join(blocks, "component").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
-    dealt = dealt.select("node", "copies", F.xxhash64("component", low, high).alias("tile"), (F.col("block") > F.col("other")).cast("int").alias("side"))
+    side = F.signum(F.col("block") - F.col("other")).cast("int")  # 0 in tiles of a single block
+    dealt = dealt.select("node", "copies", F.xxhash64("component", low, high).alias("tile"), side.alias("side"))
     texts = docs.selectExpr("cast(doc_id as long) as node", "cast(text as string) as text")
     return dealt.join(texts, "node").select("tile", "node", "copies", "side", "text")
 

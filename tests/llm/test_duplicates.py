@@ -74,6 +74,14 @@ def test_blocks_of_a_large_group_find_all_links(spark, monkeypatch):
     assert {(r.n_links, r.class_id) for r in found} == {(39, 0)}
 
 
+def test_links_within_one_of_two_blocks_count_once(spark, monkeypatch):
+    """Of groups of two that are cut into two blocks, many lie in one block as a whole."""
+    monkeypatch.setattr("dropzone.llm.near_duplicates.BLOCK_SETS", 1)
+    rows = [(2 * g + k, " ".join(f"w{g}x{i}" for i in range(100 + k))) for g in range(20) for k in range(2)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_links, r.class_id) for r in found} == {(i, 1, i - i % 2) for i in range(40)}
+
+
 def test_empty_tables(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
