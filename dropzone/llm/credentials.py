@@ -30,7 +30,11 @@ KINDS = (*BASE_KINDS, "identifier", "endpoint", "opaque")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_IDENTIFIER = re.compile(r"""\b(?ai:user(?:name|_?id)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}""")
+#: Settings often put a prefix before the name, as in DB_USER, spring.datasource.username or awsAccessKeyId.
+_IDENTIFIER = re.compile(
+    r"""(?:(?<![^\W_])|(?<=[a-z0-9])(?=[A-Z]))(?ai:user(?:[_.-]?(?:name|id))?|login|account|client[_.-]?id|access[_.-]?key(?:[_.-]?id)?)"""
+    r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""
+)
 _ENDPOINT = re.compile(r"""\b(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""")
 _OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{32,}={0,2}")
 
