@@ -11,10 +11,14 @@ from dropzone.llm.near_duplicates import near_duplicates
 from dropzone.llm.packing import packed_pieces
 from dropzone.llm.pages import article_text
 from dropzone.llm.personal_data import BASE_PATTERNS, personal_data
+from dropzone.llm.suffix_tree import text_likelihoods
 from dropzone.llm.toxicity import HELD_OUT, fold, toxicity
 from dropzone.llm.vectors import near_vectors
+from dropzone.llm.whitening import whitened_vectors
 from dropzone.sources import read_table
 
+UNSEEN = 1  # the fold of documents that the language model doesn't learn from
+
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity score, and whether its label was held out from learning."""
@@ -78,3 +82,15 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_PATTERNS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_PATTERNS))
     return found.select("doc_id", *counts, F.sha2(_places(base), 256).alias("base_sha256"), _places(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding's coordinates along the leading principal components, with the same spread along each."""
+    return whitened_vectors(read_table(spark, root, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model makes every document, and whether the document was held out from learning."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    scored = text_likelihoods(docs, docs.where(fold() != UNSEEN))
+    return scored.select("doc_id", (fold() == UNSEEN).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -74,10 +74,10 @@ class Words:
         return np.diff(self.bounds)
 
 
-def word_hashes(texts: pa.Array) -> Words:
-    """Find and hash the words of every text."""
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Find and hash the words of every text, the longest runs of ``word_bytes`` (a flag for each byte)."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    inside = _IS_WORD[data]
+    inside = word_bytes[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
