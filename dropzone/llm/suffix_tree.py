@@ -27,17 +27,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dropzone.llm.textflow import mix, text_slices, word_hashes
 from dropzone.plans.output import new_run_dir, write_table
 
 LONGEST = 2  # words of context
-LEAST_COUNT = 3  # of a run of words
+LEAST_COUNT = 4  # of a run of words
 DISCOUNT = 0.5
 LEAST_GAIN = 4.0  # natural logarithm of the likelihood ratio
-BLOCK_FACTORS = 8_000_000
+BLOCK_FACTORS = 12_000_000
 MERGE_AT = 3_000_000
 
 _WORD_BYTES = np.ones(256, dtype=bool)
@@ -62,10 +62,10 @@ def longer(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(runs * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def runs_at(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For every length, the hash of the run of words that ends at each place; 0 where the text has begun later."""
+def runs_at(words: np.ndarray, bounds: np.ndarray, longest: int = LONGEST) -> list[np.ndarray]:
+    """For every length up to ``longest`` after the first word, the hash of the run of words that ends at each place; 0 where the text has begun later."""
     runs = [words]
-    for length in range(1, LONGEST + 1):
+    for length in range(1, longest + 1):
         run = np.zeros_like(words)
         run[1:] = longer(runs[-1][:-1], words[1:])
         for k in range(length):
@@ -75,42 +75,60 @@ def runs_at(words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return runs
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys``, and where each different one begins in it."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(keys) else order
+
+
 class Factors:
-    """Sorted keys with values, looked up by whole arrays."""
+    """A block of keys with values, looked up by whole arrays."""
 
-    def __init__(self, table: pa.Table, block: int, blocks: int):
-        keys = table.column("key").to_numpy()
-        order = np.argsort(keys)
-        self.keys, self.values = keys[order], table.column("value").to_numpy()[order]
+    def __init__(self, table: DataFrame, block: int, blocks: int):
+        rows = table.where(F.pmod("key", F.lit(blocks)) == block).select("key", F.col("value").cast("float")).orderBy("key").toArrow()
+        self.keys, self.values = rows.column("key").to_numpy(), rows.column("value").to_numpy()
         self.block, self.blocks = block, blocks
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, 0 where it is missing."""
+        """The value of each key, 0 where it is missing; sorted keys are found much faster."""
         if not len(self.keys):
-            return np.zeros(len(keys))
+            return np.zeros(len(keys), dtype=np.float32)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], 0.0)
+        return np.where(self.keys[at] == keys, self.values[at], np.float32(0))
 
     def elsewhere(self, keys: np.ndarray) -> np.ndarray:
         """Which keys belong to other blocks."""
-        return keys % self.blocks != self.block
+        return keys % self.blocks != self.block if self.blocks > 1 else np.zeros(len(keys), dtype=bool)
 
 
 def _blocks(table: DataFrame) -> Iterator[Factors]:
     """The rows of ``table(key, value)`` in blocks that every task can hold."""
     blocks = max(1, -(-table.count() // BLOCK_FACTORS))
     for block in range(blocks):
-        yield Factors(table.where(F.pmod("key", F.lit(blocks)) == block).select("key", F.col("value").cast("double")).toArrow(), block, blocks)
+        yield Factors(table, block, blocks)
+
+
+def _looked_up(factors: Factors, keys: np.ndarray, *changes: np.int64) -> list[np.ndarray]:
+    """Values of all keys with each change; equal keys are looked up once."""
+    keys = keys.view(np.int64)
+    order, heads = distinct(keys)
+    kinds, sizes = keys[order[heads]], np.diff(np.append(heads, len(keys)))
+    found = []
+    for change in changes:
+        values = np.empty(len(keys), dtype=np.float32)
+        values[order] = np.repeat(factors.find(kinds ^ change), sizes)
+        found.append(values)
+    return found
 
 
 def _counts(texts: DataFrame, length: int, known: Factors | None) -> DataFrame:
-    """How often each ``word`` follows each ``context`` of ``length`` words; ``known`` holds the repeated runs of that length."""
+    """How often each ``word`` follows each ``context`` of ``length`` words in each task's texts; ``known`` holds the repeated runs of that length."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def merged(found: list[np.ndarray]) -> np.ndarray:
         table = np.concatenate(found, axis=1)
-        _, first, at = np.unique(table[0], return_index=True, return_inverse=True)
-        return np.concatenate([table[:3, first], np.bincount(at, table[3].view(np.int64)).astype(np.uint64)[None]])
+        order, heads = distinct(table[0])
+        return np.concatenate([table[:3, order[heads]], np.add.reduceat(table[3][order], heads)[None]]) if len(heads) else table
 
     def batch_of(table: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in table[1:]], names=["context", "word", "n"])
@@ -119,13 +137,12 @@ def _counts(texts: DataFrame, length: int, known: Factors | None) -> DataFrame:
         found, size = [], 0
         for batch in batches:
             for part in text_slices(batch, "text"):
-                runs = runs_at(*symbols(part.column("text")))
+                runs = runs_at(*symbols(part.column("text")), length)
                 run, context = runs[length], np.append(np.uint64(0), runs[length - 1][:-1]) if length else np.zeros_like(runs[0])
                 chosen = run != 0
                 if shared.value is not None:
-                    here, whole = shared.value, runs[length - 1].view(np.int64)
-                    repeats = here.find(whole) > 0
-                    chosen[1:] &= repeats[:-1] & (repeats | here.elsewhere(whole))[1:]
+                    repeats = _looked_up(shared.value, runs[length - 1], np.int64(0))[0] > 0
+                    chosen[1:] &= repeats[:-1] & (repeats | shared.value.elsewhere(runs[length - 1].view(np.int64)))[1:]
                 run, context, word = run[chosen], context[chosen], runs[0][chosen]
                 found.append(merged([np.stack([run, context, word, np.ones_like(run)])]))
                 size += found[-1].shape[1]
@@ -141,6 +158,27 @@ def _counts(texts: DataFrame, length: int, known: Factors | None) -> DataFrame:
     return texts.mapInArrow(count, "context long, word long, n long")
 
 
+def _summed(counted: DataFrame, least: int) -> DataFrame:
+    """The counts of all tasks added up, where they reach ``least``; equal runs follow each other, so no more than a batch is held."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["run", "context", "word", "n"]
+        open_ = np.zeros((4, 0), dtype=np.int64)
+        for batch in batches:
+            rows = np.concatenate([open_, np.stack([batch.column(c).to_numpy() for c in names])], axis=1)
+            if not rows.shape[1]:
+                continue
+            heads = np.flatnonzero(np.append(True, np.diff(rows[0]) != 0))
+            rows = np.concatenate([rows[:3, heads], np.add.reduceat(rows[3], heads)[None]])
+            open_ = rows[:, -1:]
+            done = rows[1:, :-1][:, rows[3, :-1] >= least]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in done], names=names[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in open_[1:, open_[3] >= least]], names=names[1:])
+
+    dealt = counted.repartition("context", "word").select(F.xxhash64("context", "word").alias("run"), "context", "word", "n")
+    return dealt.sortWithinPartitions("run").mapInArrow(add, "context long, word long, n long")
+
+
 def _named(counted: DataFrame) -> DataFrame:
     """Add the hash of each run, ``key``, and that of the run without its first word, ``suffix``."""
 
@@ -158,14 +196,15 @@ def _named(counted: DataFrame) -> DataFrame:
 
 def _grown(counted: DataFrame, shorter: DataFrame) -> DataFrame:
     """The runs one word longer than those of ``shorter``, with their likelihoods and whether the context before the last word is kept."""
+    shorter = shorter.where(F.col("n") >= LEAST_COUNT)  # parts of a run occur as often as the run at least
     contexts = shorter.select(F.col("key").alias("context"), F.col("n").alias("total"), F.col("suffix").alias("shorter"))
     backed = shorter.select(F.col("key").alias("suffix"), F.col("likelihood").alias("backed"))
     runs = _named(counted.join(contexts, "context").select("context", "word", "n", "total", "shorter")).join(backed, "suffix")
-    spare = 1 - F.sum(F.col("n") - DISCOUNT) / F.max("total")
-    spares = runs.groupBy("context").agg(spare.alias("spare"), (F.max("total") - F.sum("n")).alias("others"))
-    runs = runs.join(spares, "context").withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("total") + F.col("spare") * F.exp("backed")))
-    gains = runs.groupBy("context").agg((F.sum(F.col("n") * (F.col("own") - F.col("backed"))) + F.max(F.col("others") * F.log("spare"))).alias("gain"))
-    runs = runs.join(gains.select("context", (F.col("gain") >= LEAST_GAIN).alias("kept")), "context")
+    siblings = Window.partitionBy("context")
+    runs = runs.withColumns({"spare": 1 - F.sum(F.col("n") - DISCOUNT).over(siblings) / F.col("total"), "others": F.col("total") - F.sum("n").over(siblings)})
+    runs = runs.withColumn("own", F.log((F.col("n") - DISCOUNT) / F.col("total") + F.col("spare") * F.exp("backed")))
+    gain = F.sum(F.col("n") * (F.col("own") - F.col("backed"))).over(siblings) + F.col("others") * F.log("spare")
+    runs = runs.withColumn("kept", gain >= LEAST_GAIN)
     return runs.select("key", "n", "suffix", "context", "kept", "spare", "backed", "own", F.when(F.col("kept"), F.col("own")).otherwise(F.col("backed")).alias("likelihood"))
 
 
@@ -183,7 +222,7 @@ def text_likelihoods(docs: DataFrame, learning: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(docs.sparkSession, "suffix-tree")
     texts = learning.select(F.col("text").cast("string"))
-    words = write_table(_counts(texts, 0, None).groupBy("word").agg(F.sum("n").alias("n")), f"{folder}/words")
+    words = write_table(_summed(_counts(texts, 0, None), 1), f"{folder}/words")
     total, kinds = words.where(F.col("word") != int(START)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (kinds + 1)
     runs = words.select(F.col("word").alias("key"), "n", F.lit(None).cast("long").alias("suffix"), F.log((F.col("n") + 0.5) / scale).alias("likelihood"))
@@ -192,8 +231,7 @@ def text_likelihoods(docs: DataFrame, learning: DataFrame) -> DataFrame:
     repeated = runs.where(F.col("n") >= LEAST_COUNT)
     for length in range(1, LONGEST + 1):
         parts = [_counts(texts, length, block) for block in _blocks(repeated.select("key", F.col("n").alias("value")))]
-        counted = reduce(DataFrame.unionAll, parts).groupBy("context", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-        counted = write_table(counted, f"{folder}/counts-{length}")
+        counted = write_table(_summed(reduce(DataFrame.unionAll, parts), LEAST_COUNT), f"{folder}/counts-{length}")
         repeated = runs = write_table(_grown(counted, runs), f"{folder}/runs-{length}")
         kept = runs.where("kept")
         factors.append(kept.select("key", (F.col("own") - F.col("backed") - F.log("spare")).alias("value")))
@@ -221,18 +259,13 @@ def _scored(rows: DataFrame, block: Factors, scale: float) -> DataFrame:
     """What one block of factors adds to the log10 likelihood of every text."""
     shared = rows.sparkSession.sparkContext.broadcast(block)
 
-    def looked_up(keys: np.ndarray, *changes: int) -> list[np.ndarray]:
-        """Values of all keys, as they are and with each change; equal keys are looked up once."""
-        kinds, at = np.unique(keys.view(np.int64), return_inverse=True)
-        return [shared.value.find(kinds ^ np.int64(change))[at] for change in changes]
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 words, bounds = symbols(part.column("text"))
                 gained = np.zeros(len(words))
                 for length, run in enumerate(runs_at(words, bounds)):
-                    own, after = looked_up(run, 0, int(_CONTEXT))
+                    own, after = _looked_up(shared.value, run, np.int64(0), _CONTEXT)
                     if length:
                         gained += np.where(run != 0, own, 0.0)
                     else:
@@ -240,7 +273,7 @@ def _scored(rows: DataFrame, block: Factors, scale: float) -> DataFrame:
                     if length < LONGEST:
                         gained[1:] += np.where(run[:-1] != 0, after[:-1], 0.0)
                 mine = (words != START) & ~shared.value.elsewhere(words.view(np.int64))
-                base = np.where(mine, np.log10((counts + 0.5) / scale), 0.0)
+                base = np.where(mine, np.log10((counts.astype(np.float64) + 0.5) / scale), 0.0)
                 gained[bounds[:-1]] = 0  # no context reaches into the next text
                 sums = [np.add.reduceat(x, bounds[:-1]) for x in ((mine & (counts > 0)).astype(np.int64), base, gained / np.log(10))]
                 columns = [part.column("doc_id"), part.column("same"), pa.array(np.diff(bounds) - 1), *map(pa.array, sums)]
