@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import damage, feed, items, kills, load, matches, model, modes, movement, players, quality, reports
+from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, reports
 from dropzone.plans.output import new_run_dir, write_table
 from dropzone.sources import ordered_preview, read_export, read_table, schema_listing, write_export_csv
 
@@ -345,3 +345,18 @@ def team_placement_features(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_account_retention(spark: SparkSession, root: str) -> DataFrame:
     return players.weekly_account_retention(_stats(spark, root))
+
+
+def stats_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The typed stats as they stood at three month ends, from a table that keeps every day's state."""
+    table = new_run_dir(spark, "stats-history")
+    history.load_new_days(_stats(spark, root), table)
+    return history.states_as_of(spark, table, history.MONTH_ENDS)
+
+
+def kill_trades(spark: SparkSession, root: str) -> DataFrame:
+    return duels.kill_trades(read_table(spark, root, "kill_feed", balance=True), _stats(spark, root))
+
+
+def form_before_kill(spark: SparkSession, root: str) -> DataFrame:
+    return duels.form_before_kill(read_table(spark, root, "kill_feed", balance=True), _stats(spark, root))

@@ -120,12 +120,14 @@ def group_mean_bootstrap(
     """Group mean with a seeded Poisson-bootstrap percentile interval.
 
     Returns keys, ``n``, ``mean`` (exact), ``ci_lo``, ``ci_hi``; bounds are NULL when n < 2.
+    Infinite outcomes are dropped too, as no mean of them could be resampled.
     Replicates whose total weight is zero are skipped.
     """
     if not keys:
         raise ValueError("group_mean_bootstrap needs at least one grouping key")
     keys = list(keys)
-    kept = df.where(_all_present(keys) & usable_outcome(y)).select(*keys, F.col(y).cast("double").alias("_y"))
+    bounded = F.abs(F.col(y).cast("double")) < float("inf")
+    kept = df.where(_all_present(keys) & usable_outcome(y) & bounded).select(*keys, F.col(y).cast("double").alias("_y"))
     pairs = kept.groupBy(*keys, "_y").agg(F.count(F.lit(1)).alias("_c"))
     exact = pairs.groupBy(*keys).agg(
         F.sum("_c").alias("n"), (F.sum(F.col("_y") * F.col("_c")) / F.sum("_c")).alias("mean")

@@ -64,15 +64,14 @@ def test_bootstrap_interval_tracks_normal_interval(spark):
     rows = _duck(
         root,
         f"SELECT mode, count(*), avg(y), stddev_samp(y) FROM (SELECT {sql_mode(sql_int('numGroups'))} AS mode, {y} AS y "
-        "FROM match_stats) WHERE mode IS NOT NULL AND y IS NOT NULL AND NOT isnan(y) GROUP BY 1",
+        "FROM match_stats) WHERE mode IS NOT NULL AND isfinite(y) GROUP BY 1",
     )
     for mode, n, mean, s in rows:
         r = got[mode]
         assert r["n"] == n and r["mean"] == pytest.approx(mean, rel=1e-9, abs=1e-12)
-        if math.isfinite(mean):
-            half = 1.959964 * s / math.sqrt(n)
-            tol = 0.1 * s / math.sqrt(n) + 0.002
-            assert abs(r["ci_lo"] - (mean - half)) <= tol and abs(r["ci_hi"] - (mean + half)) <= tol
+        half = 1.959964 * s / math.sqrt(n)
+        tol = 0.1 * s / math.sqrt(n) + 0.002
+        assert abs(r["ci_lo"] - (mean - half)) <= tol and abs(r["ci_hi"] - (mean + half)) <= tol
 
 
 def test_placement_model_beats_mean_baseline(spark):

@@ -154,7 +154,7 @@ def test_group_mean_ci_bounds(spark):
 def test_bootstrap_repeats_and_tracks_normal_interval(spark):
     rng = np.random.default_rng(11)
     data = [("g1", float(v)) for v in rng.uniform(0, 1, 3000)] + [("g2", float(v)) for v in rng.integers(0, 5, 800) / 4]
-    data.append(("g3", 0.5))
+    data += [("g3", 0.5), ("g3", float("inf")), ("g3", float("nan"))]
     df = spark.createDataFrame(data, "k string, y double")
     first = {r["k"]: r for r in group_mean_bootstrap(df.repartition(4), ["k"], "y", seed=5).collect()}
     again = {r["k"]: r for r in group_mean_bootstrap(df.repartition(7), ["k"], "y", seed=5).collect()}

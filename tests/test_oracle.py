@@ -7,11 +7,14 @@ import os
 import pytest
 
 from dropzone import jobs
-from dropzone.plans import damage, feed, items, kills, load, matches, modes, movement, players, quality, reports
+from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, modes, movement, players, quality, reports
 
 from oracle import assert_same
 
 CASES = [
+    (jobs.stats_as_of, history.STATS_AS_OF_SQL),
+    (jobs.kill_trades, duels.KILL_TRADES_SQL),
+    (jobs.form_before_kill, duels.FORM_BEFORE_KILL_SQL),
     (jobs.kill_summary, kills.KILL_SUMMARY_SQL),
     (jobs.kill_distribution, kills.KILL_DISTRIBUTION_SQL),
     (jobs.kill_value_counts, kills.KILL_VALUE_COUNTS_SQL),
@@ -101,6 +104,8 @@ TIE_SENSITIVE_KEYS = {
     "team_placement_features": ["matchId", "groupId", "players"],
     "stats_load": ["Id"],
     "stats_upsert": ["Id", "versions"],
+    "stats_as_of": ["as_of", "Id"],
+    "form_before_kill": ["event_id"],
     "top_killers": ["rank"],
     "region_mode_share": ["region", "mode"],
     "map_movement_summary": ["mapName", "rows"],
