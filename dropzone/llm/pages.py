@@ -29,6 +29,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 _NO_CONTENT = frozenset("head script style noscript template svg math iframe object canvas audio video nav footer aside button select textarea dialog menu".split())
 _ARTICLE = ("article", "main")
+_UNMARKED = frozenset("body article main p pre blockquote h1 h2 h3 h4 h5 h6".split())
 _CLOSES_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _SMOOTHING = np.exp(-0.5 * (np.arange(-4, 5) / SPREAD) ** 2)
 _SMOOTHING /= _SMOOTHING.sum()
@@ -75,11 +76,13 @@ class _PageLines(HTMLParser):
         if tag in _VOID:
             return
         _, _, without, inside = self.stack[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).split() if tag != "body" else []
+        # Links, code and headings belong to the text around them, and within an article ids are made from headings.
+        telling = () if tag in _INLINE or tag in _UNMARKED else ("class", "role") if inside else ("class", "id", "role")
+        names = " ".join(v for k, v in attrs if v and k in telling).split()
         marks = {name[: m.end()].lower() for name in names for m in _OTHER_PARTS.finditer(name)}
         if tag == "form":
             marks.add("<form>")
-        other = tag in _NO_CONTENT or (tag == "header" and not inside) or (tag in _INLINE and bool(marks))
+        other = tag in _NO_CONTENT or (tag == "header" and not inside)
         if marks and not other:
             self.marks[len(self.parents)] = marks
         # An article inside a page-wide form or an unclosed menu is an article all the same.
