@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dropzone.llm.links import FOUND, components, found_links, linked_nodes
+from dropzone.llm.marks import with_mark
 from dropzone.llm.textflow import mix, shingle_hashes, text_slices, word_hashes
 from dropzone.plans.output import new_run_dir, write_table
 
@@ -158,8 +159,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(pa.Table.from_batches(waiting))
 
 
-def candidate_tiles(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of all candidate sets, dealt to tiles: pairs of blocks of one component."""
+def candidate_tiles(sets: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
+    """The texts of all candidate sets, dealt to tiles: pairs of blocks of one component; other texts are not shuffled."""
     keys = sets.select("node", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     ties = keys.join(buckets, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
@@ -171,8 +172,9 @@ def candidate_tiles(sets: DataFrame, docs: DataFrame) -> DataFrame:
     dealt = candidates.join(blocks, "component").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     side = F.signum(F.col("block") - F.col("other")).cast("int")  # 0 in tiles of a single block
-    dealt = dealt.select("node", "copies", F.xxhash64("component", low, high).alias("tile"), side.alias("side"))
+    dealt = write_table(dealt.select("node", "copies", F.xxhash64("component", low, high).alias("tile"), side.alias("side")), f"{folder}/tiles")
     texts = docs.selectExpr("cast(doc_id as long) as node", "cast(text as string) as text")
+    texts = with_mark(texts, "node", dealt).where("marked")
     return dealt.join(texts, "node").select("tile", "node", "copies", "side", "text")
 
 
@@ -189,7 +191,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = write_table(text_signatures(docs), f"{folder}/signatures")
     grouped = signed.where("same is not null and doc_id is not null").groupBy("same")
     sets = write_table(grouped.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands")), f"{folder}/sets")
-    tiles = candidate_tiles(sets, docs)
+    tiles = candidate_tiles(sets, docs, folder)
     found = linked_nodes(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare, FOUND))
     classes = sets.select("same", "node", "copies").join(found, "node", "left")
     return signed.select("doc_id", "same").join(classes, "same", "left").select(
@@ -205,8 +207,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Of repeated rows, with the same id and text, one stays.  Texts of a class
     that share its smallest id but differ all stay, as do those without an id.
     """
-    chosen = near_duplicates(docs).where("class_id <=> doc_id").groupBy(F.col("doc_id").alias("_kept_id")).agg(F.count("*").alias("_rows"))
-    chosen = write_table(chosen, new_run_dir(docs.sparkSession, "kept-documents"))
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_kept_id"]), "left_semi")
-    # Only tables with repeated ids need another shuffle of their texts.
-    return kept if chosen.where("_rows > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    stays = F.col("class_id").eqNullSafe(F.col("doc_id"))
+    rows = near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.count_if(stays).alias("_kept"))
+    # Most rows are the only one of their id and stay; only the others are looked up, and moved for it.
+    open_ = write_table(rows.where("_kept != 1"), new_run_dir(docs.sparkSession, "open-documents"))
+    marked = with_mark(docs.withColumn("_id", F.col("doc_id").cast("long")), "_id", open_)
+    settled = marked.where("not marked").select(*docs.columns)
+    found = marked.where("marked").join(open_, marked["_id"].eqNullSafe(open_["_id"]), "left").where("coalesce(_kept, 1) > 0").select(*docs.columns)
+    return settled.unionAll(found if open_.where("_kept > 1").isEmpty() else found.dropDuplicates(["doc_id", "text"]))
