@@ -1,76 +1,87 @@
 """Find the licence of every file of a source tree with DataFrame functions only.
 
-Sentences that speak of licences or copyright, and the whole text of licence
-files, are compared with short templates: the cosine of their TF-IDF vectors,
-which are joined word by word, so only words they share cost anything.  A file
-has the licence of its own best passage.  Other files inherit that of the
-nearest directory above them with a licence file.
+Everything in a file that speaks of licences is compared with the headers and texts
+of the common ones: whole licence files, comments at the start, paragraphs and
+single sentences.  Both sides are TF-IDF vectors, joined word by word, so only
+words they share cost anything.  How rare a word is comes from all passages that
+are compared.  A file has the licence of its most similar passage, or the one
+that an SPDX line names.  Other files inherit that of the nearest directory above
+them with a licence file.
 """
 
 from __future__ import annotations
 
-from math import log
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dropzone.llm.licence_texts import templates
+from dropzone.plans.output import new_run_dir, write_table
+
 THRESHOLD = 0.6
+RARE = 0.01  # words in a smaller share of the passages weigh no more, or names would outweigh everything else
 
-#: Licence and a short statement or the opening words of its text, as published with it.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
-    ("Unlicense", "This is free and unencumbered software released into the public domain"),
-)
-SPEAKS_OF_LICENCES = r"(?i)licen[cs]|copyright|permission is hereby|redistribution and use|public domain"
-LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]es?|copying|unlicense)(?:\.[a-z]+)?$"
+SPEAKS_OF_LICENCES = r"(?i)licen[cs]|copyright|permission (?:is|to use)|redistribution and use|public domain"
+LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]es?|copying|unlicense)(?:[-_.][\w.-]+)?$"
+SPDX = r"(?i)SPDX-License-Identifier:[\s(]*([\w.+-]+?)(?:-only|-or-later|\+)?(?=[\s)*]|$)"
 SENTENCE_ENDS = r"\n+|(?<=[.!?])\s+(?=\p{Lu})"
+PARAGRAPH_ENDS = r"\n[^\p{L}\p{N}\n]*\n"
+FIRST_CODE = r"\n(?=\s*[\p{L}_@{<(])"  # after comments whose lines all have a sign in front
+COPYRIGHT_LINES = r"(?im)^.*copyright\s*(?:\(c\)|©|\d{4}).*$"
 
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-def _templates(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-    """The rarity of every word of the templates, and the unit vectors of the templates, one row per word."""
-    rows = [(k, name, text) for k, (name, text) in enumerate(TEMPLATES)]
-    words = spark.createDataFrame(rows, "template int, licence string, text string").select("template", "licence", F.explode(_words(F.col("text"))).alias("word"))
-    rarity = words.groupBy("word").agg((F.log(F.lit(1.0 + len(TEMPLATES)) / (1 + F.count_distinct("template"))) + 1).alias("rarity"))
-    weighted = words.groupBy("template", "licence", "word").agg(F.count("*").alias("n")).join(rarity, "word").withColumn("weight", F.col("n") * F.col("rarity"))
-    norm = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    return rarity, weighted.join(norm, "template").select("template", "licence", "word", (F.col("weight") / F.col("norm")).alias("weight"))
+def _passages(path: Column, text: Column) -> Column:
+    """All parts of a text that may state its licence, without names of copyright holders."""
+    parts = F.concat(
+        F.when(path.rlike(LICENCE_FILE), F.array(text)).otherwise(F.array().cast("array<string>")),
+        F.slice(F.split(text, FIRST_CODE, 2), 1, 1),
+        F.array(F.regexp_extract(text, r"(?s)/\*(.*?)\*/", 1)),
+        F.split(text, PARAGRAPH_ENDS),
+        F.split(text, SENTENCE_ENDS),
+    )
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: p.rlike(SPEAKS_OF_LICENCES)), lambda p: F.regexp_replace(p, COPYRIGHT_LINES, "")))
 
 
 def stated_licences(files: DataFrame) -> DataFrame:
-    """``file``, ``licence`` and ``similarity`` of the best passage of each file that states a known licence."""
+    """``file``, ``licence`` and ``similarity`` of each file of ``files(file, path, text)`` that states a known licence."""
+    spark = files.sparkSession
+    folder = new_run_dir(spark, "licences")
     text = F.col("text").cast("string")
-    told = files.where(text.rlike(SPEAKS_OF_LICENCES))
-    sentences = F.filter(F.split(text, SENTENCE_ENDS), lambda s: s.rlike(SPEAKS_OF_LICENCES))
-    passages = told.select("file", F.posexplode(F.when(F.col("path").rlike(LICENCE_FILE), F.concat(F.array(text), sentences)).otherwise(sentences)).alias("passage", "said"))
-    rarity, templates = _templates(files.sparkSession)
-    counts = passages.select("file", "passage", F.explode(_words(F.col("said"))).alias("word")).groupBy("file", "passage", "word").agg(F.count("*").alias("n"))
-    # The templates are a fixed list of a few hundred words.
-    weights = counts.join(F.broadcast(rarity), "word", "left").withColumn("weight", F.col("n") * F.coalesce("rarity", F.lit(log(1 + len(TEMPLATES)) + 1)))
-    norms = weights.groupBy("file", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = weights.drop("rarity").join(F.broadcast(templates.withColumnRenamed("weight", "expected")), "word")
-    products = products.groupBy("file", "passage", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("product"))
-    cosines = products.join(norms, ["file", "passage"]).withColumn("similarity", F.col("product") / F.col("norm")).where(F.col("similarity") >= THRESHOLD)
-    # Of equally similar licences, the first by name.
-    return cosines.groupBy("file").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "licence")).alias("best")).select("file", "best.licence", (-F.col("best.far")).alias("similarity"))
+    told = files.where(text.rlike(SPEAKS_OF_LICENCES)).select("file", text.alias("text"), F.coalesce("path", F.lit("")).alias("path"))
+    named = told.select("file", F.regexp_extract("text", SPDX, 1).alias("licence"), F.lit(1.0).alias("similarity")).where("licence != ''")
+    said = told.select("file", F.explode(_passages(F.col("path"), F.col("text"))).alias("said"))
+    # Passages of the same words are compared once, however many files have them.
+    said = said.select("file", F.array_join(_words(F.col("said")), " ").alias("said")).where("said != ''").withColumn("passage", F.xxhash64("said"))
+    said = write_table(said, f"{folder}/passages")
+    passages = said.groupBy("passage").agg(F.first("said").alias("said"))
+    counts = passages.select("passage", F.explode(F.split("said", " ")).alias("word")).groupBy("passage", "word").agg(F.count("*").alias("n"))
+    counts = write_table(counts, f"{folder}/words")
+    total = passages.count()
+    # Seen in all passages: 1; in RARE of them or fewer: the most.
+    share = F.greatest(F.col("seen") / max(total, 1), F.lit(RARE))
+    rarity = counts.groupBy("word").agg(F.count("*").alias("seen")).select("word", (1 - F.log(share)).alias("rarity"))
+
+    known = spark.createDataFrame(list(enumerate(templates())), "template int, stated struct<licence: string, text: string>")
+    known = known.select("template", "stated.licence", F.explode(_words(F.col("stated.text"))).alias("word")).groupBy("template", "licence", "word").agg(F.count("*").alias("n"))
+    rarest = F.lit(1.0) - F.log(F.lit(RARE))
+    known = known.join(rarity, "word", "left").withColumn("weight", F.col("n") * F.coalesce("rarity", rarest)).drop("rarity", "n")
+    lengths = known.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    # The licences are a fixed list of a few thousand words.
+    expected = F.broadcast(known.join(lengths, "template").select("template", "licence", "word", (F.col("weight") / F.col("length")).alias("expected")))
+
+    weights = write_table(counts.join(rarity, "word").select("passage", "word", (F.col("n") * F.col("rarity")).alias("weight")), f"{folder}/weights")
+    norms = weights.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    products = weights.join(expected, "word").groupBy("passage", "template", "licence").agg(F.sum(F.col("weight") * F.col("expected")).alias("product"))
+    similar = products.join(norms, "passage").withColumn("similarity", F.col("product") / F.col("norm")).where(F.col("similarity") >= THRESHOLD)
+    best = similar.groupBy("passage").agg(F.min(F.struct((-F.round("similarity", 9)).alias("far"), "licence")).alias("best"))
+    compared = said.select("file", "passage").join(best, "passage").select("file", "best.licence", (-F.col("best.far")).alias("similarity"))
+    # An SPDX line decides; of equally similar licences, the first by name counts.
+    found = compared.withColumn("named", F.lit(1)).unionByName(named.withColumn("named", F.lit(0)))
+    chosen = found.groupBy("file").agg(F.min(F.struct("named", (-F.col("similarity")).alias("far"), "licence")).alias("best"))
+    return chosen.select("file", "best.licence", (-F.col("best.far")).alias("similarity"))
 
 
 def _above(path: Column) -> Column:
