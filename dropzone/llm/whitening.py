@@ -37,6 +37,7 @@ STEPS = 256.0  # whole steps per unit
 LARGEST = 2.0**32  # entries of this size or more count as not finite, as their sums would not be exact
 START, WIDEST = 6, 24  # blocks of directions in the first and the largest subspace
 INNER_PRODUCTS = 4
+MOST_STALLED = 20  # blocks without progress
 BLOCK_VALUES = 1 << 19
 
 Products = Callable[[np.ndarray], np.ndarray]
@@ -44,10 +45,9 @@ Products = Callable[[np.ndarray], np.ndarray]
 
 def orthonormal(new: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The directions of ``new`` that ``basis`` lacks, orthogonal to it and each other."""
-    for _ in range(2):
+    new = new / np.maximum(np.linalg.norm(new, axis=0), 1e-300)
+    for _ in range(3):  # what is left may be short, and its rounding errors point back into the basis
         new = new - basis @ (basis.T @ new)
-        sizes = np.linalg.norm(new, axis=0)
-        new = new[:, sizes > 0] / sizes[sizes > 0]
         left, lengths, _ = np.linalg.svd(new, full_matrices=False)
         new = left[:, lengths > 1e-10]
     return new
@@ -90,7 +90,7 @@ def leading_eigenpairs(multiply: Products, dims: int, count: int) -> tuple[np.nd
     count = min(count, dims)
     basis, images = np.zeros((dims, 0)), np.zeros((dims, 0))
     new = orthonormal(random.normal(size=(dims, min(dims, 2 * count))), basis)
-    blocks, checks, least = 0, 1, np.inf
+    blocks, checks, least, stalled = 0, 1, np.inf, 0
     while True:
         if new.shape[1]:
             basis, images = np.hstack([basis, new]), np.hstack([images, multiply(new)])
@@ -108,15 +108,16 @@ def leading_eigenpairs(multiply: Products, dims: int, count: int) -> tuple[np.nd
         if blocks < START:
             new = orthonormal(ritz_images[:, : 2 * count], basis)
             continue
-        if locked == count or errors.max() <= 1e3 * exact and errors.max() >= least:  # rounding allows no less
+        stalled = stalled + 1 if errors.max() >= least else 0
+        least = min(least, errors.max())
+        if locked == count or stalled and errors.max() <= 1e3 * exact or stalled == MOST_STALLED:  # rounding allows no less
             if not checks:
                 return values[:count], ritz[:, :count]
-            checks, least = checks - 1, np.inf
+            checks, least, stalled = checks - 1, np.inf, 0
             wanted = random.normal(size=(dims, count))
             for _ in range(INNER_PRODUCTS):  # powers turn the random directions towards anything large that was missed
                 wanted = orthonormal(multiply(orthonormal(wanted, ritz[:, :count])), ritz[:, :count])
         else:
-            least = errors.max()
             wanted = corrections(multiply, ritz[:, :count], values[locked:count], residuals[:, locked:], INNER_PRODUCTS)
         if basis.shape[1] + wanted.shape[1] > WIDEST * count:
             kept = slice(0, WIDEST * count // 2)
