@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, reports
+from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, reports, switches
 from dropzone.plans.output import new_run_dir, write_table
 from dropzone.sources import ordered_preview, read_export, read_table, schema_listing, write_export_csv
 
@@ -360,3 +360,7 @@ def kill_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def form_before_kill(spark: SparkSession, root: str) -> DataFrame:
     return duels.form_before_kill(read_table(spark, root, "kill_feed", balance=True), _stats(spark, root))
+
+
+def weapon_switch_paths(spark: SparkSession, root: str) -> DataFrame:
+    return switches.weapon_switch_paths(read_table(spark, root, "kill_feed", balance=True), read_table(spark, root, "weapons"))

@@ -7,12 +7,13 @@ import os
 import pytest
 
 from dropzone import jobs
-from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, modes, movement, players, quality, reports
+from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, modes, movement, players, quality, reports, switches
 
 from oracle import assert_same
 
 CASES = [
     (jobs.stats_as_of, history.STATS_AS_OF_SQL),
+    (jobs.weapon_switch_paths, switches.WEAPON_SWITCH_PATHS_SQL),
     (jobs.kill_trades, duels.KILL_TRADES_SQL),
     (jobs.form_before_kill, duels.FORM_BEFORE_KILL_SQL),
     (jobs.kill_summary, kills.KILL_SUMMARY_SQL),
