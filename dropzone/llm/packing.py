@@ -32,6 +32,7 @@ END_OF_DOCUMENT = 0
 BLOCK_SEQUENCES = 512
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
 LONG = 10_000
 _LONG_SPACE = re.compile(rf"[^\S\x1c-\x1f]{{{LONG},}}+")  # the ASCII separators are no white space to the encoder
 
@@ -45,16 +46,16 @@ def byte_pair_encoding(path: str) -> Callable[[str], np.ndarray]:
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def encode(text: str) -> np.ndarray:
         if len(text) < LONG:
-            return encoding.encode_to_numpy(text)
+            return encoding.encode_to_numpy(text, allowed_special="all")
         # A token never goes beyond the last but one character of a run of white space.  Cutting
         # there leaves long runs at the end of a part, where the pattern needs no backtracking.
         cuts = [m.end() - 1 for m in _LONG_SPACE.finditer(text) if m.end() < len(text)]
         parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True)]
-        return np.concatenate([encoding.encode_to_numpy(p) for p in parts])
+        return np.concatenate([encoding.encode_to_numpy(p, allowed_special="all") for p in parts])
 
     return encode
 

@@ -11,14 +11,13 @@ from dropzone.llm.licences import licences
 from dropzone.llm.packing import CAPACITY, packed_pieces
 from dropzone.llm.token_counts import commit_batch, token_totals
 
-ODD_TEXTS = [None, "", "a", "It's  12,5 %\n\n\tdone !", "é\U0001f600 ñandú 中文 ½²", "word " * 9000, " " * 3000, "x" * 5000, "<|endoftext|>", "it'll we've I'm", " " * 1_100_000 + "x", "a" + "\t" * 20_000 + "\x1c" + "\n" * 20_000 + " é"]
+ODD_TEXTS = [None, "", "a", "It's  12,5 %\n\n\tdone !", "é\U0001f600 ñandú 中文 ½²", "word " * 9000, " " * 3000, "x" * 5000, "<|endoftext|>", "one  <|endoftext|>  two<|endoftext|>", "it'll we've I'm", " " * 1_100_000 + "x", "a" + "\t" * 20_000 + "\x1c" + "\n" * 20_000 + " é"]
 
 
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     docs = dict(enumerate(ODD_TEXTS * 2))
     rows = packed_pieces(spark.createDataFrame([(i, t, 0) for i, t in docs.items()], "doc_id long, text string, length int")).collect()
     by_doc, by_sequence = {}, {}
