@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, reports, switches
 from dropzone.plans.output import new_run_dir, write_table
-from dropzone.sources import ordered_preview, read_export, read_table, schema_listing, write_export_csv
+from dropzone.sources import ordered_preview, read_export, read_export_csv, read_table, schema_listing, write_export_csv
 
 
 def _stats(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +319,7 @@ def csv_figures(spark: SparkSession, root: str) -> DataFrame:
     """Every figure the reports print, from the export written as headered CSV and read back."""
     path = f"{new_run_dir(spark, 'csv-figures')}/match_stats.csv"
     write_export_csv(_stats(spark, root), path)
-    return reports.headline_figures(read_export(spark, path))
+    return reports.headline_figures(read_export_csv(spark, path, line_breaks=True))
 
 
 def late_feed_event_report(spark: SparkSession, root: str) -> DataFrame:

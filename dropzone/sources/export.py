@@ -41,6 +41,8 @@ CSV_FORM = {
 # What the reader takes an unquoted empty field for, so that it differs from empty text; never written.
 UNQUOTED_EMPTY = "\0"
 
+CSV_FILE_ROWS = 1_000_000  # so that one task can read a file as a whole
+
 FEW_SPLITS = 8  # about a gigabyte with the default split size
 
 COMPANION_TABLES = ("matches", "accounts", "kill_feed", "weapons")
@@ -82,13 +84,15 @@ def read_export(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "match_stats", balance=True)
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_export_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read an export CSV with a header; every column stays text except the timestamps.
 
     Columns are matched by header name, so files with extra or reordered
     columns still load; missing export columns come back as NULL text.
+    With ``line_breaks``, quoted values may hold some; each file is then read
+    by a single task.
     """
-    raw = spark.read.options(**CSV_FORM, nullValue=UNQUOTED_EMPTY).csv(path)
+    raw = spark.read.options(**CSV_FORM, nullValue=UNQUOTED_EMPTY, multiLine=line_breaks).csv(path)
     present = set(raw.columns)
     cols = []
     for c in EXPORT_COLUMNS:
@@ -101,7 +105,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 def write_export_csv(df: DataFrame, path: str) -> None:
     """Write an export DataFrame as headered CSV; reading it back gives the same text, padding and empty text included."""
     times = {c: F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") for c in TIME_COLUMNS if c in df.columns}
-    df.withColumns(times).write.options(**CSV_FORM).csv(path)
+    df.withColumns(times).write.options(**CSV_FORM, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def schema_listing(spark: SparkSession, df: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ def test_csv_round_trip_keeps_text_and_results(spark, scratch_dir, data_root):
         assert _rows(analysis(back)) == _rows(analysis(export))
 
 
+def test_csv_keeps_line_breaks_within_values(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "breaks_csv")
+    rows = [("a", "one\ntwo"), ("b", 'quoted "x"\n\n'), ("c", None)]  # made-up values
+    write_export_csv(spark.createDataFrame(rows, "Id string, kills string"), path)
+    assert sorted((r["Id"], r["kills"]) for r in read_export_csv(spark, path, line_breaks=True).collect()) == rows
+
+
 def test_csv_reader_binds_columns_by_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "reordered.csv")
     # A made-up export file with reordered, missing and extra columns.
