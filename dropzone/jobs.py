@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, reports, switches
+from dropzone.plans import damage, duels, feed, history, items, kills, load, matches, model, modes, movement, players, quality, ranking, ratings, reach, reports, risk, switches
 from dropzone.plans.output import new_run_dir, write_table
 from dropzone.sources import ordered_preview, read_export, read_export_csv, read_table, schema_listing, write_export_csv
 
@@ -364,3 +364,22 @@ def form_before_kill(spark: SparkSession, root: str) -> DataFrame:
 
 def weapon_switch_paths(spark: SparkSession, root: str) -> DataFrame:
     return switches.weapon_switch_paths(read_table(spark, root, "kill_feed", balance=True), read_table(spark, root, "weapons"))
+
+
+def account_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.account_ratings(_stats(spark, root), new_run_dir(spark, "account-ratings"))
+
+
+def killer_rank(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.killer_rank(ranking.kill_links(read_table(spark, root, "kill_feed", balance=True)), new_run_dir(spark, "killer-rank"))
+
+
+def reach_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts reached per month, map, mode and region, from daily summaries that are stored for other questions."""
+    summaries = reach.daily_reach(_stats(spark, root), read_table(spark, root, "matches"), read_table(spark, root, "accounts"))
+    return reach.reach_cube(write_table(summaries, new_run_dir(spark, "daily-reach")))
+
+
+def death_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    observed = risk.observed_players(_stats(spark, root), read_table(spark, root, "matches"), read_table(spark, root, "kill_feed", balance=True))
+    return risk.proportional_hazards(write_table(observed, new_run_dir(spark, "death-risk")), risk.COVARIATES)
