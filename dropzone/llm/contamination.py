@@ -32,6 +32,7 @@ BLOCK_BYTES = 4_000_000  # of benchmark text; its windows take about sixteen tim
 OVERLAP = "struct<n_words:long,n_hit:long,matches:array<struct<item_id:long,start:long,length:long>>>"
 _PAIR = np.uint64(0xA24BAED4963EE407)
 _SLOTS = 1 << 20
+_PLACES = 1_000_000  # places looked at together
 
 
 @dataclass
@@ -106,20 +107,35 @@ def longest_matches(hashes: np.ndarray, bounds: np.ndarray, tests: TestSuffixes)
     suffixes, places = suffixes[order], places[order]
     low, high = _search(suffixes, tests, False), _search(suffixes, tests, True)
     counts = high - low
-    test = np.repeat(np.arange(len(counts)), counts)
-    start = places[np.arange(len(test)) - np.repeat(np.cumsum(counts) - counts, counts) + low[test]]
-    # Places of following windows lie on one diagonal of text and item: join their runs.
-    diagonal = start - tests.places[test]
-    order = np.lexsort((start, diagonal, tests.items[test]))
-    test, start, diagonal = test[order], start[order], diagonal[order]
-    item = tests.items[test]
-    opens = np.ones(len(test), dtype=bool)
-    opens[1:] = (item[1:] != item[:-1]) | (diagonal[1:] != diagonal[:-1]) | (start[1:] > start[:-1] + 1)
-    first = np.flatnonzero(opens)
-    last = np.append(first[1:], len(test)) - 1
-    if not len(first):
-        return none, none, none
-    return start[first], start[last] - start[first] + tests.lengths[test[last]], item[first]
+    chunks = np.cumsum(counts) // _PLACES
+    cuts = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(counts)]
+    runs = np.zeros((5, 0), dtype=np.int64)
+    for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+        n = counts[begin:end]
+        test = np.repeat(np.arange(begin, end), n)
+        start = places[np.arange(len(test)) - np.repeat(np.cumsum(n) - n, n) + low[test]]
+        found = np.stack([tests.items[test], start - tests.places[test], start, start, start + tests.lengths[test]])
+        runs = _joined(np.concatenate([runs, found], axis=1))
+    item, _, first, _, stop = runs
+    return first, stop - first, item
+
+
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Join runs of windows that follow each other on one diagonal of text and item.
+
+    A run has five rows: item, diagonal, starts of its first and last window, and its end.
+    """
+    if not runs.shape[1]:
+        return runs
+    runs = runs[:, np.lexsort(runs[2::-1])]
+    item, diagonal, first, last, _ = runs
+    new = np.ones(len(item), dtype=bool)
+    new[1:] = (item[1:] != item[:-1]) | (diagonal[1:] != diagonal[:-1])
+    offset = np.cumsum(new) * (last.max() + 2)
+    reached = np.maximum.accumulate(last + offset) - offset  # repeated items give runs within others
+    new[1:] |= first[1:] > reached[:-1] + 1
+    at = np.flatnonzero(new)
+    return np.concatenate([runs[:3, at], np.maximum.reduceat(runs[3:], at, axis=1)])
 
 
 def overlap(docs: DataFrame, benchmark: DataFrame) -> Callable[[Column], Column]:

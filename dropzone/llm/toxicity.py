@@ -13,8 +13,9 @@ insult in a long text would else be averaged away.  A logistic regression on
 labelled texts that the models haven't seen turns the two figures into a
 probability.
 
-The models are held as one table of fixed size with the difference for every
-hashed sequence, so what the tasks receive is bounded for any corpus.
+The models are held as one table with the difference for every hashed sequence of
+a labelled text.  It has room for several times as many sequences as there are,
+and its size is bounded by the number of labelled texts that are learnt from.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ ORDER = 5  # bytes of a sequence: four of context and the one that follows
 DISCOUNT = 0.75
 PRIOR = 3.0  # observations that the shared distribution counts for in every context
 STRETCH = 12  # characters of the most toxic stretch
-SLOTS = 1 << 22
+LEAST_SLOTS = 1 << 22
+ROOM = 8  # slots for each sequence
 FOLDS = 5
 HELD_OUT, CALIBRATION = 0, 4
 MOST_LABELS = 200_000  # labelled rows that are learnt from, chosen by a hash of their id where there are more
@@ -67,8 +69,8 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def _slots(codes: np.ndarray) -> np.ndarray:
-    return (mix(codes) % np.uint64(SLOTS)).astype(np.int64)
+def _slots(codes: np.ndarray, slots: int) -> np.ndarray:
+    return (mix(codes) % np.uint64(slots)).astype(np.int64)
 
 
 def sequence_counts(docs: DataFrame) -> DataFrame:
@@ -125,15 +127,16 @@ def likelihood_differences(counts: DataFrame) -> DataFrame:
 
 def _table(differences: DataFrame) -> np.ndarray:
     """The differences by slot; sequences that share a slot count by how often they occur."""
+    slots = max(LEAST_SLOTS, 1 << (ROOM * differences.count() - 1).bit_length())
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            slots = _slots(b.column("code").to_numpy().astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(slots), b.column("difference"), b.column("n")], names=["slot", "difference", "n"])
+            slot = _slots(b.column("code").to_numpy().astype(np.uint64), slots)
+            yield pa.RecordBatch.from_arrays([pa.array(slot), b.column("difference"), b.column("n")], names=["slot", "difference", "n"])
 
     by_slot = differences.mapInArrow(hashed, "slot long, difference double, n long").groupBy("slot")
     rows = by_slot.agg((F.sum(F.col("difference") * F.col("n")) / F.sum("n")).cast("float").alias("difference")).toArrow()
-    table = np.zeros(SLOTS, dtype=np.float32)
+    table = np.zeros(slots, dtype=np.float32)
     table[rows.column("slot").to_numpy()] = rows.column("difference").to_numpy()
     return table
 
@@ -146,7 +149,7 @@ def _evidence(docs: DataFrame, table: np.ndarray):
         parts = []
         for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
             codes, bounds = sequences(part.column("text"))
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[_slots(codes)], dtype=np.float64)])
+            sums = np.concatenate([[0.0], np.cumsum(shared.value[_slots(codes, len(shared.value))], dtype=np.float64)])
             lengths = np.diff(bounds)
             mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(lengths, 1)
             peak = np.zeros(len(lengths))
@@ -190,7 +193,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
         return lambda text: F.lit(0.0)
     learning = docs.select("doc_id", "text").join(known.where("not calibration"), F.col("doc_id") == F.col("id"), "left")
     counts = write_table(sequence_counts(learning), f"{folder}/counts")
-    evidence = _evidence(docs, _table(likelihood_differences(counts)))
+    evidence = _evidence(docs, _table(write_table(likelihood_differences(counts), f"{folder}/differences")))
     sizes = {r["label"]: r["count"] for r in classes if r["calibration"]}
     # Toxic texts are rare: they weigh more, but not so much that many ordinary ones are accused.
     weight = F.when(F.col("label") == 1, (sizes[0] / sizes[1]) ** 0.5).otherwise(1.0)
