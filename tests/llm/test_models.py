@@ -150,6 +150,17 @@ def test_text_likelihoods(spark, monkeypatch, prose, block_factors):
     assert sum(r.score for r in unseen) > 0.85 * sum(r.base_score for r in unseen)
 
 
+def test_texts_are_read_as_often_for_a_large_model(spark, monkeypatch, prose):
+    """Once for each length of a run, and once for scoring, though the tasks hold only a few factors."""
+    reads = []
+    monkeypatch.setattr(suffix_tree, "BLOCK_FACTORS", 20)
+    for name in ("_counts", "_scored"):
+        monkeypatch.setattr(suffix_tree, name, lambda *a, read=getattr(suffix_tree, name), **k: reads.append(0) or read(*a, **k))
+    docs = spark.createDataFrame(list(prose.items()), "doc_id long, text string")
+    assert text_likelihoods(docs, docs).count() == len(prose)
+    assert len(reads) == suffix_tree.LONGEST + 2
+
+
 def test_predictions_sum_to_one(spark):
     """All texts of one made-up word out of three, of any length, and the probabilities of those that end soon."""
     rng = random.Random(1)
