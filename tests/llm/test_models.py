@@ -6,16 +6,19 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dropzone.llm import conversation_tree, suffix_tree
 from dropzone.llm.conversation_tree import DoubleArray, member_digests, turn_sequences
 from dropzone.llm.suffix_tree import text_likelihoods
+from dropzone.llm.toxicity import count_sequences
 from dropzone.llm.whitening import leading_eigenpairs, whitened_vectors
 
 
@@ -176,3 +179,17 @@ def test_without_learning_texts_nothing_is_known(spark):
     row = text_likelihoods(docs, docs.where(F.lit(False))).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0.0, 0.0)
     assert text_likelihoods(docs.where(F.lit(False)), docs).collect() == []
+
+
+def test_counting_sequences_takes_little_memory_for_any_amount_of_text():
+    letters = np.random.default_rng(5).integers(97, 123, (2_000, 2_000), dtype=np.uint8)  # made-up text
+    texts = [bytes(row).decode() for row in letters]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts), pa.array(np.arange(len(texts)) % 2, pa.int32())], names=["text", "label"])
+    tracemalloc.start()
+    try:
+        n = sum(b.column(c).to_numpy().sum() for b in count_sequences(iter([batch])) for c in ("toxic", "ordinary"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == letters.size
+    assert peak < 120e6
