@@ -81,6 +81,15 @@ def test_killer_rank_of_a_circle_a_hub_and_no_kills(spark, scratch_dir):
     assert ranking.killer_rank(spark.createDataFrame([], schema), f"{scratch_dir}/none").count() == 0
 
 
+def test_killer_rank_splits_the_links_of_hubs_only(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ranking, "PART_LINKS", 10)
+    links = [(f"k{i}", "hub", 1 + i % 3) for i in range(45)] + [("hub", "k1", 2), ("k2", "k1", 1), ("k1", "k2", 1)]
+    got = {r.account_id: r.score for r in ranking.killer_rank(spark.createDataFrame(links, "killer string, victim string, kills long"), scratch_dir).collect()}
+    assert got == pytest.approx(_exact_scores(links), rel=1e-4)
+    parts = spark.read.parquet(os.path.join(scratch_dir, "shares")).groupBy("victim").agg({"parts": "max"}).collect()
+    assert sorted(r[1] for r in parts) == [1, 1, 5]
+
+
 def _direct_hazards(times, died, x):
     beta = np.zeros(x.shape[1])
     for _ in range(30):
