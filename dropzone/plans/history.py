@@ -27,7 +27,7 @@ COLUMNS = ("Id", "matchId", "account_id", "kills", "damageDealt", "winPlacePerc"
 MONTH_ENDS = (date(2026, 3, 31), date(2026, 4, 30), date(2026, 5, 31))
 
 
-def _names(spark: SparkSession, folder: str) -> list[str]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of what lies in a folder, which may not exist yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,7 +36,7 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
 
 def loaded_days(spark: SparkSession, table_dir: str) -> dict[date, str]:
     """Every day that the table has, and the folder of the load that added it."""
-    names = _names(spark, os.path.join(table_dir, "days"))
+    names = names_in(spark, os.path.join(table_dir, "days"))
     # Should two loads ever add the same day at once, both hold the same rows, and one counts.
     return {date.fromisoformat(day): load for day, _, load in (name.partition("_") for name in reversed(names))}
 
@@ -56,7 +56,7 @@ def load_new_days(export: DataFrame, table_dir: str) -> list[date]:
     load = f"load-{uuid.uuid4().hex[:12]}"
     path = os.path.join(table_dir, load)
     typed.repartition("load_day", F.pmod(F.hash("Id"), F.lit(8))).write.partitionBy("load_day").parquet(path)
-    days = sorted(date.fromisoformat(n.removeprefix("load_day=")) for n in _names(spark, path) if n.startswith("load_day="))
+    days = sorted(date.fromisoformat(n.removeprefix("load_day=")) for n in names_in(spark, path) if n.startswith("load_day="))
     for day in days:
         add_day(spark, table_dir, day, load)
     return days

@@ -48,6 +48,14 @@ def test_ratings_follow_the_rules_and_resume_after_any_day(spark, data_root, scr
         assert got == pytest.approx(_ratings([r for r in collected if r.day <= day]), abs=1e-9)
 
 
+def test_a_day_stores_only_the_ratings_that_changed(spark, scratch_dir):
+    played = [(date(2026, 3, d), a, 0.5) for a, days in {"a": (2, 3, 9), "b": (2,), "c": (3, 9)}.items() for d in days]
+    rows = spark.createDataFrame(played, "day date, account_id string, place double").selectExpr("*", "'m' as matchId")
+    assert len(ratings.rate_new_days(rows, scratch_dir)) == 3
+    assert spark.read.parquet(os.path.join(scratch_dir, "states")).count() == len(played)
+    assert ratings.ratings_after(spark, scratch_dir).count() == 3
+
+
 def test_rated_rows_need_an_account_and_a_valid_placement(spark):
     data = [("1", "acct-a", "0.5"), ("2", "acct-a", "1.5"), ("3", "acct-a", "NaN"), ("4", None, "0.5"), ("5", "acct-00000000000000", "0.5"), ("6", "acct-b", None), ("7", "acct-b", "1")]
     rows = spark.createDataFrame(data, "Id string, account_id string, winPlacePerc string").selectExpr("*", "'m' as matchId", "timestamp'2026-03-02' as endedAt", "timestamp'2026-03-03' as loadedAt")
