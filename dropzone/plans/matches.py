@@ -231,7 +231,9 @@ def team_placement_features(export: DataFrame) -> DataFrame:
     rows = current_rows(export.select("Id", "loadedAt", "matchId", "groupId", "winPlacePerc", *TEAM_STATS))
     place = lenient_float("winPlacePerc")
     parsed = {x: parse_stat(x).cast("double") for x in TEAM_STATS}
-    teams = rows.groupBy("matchId", "groupId").agg(
+    # Every rank sorts the teams of a task once more.  A given number of parts is kept, where Spark would merge small ones into few large tasks.
+    parts = int(export.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    teams = rows.repartition(parts, "matchId").groupBy("matchId", "groupId").agg(
         F.count("*").alias("players"), F.max(F.when(finite(place), place)).alias("place"), *(F.avg(F.when(finite(v), v)).alias(f"{x}_mean") for x, v in parsed.items())
     )
     match = Window.partitionBy("matchId")

@@ -8,6 +8,8 @@ import re
 import pytest
 
 from dropzone import jobs
+from dropzone.plans import matches
+from dropzone.sources import read_export
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -46,3 +48,8 @@ def test_current_rows_are_limited_before_the_shuffle(spark, data_root):
 def test_weapon_catalog_join_is_broadcast_without_cross_products(spark, data_root):
     plan = _plan(jobs.headshot_rate_by_weapon(spark, os.path.join(data_root, "sf0.01")))
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_team_ranks_are_computed_in_small_parts(spark, data_root):
+    teams = matches.team_placement_features(read_export(spark, os.path.join(data_root, "sf0.001")))
+    assert teams.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
