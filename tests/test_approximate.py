@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import duckdb
 import pytest
@@ -90,6 +91,35 @@ def test_placement_model_takes_any_number_of_queue_labels(spark, scratch_dir):
     assert row["mae"] < row["baseline_mae"]
 
 
+def test_placement_features_run_as_compiled_code(spark, capsys):
+    """The JVM only interprets methods of over 8000 bytes."""
+    from dropzone.plans.model import model_input
+    from dropzone.sources import read_export
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    model_input(read_export(session, _root("sf0.001"))).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_placement_features_parse_like_single_stats(spark):
+    """Made-up spellings of numbers, in every stat at once."""
+    from dropzone.functions import parse_stat
+    from dropzone.plans.model import FEATURES, model_input
+    from dropzone.sources import read_export
+
+    texts = ["0", "007", "+4", " 3", "\t3", "1.9", "-.5", "3.", "1e2", "NA", "", "1,234", "2147483648", "-1", "1.2.3", "NaN", "Infinity", "1.5f", "0x1p3", None]
+    row = read_export(spark, _root("sf0.001")).limit(1).drop("Id", *FEATURES, "winPlacePerc")
+    given = spark.createDataFrame([(f"{i:02d}", t) for i, t in enumerate(texts)], "Id string, t string").crossJoin(row)
+    export = given.select("*", *(F.col("t").alias(c) for c in FEATURES), F.lit("0.5").alias("winPlacePerc"))
+    want = {r["Id"]: r for r in export.select("Id", *(parse_stat(c).cast("double").alias(c) for c in FEATURES)).collect()}
+    got = model_input(export.drop("t")).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert [r[c] for c in FEATURES] == [v if v is not None and math.isfinite(v) else 0.0 for v in (want[r["Id"]][c] for c in FEATURES)]
+
+
 def test_chart_tables_counts_match_each_analysis(spark):
     root = _root("sf0.001")
     got = {r["analysis"]: r["n_rows"] for r in jobs.chart_tables(spark, root).collect()}
