@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dropzone.llm import conversation_tree, suffix_tree
 from dropzone.llm.conversation_tree import DoubleArray, member_digests, turn_sequences
 from dropzone.llm.suffix_tree import text_likelihoods
+from dropzone.llm.textflow import BATCH_BYTES, BATCH_LIMIT, small_batches
 from dropzone.llm.toxicity import count_sequences
 from dropzone.llm.whitening import leading_eigenpairs, whitened_vectors
 
@@ -181,6 +182,33 @@ def test_without_learning_texts_nothing_is_known(spark):
     assert text_likelihoods(docs.where(F.lit(False)), docs).collect() == []
 
 
+def test_counting_runs_takes_little_memory_for_any_amount_of_text():
+    letters = np.random.default_rng(6).integers(97, 123, (3_000, 1_000, 7), dtype=np.uint8)  # made-up words
+    letters[:, :, -1] = 32
+    batch = pa.RecordBatch.from_arrays([pa.array([bytes(row).decode() for row in letters])], names=["text"])
+    tracemalloc.start()
+    try:
+        sizes = [(b.num_rows, b.column("n").to_numpy().sum()) for b in suffix_tree.count_runs(iter([batch]), 1, None)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(n for _, n in sizes) == 3_000 * 1_001
+    assert max(rows for rows, _ in sizes) <= 50_000
+    assert peak < 200e6
+
+
+def test_long_texts_reach_the_tasks_in_small_batches(spark, monkeypatch):
+    docs = spark.range(2_000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), F.lit(2_000)).alias("text"))
+    with small_batches(spark):
+        batches = docs.mapInArrow(lambda bs: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], names=["size"]) for b in bs), "size long")
+        assert max(r.size for r in batches.collect()) < 2 * BATCH_BYTES
+    limits, write = {}, suffix_tree.write_table
+    monkeypatch.setattr(suffix_tree, "write_table", lambda df, path: limits.update({path.split("/")[-1]: spark.conf.get(BATCH_LIMIT, None)}) or write(df, path))
+    text_likelihoods(docs, docs)
+    assert {limits[name] for name in ("words", "counts-1", "counts-2", "scores")} == {str(BATCH_BYTES)}
+    assert spark.conf.get(BATCH_LIMIT, None) is None
+
+
 def test_counting_sequences_takes_little_memory_for_any_amount_of_text():
     letters = np.random.default_rng(5).integers(97, 123, (2_000, 2_000), dtype=np.uint8)  # made-up text
     texts = [bytes(row).decode() for row in letters]
